@@ -14,8 +14,10 @@ from homestand.functions.outcomes import predicted_label
 from homestand.models.inputs import FEATURES, Encoder, ModelInputs
 from homestand.workspace import materialize
 
-# MLlib doesn't shrink leaf values, so leaves of a few games would fit noise.
+# MLlib doesn't shrink leaf values, so unchecked trees fit noise and give overconfident probabilities. A leaf
+# must hold this many games, and a split of all games must remove the squared gradient of one coin-toss game.
 MIN_GAMES_PER_LEAF = 20
+MIN_SPLIT_GAIN = 4.0
 # Each tree level is one Spark job, so a task must hold enough rows to be worth launching that often.
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -59,11 +61,9 @@ class WinModel:
         if count == self.settings.n_estimators:
             return self
         # MLlib offers this constructor in its Scala API only.
-        jvm, fitted = self.encoder.codes.sparkSession._jvm, self.trees._java_obj
-        trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (fitted.trees(), fitted.treeWeights()))
-        shorter = GBTClassificationModel(
-            jvm.org.apache.spark.ml.classification.GBTClassificationModel(f"{fitted.uid()}_{count}", trees, weights)
-        )
+        assemble = self.encoder.codes.sparkSession._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        fitted = self.trees._java_obj
+        shorter = GBTClassificationModel(assemble(fitted.uid(), fitted.trees()[:count], fitted.treeWeights()[:count]))
         return replace(self, trees=_with_column_names(shorter), settings=replace(self.settings, n_estimators=count))
 
 
@@ -96,6 +96,7 @@ class TrainingSet:
             subsamplingRate=settings.subsample,
             featureSubsetStrategy=str(float(settings.colsample)),
             minInstancesPerNode=MIN_GAMES_PER_LEAF,
+            minInfoGain=MIN_SPLIT_GAIN / self.rows,
             seed=seed,
         )
         with _fit_slots:
@@ -109,7 +110,8 @@ def fit_model(games: DataFrame, inputs: ModelInputs, settings: TreeSettings = Tr
 
 
 def _with_column_names(trees: GBTClassificationModel) -> GBTClassificationModel:
-    return trees.setFeaturesCol(FEATURES).setProbabilityCol("_probabilities").setRawPredictionCol("").setPredictionCol("")
+    only_probabilities = trees.setProbabilityCol("_probabilities").setRawPredictionCol("").setPredictionCol("")
+    return only_probabilities.setFeaturesCol(FEATURES)
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:

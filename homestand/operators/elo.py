@@ -41,8 +41,8 @@ def rate_games(
 ) -> DataFrame:
     """Add ``elo_home`` and ``elo_away``, the ratings before each game, and the same with ``_after``.
 
-    A team has one rating in each ``pool``, whose columns must not be null. ``openings``, with the pool's
-    columns, ``team`` and ``rating``, replaces the starting rating of the teams that it lists.
+    Repeated rows count once. A team has one rating in each ``pool``, whose columns must not be null.
+    ``openings``, with the pool's columns, ``team`` and ``rating``, replaces the listed teams' starting rating.
     """
     return rate_under_rules(games, [rule], pool, order, openings).drop("k", "hfa")
 
@@ -65,18 +65,18 @@ def rate_under_rules(
         return rows.select("*", F.inline(F.array(*settings)))
 
     def in_one_pass(rows: DataFrame) -> DataFrame:
-        return play_in_order(per_rule(with_openings(rows, openings).repartition(*pool)), keys, order)
+        return play_in_order(per_rule(with_openings(rows, openings).repartition(*pool).distinct()), keys, order)
 
     limit = max_group_rows(games.sparkSession)
     sizes = games.groupBy(*pool).count()
     if (sizes.agg(F.max("count")).first()[0] or 0) <= limit:
         return in_one_pass(games)
 
-    # Each of these rows stands for more than `limit` games, so there are few of them.
+    # Each of these rows stands for more than `limit` input rows, so there are few of them.
     oversized = F.broadcast(materialize(sizes.where(F.col("count") > limit).drop("count")))
     usual, large = (games.join(oversized, list(pool), how).select(*games.columns) for how in ("anti", "semi"))
-    in_blocks = play_in_blocks(per_rule(large), keys, order, limit, None if openings is None else per_rule(openings))
-    return in_one_pass(usual).unionByName(in_blocks)
+    rule_openings = None if openings is None else per_rule(openings)
+    return in_one_pass(usual).unionByName(play_in_blocks(per_rule(large.distinct()), keys, order, limit, rule_openings))
 
 
 def restated_ratings(rated: DataFrame, arrivals: DataFrame, rule: EloRule = EloRule()) -> DataFrame:
@@ -88,11 +88,9 @@ def restated_ratings(rated: DataFrame, arrivals: DataFrame, rule: EloRule = EloR
     place = F.struct(F.col("date").isNull().alias("undated"), *GAME_ORDER)
     new_games = materialize(arrivals.join(rated.select("game_id"), "game_id", "anti"))
     restarts = new_games.groupBy(*LEAGUE_SEASON).agg(F.min(place).alias("_restart"))
-    touched = materialize(
-        look_up(rated, restarts, LEAGUE_SEASON, "inner").withColumn("_settled", place < F.col("_restart")).drop("_restart")
-    )
-    openings = _last_appearances(touched.where("_settled")).select(*TEAM_SEASON, "rating")
-    replayed = touched.where(~F.col("_settled")).drop("_settled", *RATING_COLUMNS).unionByName(new_games)
+    touched, settled = materialize(look_up(rated, restarts, LEAGUE_SEASON, "inner")), place < F.col("_restart")
+    openings = _last_appearances(touched.where(settled)).select(*TEAM_SEASON, "rating")
+    replayed = touched.where(~settled).drop("_restart", *RATING_COLUMNS).unionByName(new_games)
     return rate_games(replayed, rule, openings=openings)
 
 
@@ -138,10 +136,9 @@ def compare_rules(games: DataFrame, rules: Sequence[EloRule]) -> DataFrame:
 
     Ties go to the lowest ``k``, then the lowest ``hfa``.
     """
-    needed = games.select(*LEAGUE_SEASON, *GAME_ORDER, "home_team", "away_team", "label", has_both_scores().alias("played"))
     forecasts = (
-        rate_under_rules(needed, rules)
-        .where("played")
+        rate_under_rules(games, rules)
+        .where(has_both_scores())
         .withColumn("prediction", predicted_label(_beyond_noise(elo_expectation(F.col("hfa")))))
     )
     totals = (

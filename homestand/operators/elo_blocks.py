@@ -31,8 +31,8 @@ def play_in_blocks(
     games: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int, openings: DataFrame | None = None
 ) -> DataFrame:
     """Rate the games as :func:`play_in_order` would, with at most ``block_rows`` games in any group."""
-    block = F.expr(f"(group_position - 1) div {block_rows}")
-    blocked = materialize(with_group_positions(games, keys, order).select(*games.columns, "position", block.alias("_block")))
+    block = F.expr(f"(group_position - 1) div {block_rows}").alias("_block")
+    blocked = materialize(with_group_positions(games, keys, order).select(*games.columns, "position", block))
     block_keys = [*keys, "_block"]
 
     def play(estimates: DataFrame) -> DataFrame:

@@ -24,17 +24,13 @@ def labelled_features(game_info: DataFrame, pitches: DataFrame, park_factors: Da
 
 
 def rated_features(games: DataFrame, rule: EloRule = EloRule()) -> DataFrame:
-    """Give every cleaned game its pre-game ratings, its margin and its home team's form, this game included."""
-    names = ["game_id", "league", "season", "date", "home_team", "away_team"]
-    margins = ["run_diff", "run_diff_last3"]
-    rated = rate_games(with_home_form(materialize(games)).select(*names, "label", *margins), rule)
-    return rated.select(*names, "elo_home", "elo_away", *margins)
+    """Give every logged game its pre-game ratings and its home team's form, with and without the game itself."""
+    return with_home_form(materialize(rate_games(games, rule).drop("elo_home_after", "elo_away_after")))
 
 
 def with_pregame_form(games: DataFrame, pitches: DataFrame, rule: EloRule = EloRule()) -> DataFrame:
-    """Give every cleaned game what was known before it: ratings, home form and both teams' contact so far."""
-    rated = materialize(rate_games(games, rule).drop("elo_home_after", "elo_away_after"))
-    return with_prior_speeds(with_home_form(rated).drop("run_diff_last3"), daily_contact(pitches))
+    """Give every logged game what was known before it: ratings, home form and both teams' contact so far."""
+    return with_prior_speeds(rated_features(games, rule).drop("run_diff_last3"), daily_contact(pitches))
 
 
 def leak_free_features(

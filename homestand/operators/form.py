@@ -46,6 +46,7 @@ def streaks_and_rest(games: DataFrame) -> DataFrame:
     """Give both teams of every played game their streak and days of rest going in, across leagues.
 
     ``streak`` is n after n wins in a row, -n after n losses, and 0 after a tie or before a season's first game.
+    Repeated rows count once.
     """
     played = games.where(has_both_scores() & F.col("date").isNotNull() & (F.col("home_team") != F.col("away_team")))
     outcome = F.signum("run_diff").cast("int")
@@ -53,7 +54,7 @@ def streaks_and_rest(games: DataFrame) -> DataFrame:
     previous = F.get("previous", 0)
     starts_run = ~previous["outcome"].eqNullSafe(F.col("outcome"))
     seasons = (
-        OrderedGroups.of(sides, ["team", "season"], GAME_ORDER)
+        OrderedGroups.of(sides, ["team", "season"], GAME_ORDER, distinct=True)
         .with_number("number")
         .with_previous("previous", ["outcome", "date"])
         .with_earlier_max("run_start", F.when(starts_run, F.col("number")))

@@ -18,19 +18,26 @@ GAME_ORDER = ("date", "game_id")
 LOG_COLUMNS = ("game_id", "league", "season", "date", "home_team", "away_team", "home_score", "away_score")
 
 
+def tidy_logs(game_logs: DataFrame) -> DataFrame:
+    """Give every log row tidy team codes, the home-win ``label`` and ``run_diff``."""
+    codes = {f"{side}_team": team_code(f"{side}_team") for side in SIDES}
+    result = {"label": home_win_by_score(), "run_diff": run_difference()}
+    return game_logs.select(*LOG_COLUMNS).withColumns(codes | result)
+
+
 def clean_games(game_logs: DataFrame) -> DataFrame:
-    """Return one row per logged game, with tidy team codes, the home-win ``label`` and ``run_diff``."""
-    return (
-        game_logs.select(*LOG_COLUMNS)
-        .withColumns({f"{side}_team": team_code(f"{side}_team") for side in SIDES})
-        .distinct()
-        .withColumns({"label": home_win_by_score(), "run_diff": run_difference()})
-    )
+    """Return one tidy row per logged game."""
+    return tidy_logs(game_logs).distinct()
+
+
+def rateable_logs(game_logs: DataFrame) -> DataFrame:
+    """Return the tidy rows that name both teams. Copies stay, for the next shuffle to drop."""
+    return tidy_logs(game_logs).where((F.col("home_team") != "") & (F.col("away_team") != ""))
 
 
 def rateable_games(game_logs: DataFrame) -> DataFrame:
-    """Return the cleaned games that name both teams."""
-    return clean_games(game_logs).where((F.col("home_team") != "") & (F.col("away_team") != ""))
+    """Return one tidy row per game that names both teams."""
+    return rateable_logs(game_logs).distinct()
 
 
 def by_side(games: DataFrame, **values: tuple[Column | str, Column | str]) -> DataFrame:

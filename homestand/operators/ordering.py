@@ -8,6 +8,8 @@ Every order is ascending with nulls last, and must be total within a group.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,37 +40,32 @@ def descending(names: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_first(name) for name in names]
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, with one range shuffle. Only the size of each partition is collected."""
-    placed = materialize(
-        rows.repartitionByRange(*ascending(order))
-        .sortWithinPartitions(*ascending(order))
-        .withColumns({_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    shifts, position = [], 1
-    for number, first_serial, size in sorted(placed.groupBy(_SLICE).agg(F.min("_serial"), F.count("*")).collect()):
-        shifts.append({_SLICE: number, "_shift": position - first_serial})
-        position += size
-    shift_of_slice = small_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift bigint")
-    return (
-        placed.join(F.broadcast(shift_of_slice), _SLICE)
-        .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop(_SLICE, "_serial", "_shift")
-    )
-
-
 def with_group_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the rows of a few very large groups, such as seasons or labels.
+    """Number the rows of a few very large groups, such as seasons or labels, with one range shuffle.
 
     Adds ``group_position``, from 1 within the group, ``group_size``, and ``position``, which runs through
-    all groups in key order.
+    all groups in key order. What is collected and broadcast is at most one row per partition and one per group.
     """
-    numbered = with_position(rows, [*keys, *order], "position").withColumn(_GROUP, F.struct(*keys))
-    spans = numbered.groupBy(_GROUP).agg(F.min("position").alias("_first"), F.count("*").alias("group_size"))
+    in_order = ascending([*keys, *order])
+    marks = {_GROUP: F.struct(*keys), _SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = materialize(rows.repartitionByRange(*in_order).sortWithinPartitions(*in_order).withColumns(marks))
+    pieces = placed.groupBy(_GROUP, _SLICE).agg(F.min("_serial").alias("first_serial"), F.count("*").alias("size"))
+
+    offsets, rows_before = [], 0
+    by_serial = sorted(pieces.collect(), key=itemgetter("first_serial"))
+    for group, parts in groupby(by_serial, key=itemgetter(_GROUP)):
+        parts = list(parts)
+        facts = {_GROUP: group.asDict(), "_before_group": rows_before, "group_size": sum(part.size for part in parts)}
+        for part in parts:
+            offsets.append({**facts, _SLICE: part[_SLICE], "_shift": rows_before + 1 - part.first_serial})
+            rows_before += part.size
+
+    schema = pieces.select(_GROUP, _SLICE).schema.toDDL() + ", _shift bigint, _before_group bigint, group_size bigint"
     return (
-        numbered.join(spans, _GROUP)
-        .withColumn("group_position", F.col("position") - F.col("_first") + 1)
-        .drop(_GROUP, "_first")
+        placed.join(F.broadcast(small_table(rows.sparkSession, offsets, schema)), [_GROUP, _SLICE])
+        .withColumn("position", F.col("_serial") + F.col("_shift"))
+        .withColumn("group_position", F.col("position") - F.col("_before_group"))
+        .drop(*marks, "_shift", "_before_group")
     )
 
 
@@ -84,14 +81,18 @@ class OrderedGroups:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Measure the groups, and slice the rows by range if one of them is too large."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> "OrderedGroups":
+        """Measure the groups, and slice the rows by range if one of them is too large.
+
+        ``distinct`` drops repeated rows, which takes no shuffle of its own unless the rows are sliced.
+        """
         limit = max_group_rows(rows.sparkSession)
         largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-        if (largest or 0) > limit:
-            ranges = rows.repartitionByRange(math.ceil(total / limit), *ascending([*keys, *order]))
-            rows = ranges.withColumn(_SLICE, F.spark_partition_id())
-        return cls(rows, keys, order)
+        if (largest or 0) <= limit:
+            return cls(rows.repartition(*keys).distinct() if distinct else rows, keys, order)
+        unique = rows.distinct() if distinct else rows
+        ranges = unique.repartitionByRange(math.ceil(total / limit), *ascending([*keys, *order]))
+        return cls(ranges.withColumn(_SLICE, F.spark_partition_id()), keys, order)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows; later steps see only these."""

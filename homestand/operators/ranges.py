@@ -15,15 +15,14 @@ def _is_range() -> Column:
     return F.col("start_date") <= F.col("end_date")
 
 
-def split_by_month(requests: DataFrame) -> DataFrame:
+def split_by_month(ranges: DataFrame) -> DataFrame:
     """Cut every range into calendar months, clipped at both ends. Ranges with a null or swapped end give none."""
     months = F.sequence(F.trunc("start_date", "month"), F.col("end_date"), F.expr("INTERVAL 1 MONTH"))
     return (
-        requests.where(_is_range())
+        ranges.where(_is_range())
         .select("*", F.posexplode(months).alias("month_index", "month"))
         .select(
-            "request_id",
-            "league",
+            *ranges.columns,
             (F.col("month_index") + 1).alias("chunk_no"),
             F.greatest("start_date", "month").alias("chunk_start"),
             F.least("end_date", F.last_day("month")).alias("chunk_end"),

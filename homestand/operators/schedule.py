@@ -28,12 +28,14 @@ def entries_on_target_day(entries: DataFrame, time_zone: str = "UTC") -> DataFra
 
 def entries_without_features(entries: DataFrame, features: DataFrame) -> DataFrame:
     """List the scheduled games that scoring must skip because no feature row has their id."""
-    return entries.select("game_id", "league", "target_date").distinct().join(features.select("game_id"), "game_id", "anti")
+    listed = entries.select("game_id", "league", "target_date").distinct()
+    return listed.join(features.select("game_id"), "game_id", "anti")
 
 
 def start_time_versions(entries: DataFrame) -> DataFrame:
     """Return every start time that a game has had, numbered, with the period in which it was the known one."""
-    listings = entries.groupBy("game_id", *FETCH_ORDER).agg(F.min_by("game_datetime", "entry_no").alias("game_datetime"))
+    first_listed = F.min_by("game_datetime", "entry_no").alias("game_datetime")
+    listings = entries.groupBy("game_id", *FETCH_ORDER).agg(first_listed)
     versions = (
         OrderedGroups.of(materialize(listings), ["game_id"], FETCH_ORDER)
         .with_previous("previous", ["game_datetime"])

@@ -14,7 +14,7 @@ _PRECEDENCE = ("landed_at", "file_name", "line_no")
 
 
 def current_pitch_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Open the table. Beside the feed's columns it has ``source``, ``file_name``, ``line_no`` and ``first_landed_at``."""
+    """Open the table: the feed's columns, ``source``, ``file_name``, ``line_no`` and ``first_landed_at``."""
     return KeyedTable(spark, folder, PITCH_KEY)
 
 

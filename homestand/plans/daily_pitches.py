@@ -14,7 +14,8 @@ from homestand.sources.tables import SCHEMAS
 
 def store_pitch_days(pitches: DataFrame, table_dir: str, start: date, end: date) -> None:
     """Store the rows of an inclusive range of days, in place of what the table holds for the same days."""
-    write_parquet_by(gathered_by(pitches_between(pitches, start, end), "game_date"), table_dir, "game_date")
+    with gathered_by(pitches_between(pitches, start, end), "game_date") as days:
+        write_parquet_by(days, table_dir, "game_date")
 
 
 def read_pitch_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -70,4 +70,5 @@ def _pitches_on_days_of(games: DataFrame, pitches: DataFrame) -> DataFrame:
 
 
 def _replace_days(features: DataFrame, table_dir: str) -> None:
-    write_parquet_by(gathered_by(features, "date"), table_dir, "date")
+    with gathered_by(features, "date") as days:
+        write_parquet_by(days, table_dir, "date")

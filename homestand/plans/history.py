@@ -33,7 +33,7 @@ STAGES = {"ingest": "year", "merge": "season", "rate": "season", "features": "se
 
 @dataclass(frozen=True)
 class HistoryBuild:
-    """One run date's build. Stages go to ``<root>/builds/<run_date>/`` and the model to ``<root>/models/<run_date>``."""
+    """One run date's build. Stages go to ``<root>/builds/<run_date>``, the model to ``<root>/models/<run_date>``."""
 
     spark: SparkSession
     data_dir: str
@@ -81,7 +81,8 @@ class HistoryBuild:
         return pitches.withColumn("year", F.year(pitch_day()))
 
     def _merge(self) -> DataFrame:
-        return join_home_pitches(rateable_games(read_table(self.spark, self.data_dir, "game_logs")), self.output("ingest"))
+        games = rateable_games(read_table(self.spark, self.data_dir, "game_logs"))
+        return join_home_pitches(games, self.output("ingest"))
 
     def _rate(self) -> DataFrame:
         """Merged rows are folded back to one per game first, or a game would be rated once for every pitch."""

@@ -1,7 +1,7 @@
 """Loading landed backfill files into yearly CSV datasets, and checking them beforehand."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 
 from homestand import filesystem
 from homestand.frames import concurrently, small_table
+from homestand.operators.joins import look_up
 from homestand.operators.pitches import dated_pitches, pitches_between
 from homestand.sinks.datasets import write_csv_by
 from homestand.sinks.reports import write_report
 from homestand.sources.datasets import csv_reader
-from homestand.sources.pitch_files import checked_lines, file_records, file_summaries, header_names, unusable_records
+from homestand.sources.pitch_files import (
+    checked_lines,
+    file_records,
+    file_summaries,
+    header_names,
+    storable_names,
+    unusable_records,
+)
 from homestand.sources.tables import PITCH_COLUMNS
 from homestand.workspace import materialize
 
@@ -37,7 +45,8 @@ def backfill_pitches(files: DataFrame, folder: str, start: date, end: date) -> d
     Only years with such records are rewritten, and they keep every league's days that the records don't cover.
     """
     extra = {name: "string" for name in header_names(files) if name not in _STORED_COLUMNS}
-    records = file_records(files, _FILE_COLUMNS | extra).toDF(*_FILE_COLUMNS, *_storable_names(extra))
+    extra_names = storable_names(extra, taken=["by_year", *_STORED_COLUMNS])
+    records = file_records(files, _FILE_COLUMNS | extra).toDF(*_FILE_COLUMNS, *extra_names)
     rows = materialize(dated_pitches(pitches_between(records, start, end)).withColumn("year", F.year("game_date")))
     counts = _rows_per_year(rows)
 
@@ -45,7 +54,7 @@ def backfill_pitches(files: DataFrame, folder: str, start: date, end: date) -> d
     if rewritten:
         league_day = F.struct("league", "game_date").alias("_league_day")
         stored = read_backfilled_pitches(files.sparkSession, folder, rewritten).select("*", league_day)
-        other_days = stored.join(rows.select(league_day).distinct(), "_league_day", "anti").drop("_league_day")
+        other_days = look_up(stored, rows.select(league_day).distinct(), ["_league_day"], "anti").drop("_league_day")
         rows = materialize(rows.unionByName(other_days, allowMissingColumns=True))
         counts = _rows_per_year(rows)
     if counts:
@@ -74,14 +83,3 @@ def _stored_years(spark: SparkSession, folder: str) -> list[int]:
 
 def _rows_per_year(rows: DataFrame) -> dict[int, int]:
     return dict(sorted(rows.groupBy("year").count().collect()))
-
-
-def _storable_names(headings: Iterable[str]) -> list[str]:
-    """Append underscores to headings that are blank or that Spark, which ignores case, would take for another."""
-    taken, names = {"", "by_year", *_STORED_COLUMNS}, []
-    for name in headings:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names.append(name)
-    return names

@@ -15,7 +15,8 @@ PREDICTION_SCHEMA = "prediction_date date, game_id bigint, home_team string, awa
 
 def publish_predictions(forecasts: DataFrame, folder: str) -> None:
     """Publish forecasts by their ``prediction_date``, replacing only the days that they cover."""
-    rows = materialize(gathered_by(_published_columns(forecasts), "prediction_date"))
+    with gathered_by(_published_columns(forecasts), "prediction_date") as days:
+        rows = materialize(days)
     writers = {"csv": write_csv_by, "json": write_json_by}
     concurrently(rows.sparkSession, lambda kind: writers[kind](rows, f"{folder}/{kind}", "prediction_date"), writers)
 
@@ -33,9 +34,10 @@ def read_predictions(spark: SparkSession, folder: str, day: date | None = None)
     return read_csv(spark, f"{folder}/csv" if day is None else _day_folder(folder, "csv", day), PREDICTION_SCHEMA)
 
 
-def with_json_record(rows: DataFrame) -> DataFrame:
-    """Add ``record``, the row as one JSON object with its null fields kept, for a queue or an API."""
-    return rows.withColumn("record", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+def json_records(forecasts: DataFrame) -> DataFrame:
+    """Return ``game_id`` and ``record``, the forecast as one JSON object with its null fields kept."""
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return _published_columns(forecasts).select("game_id", record.alias("record"))
 
 
 def _published_columns(forecasts: DataFrame) -> DataFrame:

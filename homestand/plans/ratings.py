@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homestand.functions.outcomes import has_both_scores, predicted_label
 from homestand.operators.elo import EloRule, rate_games, restated_ratings, with_expectation
-from homestand.operators.games import rateable_games
+from homestand.operators.games import rateable_logs
 from homestand.operators.metrics import accuracy_by
 from homestand.plans.seasons import store_by_season
 from homestand.sinks.keyed_table import KeyedTable
@@ -15,7 +15,7 @@ from homestand.workspace import materialize
 
 def store_ratings(game_logs: DataFrame, folder: str, rule: EloRule = EloRule()) -> DataFrame:
     """Store both teams' pre-game ratings by season, replacing the seasons in the logs, and return the table."""
-    rated = rate_games(rateable_games(game_logs), rule)
+    rated = rate_games(rateable_logs(game_logs), rule)
     return store_by_season(rated.select("game_id", "league", "season", "elo_home", "elo_away"), folder)
 
 
@@ -26,13 +26,13 @@ def rated_game_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def update_ratings(table: KeyedTable, game_logs: DataFrame, rule: EloRule = EloRule()) -> None:
     """Add the games that the table lacks. A late game takes its place by date, and the games after it are restated."""
-    games = rateable_games(game_logs)
+    games = rateable_logs(game_logs)
     table.upsert(restated_ratings(table.read(), games, rule) if table.exists() else rate_games(games, rule))
 
 
 def report_baseline_accuracy(game_logs: DataFrame, report_path: str, rule: EloRule = EloRule()) -> DataFrame:
-    """Write the share of played games that the ratings called right in each season as JSON; return it with the counts."""
-    forecasts = with_expectation(rate_games(rateable_games(game_logs), rule), rule).where(has_both_scores())
+    """Write, as JSON, each season's share of played games that the ratings called right; return it with counts."""
+    forecasts = with_expectation(rate_games(rateable_logs(game_logs), rule), rule).where(has_both_scores())
     seasons = materialize(accuracy_by(forecasts.withColumn("prediction", predicted_label(F.col("win_prob"))), "season"))
     write_accuracy_report(seasons, report_path)
     return seasons.drop("accuracy").join(read_accuracy_report(game_logs.sparkSession, report_path), "season")

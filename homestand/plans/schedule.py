@@ -41,13 +41,16 @@ def replace_schedules(table: KeyedTable, responses: DataFrame) -> None:
     table.upsert(entries)
 
 
-def ingest_schedule(fetches: DataFrame, table: KeyedTable, report_dir: str, run_date: date, catch_up: bool = True) -> None:
+def ingest_schedule(
+    fetches: DataFrame, table: KeyedTable, report_dir: str, run_date: date, catch_up: bool = True
+) -> None:
     """Bring the stored schedules up to the day after ``run_date``.
 
     With ``catch_up``, fetches for earlier days count too, as if no daily run had been missed.
     """
     target, day = F.col("target_date"), tomorrow(run_date)
-    replace_schedules(table, validate_responses(fetches.where(target <= day if catch_up else target == day), report_dir))
+    due = fetches.where(target <= day if catch_up else target == day)
+    replace_schedules(table, validate_responses(due, report_dir))
 
 
 def scheduled_features(entries: DataFrame, features: DataFrame, report_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from homestand.frames import as_schema, concurrently
 from homestand.operators.elo import EloRule
 from homestand.operators.features import leak_free_features, rated_features
-from homestand.operators.games import LOG_COLUMNS, clean_games, join_home_pitches, rateable_games, unify_games
+from homestand.operators.games import LOG_COLUMNS, clean_games, join_home_pitches, rateable_logs, unify_games
 from homestand.sinks.datasets import write_csv, write_parquet_by
 from homestand.sinks.reports import write_report
 from homestand.sources.datasets import read_parquet
@@ -47,11 +47,13 @@ def store_unified_games(game_logs: DataFrame, game_info: DataFrame, folder: str)
 
 def store_season_features(game_logs: DataFrame, folder: str, rule: EloRule = EloRule()) -> DataFrame:
     """Store every game with its pre-game ratings, its margin and its home team's form."""
-    return store_by_season(rated_features(rateable_games(game_logs), rule), folder)
+    features = rated_features(rateable_logs(game_logs), rule)
+    game = ["game_id", "league", "season", "date", "home_team", "away_team"]
+    return store_by_season(features.select(*game, "elo_home", "elo_away", "run_diff", "run_diff_last3"), folder)
 
 
 def store_pregame_features(
     game_logs: DataFrame, pitches: DataFrame, game_info: DataFrame, park_factors: DataFrame, folder: str
 ) -> DataFrame:
     """Store the feature table that holds only what was known before each game."""
-    return store_by_season(leak_free_features(rateable_games(game_logs), pitches, game_info, park_factors), folder)
+    return store_by_season(leak_free_features(rateable_logs(game_logs), pitches, game_info, park_factors), folder)

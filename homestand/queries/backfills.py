@@ -8,7 +8,8 @@ from homestand.sources.tables import read_table, read_tables
 
 def month_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every backfill request into the calendar months in which it will be fetched."""
-    return split_by_month(read_table(spark, data_dir, "backfill_requests"))
+    chunks = split_by_month(read_table(spark, data_dir, "backfill_requests"))
+    return chunks.select("request_id", "league", "chunk_no", "chunk_start", "chunk_end")
 
 
 def backfill_range_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +25,10 @@ def pitch_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pitch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of game days for which a league has no pitches, as ranges to request."""
     return missing_pitch_ranges(*read_tables(spark, data_dir, "game_logs", "pitches"))
+
+
+def backfill_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fetches that serve all requests and close all gaps: no day twice, and none across a month's end."""
+    requested, missing = read_table(spark, data_dir, "backfill_requests"), pitch_coverage_gaps(spark, data_dir)
+    wanted = merge_ranges(requested.unionByName(missing, allowMissingColumns=True))
+    return split_by_month(wanted).select("league", "chunk_start", "chunk_end")

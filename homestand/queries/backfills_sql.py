@@ -45,3 +45,15 @@ missing AS (
 SELECT league, min(date) AS start_date, max(date) AS end_date, count(*) AS game_days, sum(games)::BIGINT AS games
 FROM missing GROUP BY league, year(date), stretch
 """
+
+BACKFILL_FETCH_PLAN = f"""
+WITH {_REQUESTED_DAYS},
+wanted AS (
+    SELECT league, day FROM requested_days
+    UNION SELECT league, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE
+          FROM ({PITCH_COVERAGE_GAPS})
+)
+SELECT league, min(day) AS chunk_start, max(day) AS chunk_end
+FROM (SELECT *, day - (row_number() OVER (PARTITION BY league ORDER BY day))::INT AS stretch FROM wanted)
+GROUP BY league, stretch, year(day), month(day)
+"""

@@ -13,7 +13,7 @@ from homestand.operators.contact import (
     with_contact_averages,
 )
 from homestand.operators.form import streaks_and_rest
-from homestand.operators.games import rateable_games
+from homestand.operators.games import rateable_logs
 from homestand.operators.pitches import current_pitches, is_late
 from homestand.plans.game_features import (
     add_yesterdays_features,
@@ -43,7 +43,7 @@ def daily_game_features(spark: SparkSession, data_dir: str, run_date: date = RUN
 
 
 def late_feature_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build contact averages from the pitches that came on time, repair them with the late ones, and list the changes."""
+    """Build contact averages from on-time pitches, repair them with the late ones, and list the changed games."""
     games, pitches = read_tables(spark, data_dir, "game_info", "pitches")
     table = live_feature_table(spark, new_folder(spark, "live-features"))
     table.upsert(with_contact_averages(games, pitches.where(~is_late())))
@@ -57,7 +57,7 @@ def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store ratings, form, earlier contact and park factor in one table that holds nothing from after the first pitch."""
+    """Store ratings, form, earlier contact and park factor: all that is known before the first pitch."""
     inputs = read_tables(spark, data_dir, "game_logs", "pitches", "game_info", "park_factors")
     return store_pregame_features(*inputs, new_folder(spark, "pregame-features")).drop("season")
 
@@ -79,4 +79,4 @@ def team_contact_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_streak_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give both teams of every game their streak and their days of rest going in."""
-    return streaks_and_rest(rateable_games(read_table(spark, data_dir, "game_logs")))
+    return streaks_and_rest(rateable_logs(read_table(spark, data_dir, "game_logs")))

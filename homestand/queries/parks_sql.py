@@ -69,3 +69,11 @@ SELECT year, park_id, coalesce(scraped_pf, basic_pf) AS basic_pf, pf_hr,
        CASE WHEN scraped_pf IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END AS action
 FROM winners FULL JOIN (SELECT DISTINCT *, true AS was_stored FROM park_factors) USING (year, park_id)
 """
+
+UNRESOLVED_PARKS = f"""
+WITH {_TABLE_ROWS},
+names AS (SELECT league, park, count(*) AS table_rows FROM scraped WHERE park IS NOT NULL GROUP BY league, park)
+SELECT n.league, park, count(park_id) AS matching_parks, table_rows
+FROM names n LEFT JOIN parks p ON p.league = n.league AND upper({stripped("park_name")}) = upper(park)
+GROUP BY n.league, park, table_rows HAVING matching_parks <> 1
+"""

@@ -13,7 +13,12 @@ from homestand.plans.daily_pitches import ingest_yesterday, read_pitch_table, st
 from homestand.plans.history import HISTORY_START
 from homestand.plans.pitch_backfill import audit_pitch_files, backfill_pitches, read_backfilled_pitches
 from homestand.queries.defaults import RUN_DATE
-from homestand.sources.pitch_files import infer_column_types
+from homestand.sources.pitch_files import (
+    checked_lines,
+    infer_column_types,
+    records_with_inferred_types,
+    unusable_records,
+)
 from homestand.sources.tables import PITCH_KEY, read_table
 from homestand.workspace import new_folder
 
@@ -23,6 +28,16 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_table(spark, data_dir, "pitch_files"))
 
 
+def inferred_pitch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files without a declared schema: every column they have, under the type detected for it."""
+    return records_with_inferred_types(read_table(spark, data_dir, "pitch_files"))
+
+
+def pitch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records that a backfill would drop, with their file, place, reason and text."""
+    return unusable_records(checked_lines(read_table(spark, data_dir, "pitch_files")))
+
+
 def pitch_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed pitch file for missing columns, and quarantine its malformed and undated records."""
     return audit_pitch_files(read_table(spark, data_dir, "pitch_files"), new_folder(spark, "reports"))
@@ -38,7 +53,7 @@ def pitch_backfill(spark: SparkSession, data_dir: str, start: date = HISTORY_STA
 
 
 def daily_pitch_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Load yesterday's pitches on top of all earlier days, retry the load, and summarise the table by league and day."""
+    """Add yesterday's pitches to all earlier days, retry the load, and summarise the table by league and day."""
     feed, root = read_table(spark, data_dir, "pitches"), new_folder(spark, "daily-pitches")
     table_dir = f"{root}/pitches"
     store_pitch_days(feed, table_dir, date.min, yesterday(run_date) - timedelta(days=1))
@@ -62,7 +77,9 @@ def pitch_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     earlier_years, newest = F.col("landed_at") < date(run_date.year, 1, 1), F.col("landed_at") >= run_date
     for batch in (earlier_years, newest, ~earlier_years & ~newest):
         merge_feed(table, feed.where(batch))
-    return table.read().select(*PITCH_KEY, "league", "game_date", "batting_team", *CONTACT_MEASURES.values(), "landed_at")
+    return table.read().select(
+        *PITCH_KEY, "league", "game_date", "batting_team", *CONTACT_MEASURES.values(), "landed_at"
+    )
 
 
 def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:

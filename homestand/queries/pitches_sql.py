@@ -32,6 +32,12 @@ SELECT column_name, files, coalesce(filled, 0) AS filled, coalesce(inferred_type
 FROM (SELECT column_name, count(*) AS files FROM names GROUP BY column_name) LEFT JOIN types USING (column_name)
 """
 
+PITCH_QUARANTINE = f"""
+WITH {CSV_LINES}
+SELECT file_name, line_no::INT AS line_no, if(well_formed, 'undated', 'malformed') AS reason, line
+FROM csv_records WHERE NOT well_formed OR {day(csv_text("game_date"))} IS NULL
+"""
+
 PITCH_FILE_AUDIT = f"""
 WITH {CSV_LINES},
 counts AS (

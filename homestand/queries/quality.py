@@ -28,7 +28,7 @@ def late_pitch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each year's pitch rows beside estimates of its distinct pitches, games and players, to reveal double loads."""
+    """Set each year's rows beside estimates of its distinct pitches, games and players, to reveal double loads."""
     return quality.distinct_counts_by_season(read_table(spark, data_dir, "pitches"))
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from homestand.functions.outcomes import has_both_scores
 from homestand.operators.elo import EloRule, compare_rules, rate_games, standings, with_expectation
-from homestand.operators.games import GAME_ORDER, rateable_games
+from homestand.operators.games import GAME_ORDER, rateable_logs
 from homestand.operators.metrics import calibration_by
 from homestand.plans.backtests import REPORT_NAME
-from homestand.plans.predictions import publish_predictions, read_predictions
+from homestand.plans.predictions import json_records, publish_predictions, read_predictions
 from homestand.plans.ratings import rated_game_table, report_baseline_accuracy, store_ratings, update_ratings
 from homestand.queries.defaults import RUN_DATE
 from homestand.sources.tables import read_table
@@ -20,7 +20,7 @@ from homestand.workspace import new_folder
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rateable_games(read_table(spark, data_dir, "game_logs"))
+    return rateable_logs(read_table(spark, data_dir, "game_logs"))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str, rule: EloRule = EloRule()) -> DataFrame:
@@ -70,12 +70,22 @@ def elo_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per season, how often the ratings alone pick the result: the baseline for any model."""
-    return report_baseline_accuracy(read_table(spark, data_dir, "game_logs"), f"{new_folder(spark, 'baseline')}/{REPORT_NAME}")
+    folder = new_folder(spark, "baseline")
+    return report_baseline_accuracy(read_table(spark, data_dir, "game_logs"), f"{folder}/{REPORT_NAME}")
 
 
 def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Elo's expectation for every dated game as daily prediction files, and return the CSV rows."""
     folder = new_folder(spark, "predictions")
-    forecasts = with_expectation(rate_games(_games(spark, data_dir))).withColumnRenamed("date", "prediction_date")
-    publish_predictions(forecasts.dropna(subset="prediction_date"), folder)
+    publish_predictions(_dated_forecasts(spark, data_dir), folder)
     return read_predictions(spark, folder)
+
+
+def prediction_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give Elo's forecast of every dated game as the JSON object that a queue or an API would hand out."""
+    return json_records(_dated_forecasts(spark, data_dir))
+
+
+def _dated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecasts = with_expectation(rate_games(_games(spark, data_dir)))
+    return forecasts.dropna(subset="date").withColumnRenamed("date", "prediction_date")

@@ -20,7 +20,7 @@ def schedule_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the responses that can't be loaded, with the first thing wrong in each, so that they can be fetched again."""
+    """List the responses that can't be loaded, each with its fault, so that they can be fetched again."""
     return rejected_responses(parse_responses(read_table(spark, data_dir, "schedule_fetches")))
 
 

@@ -164,7 +164,8 @@ listed AS (
 ),
 all_entries AS (
     SELECT * EXCLUDE (game),
-           CASE WHEN json_type(game, '$.gamePk') LIKE '%INT' THEN TRY_CAST(game ->> '$.gamePk' AS BIGINT) END AS game_id,
+           CASE WHEN json_type(game, '$.gamePk') LIKE '%INT' THEN TRY_CAST(game ->> '$.gamePk' AS BIGINT) END
+               AS game_id,
            try_strptime(game ->> '$.gameDate', '%Y-%m-%dT%H:%M:%SZ') AS game_datetime,
            game ->> '$.teams.home.team.abbreviation' AS home_team,
            game ->> '$.teams.away.team.abbreviation' AS away_team

@@ -32,7 +32,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_feature_source(
     spark: SparkSession, data_dir: str, text: str = GAMES_BEFORE_SEASON, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Load training rows through SQL over ``game_info`` and ``park_factors``; by default, all before the last season."""
+    """Load training rows through SQL over ``game_info`` and ``park_factors``; by default, the earlier seasons."""
     tables = {name: read_table(spark, data_dir, name) for name in ("game_info", "park_factors")}
     return run_feature_query(spark, text, tables, {"season": LAST_SEASON} if parameters is None else parameters)
 

@@ -1,9 +1,12 @@
-"""A Spark session with the settings that the jobs run best under."""
+"""Spark sessions with the settings that the jobs run best under. The jobs give the same results without them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -11,13 +14,24 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No stream discards late rows, so state follows the history and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Boosting makes thousands of tiny broadcasts, and each allocates a whole block.
+    "spark.broadcast.blockSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every local file. These settings make fewer files.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
+    "spark.shuffle.checksum.enabled": "false",
+}
+
 
 def build_session(app_name: str = "homestand", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session on the master that ``spark-submit`` names."""
@@ -30,7 +44,21 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     sized = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
-    return build_session(settings={**sized, **(settings or {})})
+    return build_session(settings={**LOCAL_SETTINGS, **sized, **(settings or {})})
+
+
+@contextmanager
+def tuned(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting that affects only speed for the length of a block, unless the session sets it itself."""
+    unset = spark.conf.get(name, None) is None
+    if unset:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(name)

@@ -1,8 +1,13 @@
 """Parquet, CSV and JSON datasets. A rerun replaces the partitions that it writes and leaves the others."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from homestand.session import tuned
+
 # Standard quoting, and no trimming, so that text survives the file unchanged.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -16,12 +21,16 @@ def _replacing_with_copy(rows: DataFrame, column: str) -> DataFrameWriter:
     return _replacing(rows.withColumn(f"by_{column}", F.col(column)), f"by_{column}")
 
 
-def gathered_by(rows: DataFrame, column: str) -> DataFrame:
-    """Bring the rows of each value together before a write with many partitions, such as one per day.
+@contextmanager
+def gathered_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Bring the rows of each value together for a write with many partitions, such as one per day.
 
     Otherwise every task writes a small file into every folder. Spark still splits a value that is too large.
+    Such a write costs time per file rather than per byte, so inside the block small tasks are not merged
+    while cores are idle.
     """
-    return rows.hint("rebalance", column)
+    with tuned(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+        yield rows.hint("rebalance", column)
 
 
 def write_parquet_by(rows: DataFrame, folder: str, column: str) -> None:

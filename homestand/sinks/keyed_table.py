@@ -39,7 +39,7 @@ class KeyedTable:
             return rows
         changed = self.spark.read.parquet(*changes)
         untouched = rows.join(changed.select(*self.keys), list(self.keys), "anti")
-        return self._newest(changed).unionByName(untouched)
+        return untouched.unionByName(self._newest(changed)).select(*rows.columns)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """Return the stored rows whose keys occur in ``wanted``."""

@@ -1,12 +1,14 @@
 """Readers for the Parquet and CSV datasets that the jobs write."""
 
 import json
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from homestand import filesystem
 from homestand.frames import as_schema, small_table
+from homestand.session import tuned
 
 # Type names of a JSON schema declaration, and the Spark types they stand for. Numbers have 64 bits.
 DECLARED_TYPES = {
@@ -49,7 +51,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     """Read every headed CSV file below a folder under one schema; a folder not yet written has no rows."""
     if not filesystem.exists(spark, folder):
         return small_table(spark, [], schema)
-    return csv_reader(spark).schema(schema).csv(folder)
+    with _one_listing_task_per_core(spark):
+        return csv_reader(spark).schema(schema).csv(folder)
 
 
 def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -57,4 +60,11 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
     declared = as_schema(schema)
     if not filesystem.exists(spark, folder):
         return small_table(spark, [], declared)
-    return spark.read.schema(declared).parquet(folder).select(*declared.names)
+    with _one_listing_task_per_core(spark):
+        return spark.read.schema(declared).parquet(folder).select(*declared.names)
+
+
+def _one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would otherwise launch a task for each folder of a table that has one per day."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return tuned(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)

@@ -1,8 +1,8 @@
 """Landed pitch CSV files, one per row of a table, whose columns differ in order and in number."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from homestand.frames import with_column_once
@@ -78,10 +78,25 @@ def file_records(files: DataFrame, columns: Mapping[str, str], keep: Sequence[st
 
 def header_names(files: DataFrame) -> list[str]:
     """Return, sorted, every heading that some file has."""
-    names = files.select(F.explode(_header())).distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
+    return [name for (name,) in _collect_headings(files.select(F.explode(_header())).distinct())]
+
+
+def _collect_headings(headings: DataFrame) -> list[Row]:
+    rows = headings.take(MAX_COLUMNS + 1)
+    if len(rows) > MAX_COLUMNS:
         raise ValueError(f"The files have more than {MAX_COLUMNS} different headings; do some lack a header line?")
-    return sorted(name for (name,) in names)
+    return sorted(rows)
+
+
+def storable_names(headings: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Append underscores to headings that are blank or that Spark, which ignores case, would take for another."""
+    used, names = {"", *taken}, []
+    for name in headings:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return names
 
 
 def checked_lines(files: DataFrame) -> DataFrame:
@@ -150,3 +165,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     return kinds.groupBy("column_name").agg(
         count("heading").alias("files"), filled.alias("filled"), inferred.alias("inferred_type")
     )
+
+
+def records_with_inferred_types(files: DataFrame) -> DataFrame:
+    """Return the well-formed records under every heading, sorted, each with the type that its values call for."""
+    types = dict(_collect_headings(infer_column_types(files).select("column_name", "inferred_type")))
+    return file_records(files, types).toDF(*storable_names(types))
