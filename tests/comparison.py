@@ -30,14 +30,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """Collect a DataFrame as plain tuples in a fixed order."""
-    return _in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def rows_of(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+    """Return rows as plain tuples in a fixed order."""
+    if isinstance(rows, DataFrame):
+        rows = zip(*(column.to_pylist() for column in rows.toArrow().columns))
+    return _in_order(rows)
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Check that two results hold the same rows, in any order."""
-    actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else _in_order(rows) for rows in (actual, expected))
+    actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
