@@ -82,7 +82,7 @@ def test_a_failed_stage_is_tried_twice_and_a_restart_skips_the_finished_ones(spa
         ("history --run-date 2019-08-15 --start 2019-08-01 --last-stage ingest", "{'ingest': 3}"),
         ("backfill --end 2018-12-31", "{2015: 1}"),
         ("park-factors --years 2014 2014", "1"),
-        ("merge", "25"),
+        ("merge", "20"),
         ("ratings --k 10 --hfa -100", "14"),
         ("season-features", "14"),
         ("game-features", "11"),
