@@ -27,7 +27,7 @@ def contact_averages() -> list[Column]:
 
 def matchup_averages(pitches: DataFrame) -> DataFrame:
     """Count the rows and average the contact of every matchup, both sides pooled. Works on streams too."""
-    return dated_pitches(pitches).groupBy(*MATCHUP).agg(F.count("*").alias("pitch_rows"), *contact_averages())
+    return dated_pitches(pitches.groupBy(*MATCHUP).agg(F.count("*").alias("pitch_rows"), *contact_averages()))
 
 
 def join_matchups(games: DataFrame, matchups: DataFrame, how: str = "left") -> DataFrame:
@@ -63,7 +63,7 @@ def daily_contact(pitches: DataFrame) -> DataFrame:
     for measure in CONTACT_MEASURES.values():
         value = finite(F.col(measure))
         totals += [F.sum(value).alias(f"{measure}_sum"), F.count(value).alias(f"{measure}_count")]
-    return dated_pitches(pitches).where(F.col("batting_team").isNotNull()).groupBy(*TEAM_DAY).agg(*totals)
+    return dated_pitches(pitches.where(F.col("batting_team").isNotNull()).groupBy(*TEAM_DAY).agg(*totals))
 
 
 def contact_to_date(days: DataFrame) -> DataFrame:

@@ -1,7 +1,13 @@
-"""The one step of Elo that no window can express: playing games in order, each moving two teams' ratings."""
+"""The one step of Elo that no window can express: playing games in order, each moving two teams' ratings.
 
+What runs in tasks is defined in closures, which travel with the job, so executors don't need this package.
+"""
+
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from math import isnan
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,24 +30,27 @@ def play_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         rows = rows.withColumn("_opening", F.lit(None).cast("double"))
     inputs = ("_opening", "home_team", "away_team", "label", "k", "hfa")
 
+    def values(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+        return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+
     def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_pool, ratings = None, {}
+        current_pool, ratings = None, defaultdict(lambda: START_RATING)
         for batch in batches:
-            pools = zip(*(batch[name].to_pylist() for name in keys))
             played = []
-            for pool, opening, home, away, won, k, hfa in zip(pools, *(batch[name].to_pylist() for name in inputs)):
+            for pool, (opening, home, away, won, k, hfa) in zip(values(batch, keys), values(batch, inputs)):
                 if pool != current_pool:
-                    current_pool, ratings = pool, {}
-                before = ratings.setdefault(home, START_RATING), ratings.setdefault(away, START_RATING)
-                if opening is None:
-                    gain = k * (won - 1.0 / (1.0 + 10.0 ** ((before[1] - before[0] + hfa) / ELO_SCALE)))
+                    current_pool = pool
+                    ratings.clear()
+                home_before, away_before = ratings[home], ratings[away]
+                if isnan(opening):
+                    gain = k * (won - 1.0 / (1.0 + 10.0 ** ((away_before - home_before + hfa) / ELO_SCALE)))
                     ratings[home] += gain
                     ratings[away] -= gain
                 else:
                     ratings[home] = opening
-                played.append((*before, ratings[home], ratings[away]))
-            for index, name in enumerate(RATING_COLUMNS):
-                batch = batch.append_column(name, pa.array([game[index] for game in played], pa.float64()))
+                played += home_before, away_before, ratings[home], ratings[away]
+            for name, column in zip(RATING_COLUMNS, np.reshape(played, (-1, len(RATING_COLUMNS))).T):
+                batch = batch.append_column(name, pa.array(column))
             yield batch
 
     schema = StructType([*rows.schema, *(StructField(name, DoubleType()) for name in RATING_COLUMNS)])

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homestand.frames import as_column
-from homestand.functions.dates import iso_day
 from homestand.functions.outcomes import home_win_by_score, home_win_by_winner, run_difference
 from homestand.functions.text import empty_to_null, team_code
 from homestand.operators.joins import look_up
@@ -81,14 +80,17 @@ def join_home_pitches(games: DataFrame, pitches: DataFrame) -> DataFrame:
     games use too get the suffix ``_pitch``. The matches come from an inner join, because Spark can split a
     hot key on the right side of an inner join but not of a left join.
     """
-    day = iso_day(F.col("game_date").cast("string"))
+
+    def batting(day: str, team: str) -> Column:
+        return F.struct("league", F.col(day).cast("string").alias("day"), F.col(team).alias("team"))
+
     faced = (
         without_nan(pitches)
-        .where(day.isNotNull())
-        .withColumn("_batting", F.struct("league", day.alias("date"), F.col("batting_team").alias("home_team")))
+        .where(F.col("game_date").isNotNull())
+        .withColumn("_batting", batting("game_date", "batting_team"))
         .withColumnsRenamed({name: f"{name}_pitch" for name in pitches.columns if name in games.columns})
     )
-    keyed = games.withColumn("_batting", F.struct("league", "date", "home_team"))
+    keyed = games.withColumn("_batting", batting("date", "home_team"))
     unmatched = look_up(keyed, faced.select("_batting").distinct(), ["_batting"], "anti")
     return keyed.join(faced, "_batting").unionByName(unmatched, allowMissingColumns=True).drop("_batting")
 

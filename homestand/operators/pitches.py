@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homestand.frames import with_column_once
 from homestand.functions.dates import iso_day
 from homestand.functions.numbers import nan_to_null
 from homestand.operators.joins import latest_rows
@@ -25,8 +26,12 @@ def is_late() -> Column:
 
 
 def dated_pitches(pitches: DataFrame) -> DataFrame:
-    """Turn ``game_date`` into a date, dropping the rows that have none."""
-    return pitches.withColumn("game_date", pitch_day()).where(F.col("game_date").isNotNull())
+    """Turn ``game_date`` into a date, dropping the rows that have none.
+
+    A day has only one spelling, so rows may be grouped by the text first, and then it is read once per group.
+    """
+    dated = with_column_once(pitches, "_day", pitch_day()).where(F.col("_day").isNotNull())
+    return dated.withColumn("game_date", F.col("_day")).drop("_day")
 
 
 def pitches_between(pitches: DataFrame, start: date, end: date) -> DataFrame:

@@ -51,7 +51,8 @@ def merge_ranges(requests: DataFrame) -> DataFrame:
 
 
 def _pitch_days(pitches: DataFrame) -> DataFrame:
-    return dated_pitches(pitches).select("league", F.col("game_date").alias("day"), F.lit(1).alias("pitch_rows"))
+    days = pitches.groupBy("league", "game_date").agg(F.count("*").alias("pitch_rows"))
+    return dated_pitches(days).withColumnRenamed("game_date", "day")
 
 
 def count_pitches_in_ranges(requests: DataFrame, pitches: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def count_pitches_in_ranges(requests: DataFrame, pitches: DataFrame) -> DataFram
     so_far = Window.partitionBy("league").orderBy("day")
     from_here = Window.partitionBy("league").orderBy(F.desc("day"))
     game_day = F.when(F.col("rows") > 0, F.col("day"))
-    totals = days.agg(F.count("pitch_rows").alias("rows")).select(
+    totals = days.agg(F.sum(F.coalesce("pitch_rows", F.lit(0))).alias("rows")).select(
         "league",
         "day",
         F.struct(
@@ -97,7 +98,7 @@ def missing_pitch_ranges(game_logs: DataFrame, pitches: DataFrame) -> DataFrame:
     game_days = played.groupBy("league", F.col("date").alias("day")).agg(F.count_distinct("game_id").alias("games"))
     covered_days_so_far = F.count("pitch_rows").over(Window.partitionBy("league", "year").orderBy("day"))
     return (
-        game_days.join(_pitch_days(pitches).distinct(), ["league", "day"], "left")
+        game_days.join(_pitch_days(pitches), ["league", "day"], "left")
         .withColumn("year", F.year("day"))
         .withColumn("stretch", covered_days_so_far)
         .where(F.col("pitch_rows").isNull())

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestand.functions.dates import compact_number, yesterday
-from homestand.operators.contact import CONTACT_MEASURES, MATCHUP, join_matchups, with_contact_averages
+from homestand.operators.contact import (
+    CONTACT_MEASURES,
+    MATCHUP,
+    join_matchups,
+    matchup_averages,
+    with_contact_averages,
+)
 from homestand.operators.features import has_real_date, labelled_features
-from homestand.operators.pitches import dated_pitches
 from homestand.sinks.datasets import gathered_by, write_parquet_by
 from homestand.sinks.keyed_table import KeyedTable
 from homestand.sinks.reports import write_report
@@ -56,7 +61,7 @@ def repair_contact_averages(table: KeyedTable, pitches: DataFrame, late_pitches:
     Returns those games as now stored, with their number of ``late_rows`` and each former average as ``old_<name>``.
     """
     stored = table.read()
-    late_matchups = dated_pitches(late_pitches).groupBy(*MATCHUP).agg(F.count("*").alias("late_rows"))
+    late_matchups = matchup_averages(late_pitches).select(*MATCHUP, F.col("pitch_rows").alias("late_rows"))
     former = {name: f"old_{name}" for name in CONTACT_MEASURES}
     stale = materialize(join_matchups(stored, late_matchups, "inner").withColumnsRenamed(former))
     table.upsert(with_contact_averages(stale, _pitches_on_days_of(stale, pitches)).select(*stored.columns))
@@ -66,7 +71,8 @@ def repair_contact_averages(table: KeyedTable, pitches: DataFrame, late_pitches:
 def _pitches_on_days_of(games: DataFrame, pitches: DataFrame) -> DataFrame:
     """Filter by a list of days, which the calendar keeps short, so that the scan skips the rest of the history."""
     days = games.select(F.col("game_date").cast("string")).dropna().distinct().collect()
-    return pitches.where(F.col("game_date").isin([day for (day,) in days]))
+    listed = ", ".join(f"'{day}'" for (day,) in days)
+    return pitches.where(f"game_date IN ({listed or 'NULL'})")
 
 
 def _replace_days(features: DataFrame, table_dir: str) -> None:

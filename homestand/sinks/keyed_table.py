@@ -11,6 +11,7 @@ from homestand.sinks.versions import latest_version, new_version, published_vers
 
 _VERSION = "_version"
 _SNAPSHOT_MARKER = "_SNAPSHOT"
+_SIEVE_SLOTS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -18,8 +19,8 @@ class KeyedTable:
     """A snapshot and the changes published since. For each key, the rows of the newest version count.
 
     An upsert writes only the rows that it is given, appears all at once, and may be repeated. Keys must
-    not be null. After ``compact_after`` upserts the table is rewritten as one snapshot as soon as the
-    changes outweigh the old one, so rewriting never costs much more than the upserts did.
+    keep their types and not be null. After ``compact_after`` upserts the table is rewritten as one snapshot
+    as soon as the changes outweigh the old one, so rewriting never costs much more than the upserts did.
     """
 
     spark: SparkSession
@@ -42,9 +43,14 @@ class KeyedTable:
         return untouched.unionByName(self._newest(changed)).select(*rows.columns)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """Return the stored rows whose keys occur in ``wanted``."""
-        stored = self.spark.read.parquet(*self._live_versions())
-        return self._newest(stored.join(wanted.select(*self.keys).distinct(), list(self.keys), "semi"))
+        """Return the stored rows whose keys occur in ``wanted``.
+
+        A sieve of fixed size, made of hashes of the first key column, keeps most other rows out of the shuffle.
+        """
+        slot = F.pmod(F.xxhash64(self.keys[0]), F.lit(_SIEVE_SLOTS)).alias("_slot")
+        stored = self.spark.read.parquet(*self._live_versions()).select("*", slot)
+        sieved = stored.join(F.broadcast(wanted.select(slot).distinct()), "_slot", "semi").drop("_slot")
+        return self._newest(sieved.join(wanted.select(*self.keys).distinct(), list(self.keys), "semi"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all rows that have the same keys."""
