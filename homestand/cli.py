@@ -43,8 +43,8 @@ def _history(spark: SparkSession, options: Options) -> object:
 
 def _backfill(spark: SparkSession, options: Options) -> object:
     """Load landed pitch files into yearly CSV datasets."""
-    if options.files:
-        files = read_landed_files(spark, options.files)
+    if options.csv_files:
+        files = read_landed_files(spark, options.data_dir)
     else:
         files = read_table(spark, options.data_dir, "pitch_files")
     return backfill_pitches(files, f"{options.root}/yearly_pitches", options.start, options.end)
@@ -121,7 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--end": dict(type=date.fromisoformat, default=today, help="last day of pitches"),
         "--years": dict(type=int, nargs=2, required=True, metavar=("FIRST", "LAST")),
         "--pitch-prefix": dict(default=DEFAULT_PITCH_PREFIX, help="where below the root daily CSV files land"),
-        "--files": dict(help="folder of CSV files to read instead of the table pitch_files"),
+        "--csv-files": dict(action="store_true", help="read the CSV files below the data folder, not a table of them"),
         "--last-stage": dict(choices=STAGES, default="train"),
         "--k": dict(type=float, default=EloRule.k, help="the most that one game can move a rating"),
         "--hfa": dict(type=float, default=EloRule.hfa, help="rating points that count against the home side"),
@@ -143,7 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("daily", _daily, "mode", "--data-dir", "--run-date", "--pitch-prefix", "--model-dir", "--trials", "--seed")
     add("history", _history, "--data-dir", "--run-date", "--start", "--last-stage", "--k", "--hfa")
-    add("backfill", _backfill, "--data-dir", "--files", "--start", "--end")
+    add("backfill", _backfill, "--data-dir", "--csv-files", "--start", "--end")
     add("park-factors", _park_factors, "--data-dir", "--years")
     add("merge", _merge, "--data-dir")
     add("ratings", _ratings, "--data-dir", "--k", "--hfa")

@@ -86,9 +86,10 @@ def restated_ratings(rated: DataFrame, arrivals: DataFrame, rule: EloRule = EloR
     Play resumes there from the stored ratings; nothing before that point is rated again.
     """
     place = F.struct(F.col("date").isNull().alias("undated"), *GAME_ORDER)
-    new_games = materialize(arrivals.join(rated.select("game_id"), "game_id", "anti"))
+    nearby = materialize(look_up(rated, arrivals.select(*LEAGUE_SEASON).distinct(), LEAGUE_SEASON, "semi"))
+    new_games = materialize(arrivals.join(nearby.select("game_id"), "game_id", "anti"))
     restarts = new_games.groupBy(*LEAGUE_SEASON).agg(F.min(place).alias("_restart"))
-    touched, settled = materialize(look_up(rated, restarts, LEAGUE_SEASON, "inner")), place < F.col("_restart")
+    touched, settled = look_up(nearby, restarts, LEAGUE_SEASON, "inner"), place < F.col("_restart")
     openings = _last_appearances(touched.where(settled)).select(*TEAM_SEASON, "rating")
     replayed = touched.where(~settled).drop("_restart", *RATING_COLUMNS).unionByName(new_games)
     return rate_games(replayed, rule, openings=openings)

@@ -28,8 +28,7 @@ def ingest_pitches(feed: DataFrame, landing_prefix: str, table_dir: str, start:
 
     Days are replaced rather than appended to, so a retry adds no rows.
     """
-    landed = f"{landing_prefix}/{PITCH_FILE_STEM}{start}_{end}.csv"
-    write_csv(pitches_between(feed, start, end), landed)
+    landed = write_csv(pitches_between(feed, start, end), landing_prefix, f"{PITCH_FILE_STEM}{start}_{end}.csv")
     store_pitch_days(read_csv(feed.sparkSession, landed, feed.schema), table_dir, start, end)
     return landed
 

@@ -24,14 +24,14 @@ def publish_predictions(forecasts: DataFrame, folder: str) -> None:
 def publish_day(forecasts: DataFrame, folder: str, day: date) -> DataFrame:
     """Replace one day's forecasts, even by none, and return them as published."""
     rows = materialize(_published_columns(forecasts.withColumn("prediction_date", F.lit(day))))
-    write_csv(rows, _day_folder(folder, "csv", day))
-    write_json(rows, _day_folder(folder, "json", day))
-    return read_predictions(rows.sparkSession, folder, day)
+    name = f"by_prediction_date={day}"
+    write_json(rows, f"{folder}/json", name)
+    return read_csv(rows.sparkSession, write_csv(rows, f"{folder}/csv", name), PREDICTION_SCHEMA)
 
 
-def read_predictions(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """Read the published CSV files of one day or of all."""
-    return read_csv(spark, f"{folder}/csv" if day is None else _day_folder(folder, "csv", day), PREDICTION_SCHEMA)
+def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the published CSV files of all days."""
+    return read_csv(spark, f"{folder}/csv", PREDICTION_SCHEMA)
 
 
 def json_records(forecasts: DataFrame) -> DataFrame:
@@ -42,7 +42,3 @@ def json_records(forecasts: DataFrame) -> DataFrame:
 
 def _published_columns(forecasts: DataFrame) -> DataFrame:
     return forecasts.select(*as_schema(PREDICTION_SCHEMA).names)
-
-
-def _day_folder(folder: str, kind: str, day: date) -> str:
-    return f"{folder}/{kind}/by_prediction_date={day}"

@@ -21,16 +21,16 @@ def store_by_season(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def land_season_logs(game_logs: DataFrame, folder: str) -> dict[int, str]:
-    """Export the logs as one CSV dataset per season, named after it, and return the path of each."""
+    """Export the logs as one CSV dataset per season, named after it, and return the name of each."""
     seasons = sorted(season for (season,) in game_logs.select("season").distinct().collect())
-    paths = {season: f"{folder}/{SEASON_LOG_MARK}{season}.csv" for season in seasons}
+    names = {season: f"{SEASON_LOG_MARK}{season}.csv" for season in seasons}
     columns = as_schema(LOG_FILE_SCHEMA).names
 
     def land(season: int) -> None:
-        write_csv(game_logs.where(F.col("season") == season).select(*columns), paths[season])
+        write_csv(game_logs.where(F.col("season") == season).select(*columns), folder, names[season])
 
     concurrently(game_logs.sparkSession, land, seasons)
-    return paths
+    return names
 
 
 def merge_seasons(game_logs: DataFrame, pitches: DataFrame, folder: str, report_dir: str) -> DataFrame:

@@ -48,11 +48,13 @@ def write_json_by(rows: DataFrame, folder: str, column: str) -> None:
     _replacing_with_copy(rows, column).option("ignoreNullFields", False).json(folder)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write one headed CSV dataset."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+    """Write one named, headed CSV dataset inside a folder, and return its path."""
+    path = f"{folder}/{name}"
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return path
 
 
-def write_json(rows: DataFrame, folder: str) -> None:
-    """Write one JSON object per row, null fields included."""
-    rows.write.mode("overwrite").option("ignoreNullFields", False).json(folder)
+def write_json(rows: DataFrame, folder: str, name: str) -> None:
+    """Write one named dataset of JSON objects, null fields included, inside a folder."""
+    rows.write.mode("overwrite").option("ignoreNullFields", False).json(f"{folder}/{name}")

@@ -26,6 +26,8 @@ REQUIRED_COLUMNS = (
 MISSING_TOKENS = ("", "NA", "NaN")
 # More distinct headings than this mean that records are being taken for headers.
 MAX_COLUMNS = 2000
+# In a batch job, the lines of a larger file are spread over many tasks before they are parsed.
+LARGE_FILE_BYTES = 8 << 20
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,16 +43,21 @@ def _header() -> Column:
     return csv_fields(F.get(csv_lines(first_line), 0))
 
 
+def _split(files: DataFrame) -> DataFrame:
+    headed = with_column_once(files, "header", _header())
+    return headed.select("*", F.posexplode_outer(csv_lines("content")).alias("line_no", "line")).drop("content")
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` by one row per line: ``header``, ``line_no``, ``line`` and ``fields``. Works on streams too.
 
     The header is line 0 and records count from 1. A null or empty file keeps one row of nulls.
     """
-    lines = (
-        with_column_once(files, "header", _header())
-        .select("*", F.posexplode_outer(csv_lines("content")).alias("line_no", "line"))
-        .drop("content")
-    )
+    if files.isStreaming:
+        lines = _split(files)
+    else:
+        is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > LARGE_FILE_BYTES
+        lines = _split(files.where(~is_large)).unionByName(_split(files.where(is_large)).repartition("line_no"))
     return with_column_once(lines, "fields", csv_fields(F.col("line")))
 
 

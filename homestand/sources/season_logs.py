@@ -35,7 +35,7 @@ def read_season_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_routed_logs(spark: SparkSession, zone_folder: str, file_name: str) -> DataFrame:
-    """Read the logs that file routing has placed at ``<zone_folder>/<season>/<file_name>`` as one typed table."""
+    """Read the logs at their routed paths, ``<zone_folder>/<season>/<file_name>``, as one typed table."""
     candidates = [f"{zone_folder}/{name}/{file_name}" for name in filesystem.list_names(spark, zone_folder)]
     logs = _read(spark, [path for path in candidates if filesystem.exists(spark, path)])
     return _in_log_order(logs.withColumn("season", four_digit_year(F.regexp_extract("path", ".*/([0-9]{4})/", 1))))

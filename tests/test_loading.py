@@ -14,7 +14,8 @@ from homestand.plans.park_factors import ingest_park_factors, load_typed_csv, pa
 from homestand.plans.pitch_backfill import audit_pitch_files, backfill_pitches, read_backfilled_pitches
 from homestand.plans.schedule import ingest_schedule, schedule_table
 from homestand.plans.seasons import land_season_logs, merge_seasons
-from homestand.queries.pitches import inferred_pitch_load
+from homestand.queries.pitches import inferred_pitch_load, pitch_file_audit
+from homestand.queries.pitches_sql import PITCH_FILE_AUDIT
 from homestand.sinks.reports import read_report
 from homestand.sinks.versions import latest_version
 from homestand.sources.datasets import declared_schema
@@ -22,7 +23,7 @@ from homestand.sources.listing import list_files, route_csv_files
 from homestand.sources.pitch_files import read_landed_files
 from homestand.sources.season_logs import read_routed_logs, read_season_logs
 from tests import odd_tables
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.rows import day, entry, fetch, landed_file, listing, logged, pitch, table
 
 LOG_FILE = "game_id,league,date,home_team,away_team,home_score,away_score\n1,L1,2015-04-05, aaa,,3,2\n"
@@ -66,6 +67,11 @@ def test_the_audit_quarantines_records_with_their_reason(spark, folder):
     )
 
 
+def test_large_files_are_spread_without_changing_the_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("homestand.sources.pitch_files.LARGE_FILE_BYTES", 100)
+    assert_matches_sql(pitch_file_audit(spark, odd_dir), odd_dir, PITCH_FILE_AUDIT)
+
+
 def test_files_load_under_their_inferred_types(spark, odd_dir):
     loaded = inferred_pitch_load(spark, odd_dir)
     expected = {"spin_rate": "bigint", "serial": "double", "opened": "date", "game_date": "string", "des_": "string"}

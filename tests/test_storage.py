@@ -38,7 +38,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_text_survives_a_csv_file(spark, folder):
     texts = [None, "", " ", "\t padded ", 'a "b", c', "back\\", '\\"', "x\ny", "x\r\ny", "x\ry", "#1", "NA", "ñ⚾"]
-    write_csv(pairs(spark, *enumerate(texts)), folder)
+    write_csv(pairs(spark, *enumerate(texts)), folder, "texts")
     assert_rows(read_csv(spark, folder, SCHEMA), enumerate(texts))
 
 
