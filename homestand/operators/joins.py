@@ -28,6 +28,17 @@ def look_up(
     return rows.withColumn(_KEY, wanted).join(keyed, _KEY, how).drop(_KEY)
 
 
+def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Keep the rows whose ``game_date``, a date or its text, is the ``game_date`` of one of the ``others``.
+
+    The days become a list, which the calendar keeps short, so that the scan can skip the rest of the history.
+    """
+    days = others.select(F.col("game_date").cast("date").cast("string")).dropna().distinct().collect()
+    kind = dict(rows.dtypes)["game_date"]
+    listed = ", ".join(f"{kind}('{day}')" for (day,) in days)
+    return rows.where(f"game_date IN ({listed or 'NULL'})")
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """Keep the first ``count`` rows of every key. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

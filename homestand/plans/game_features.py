@@ -14,6 +14,7 @@ from homestand.operators.contact import (
     with_contact_averages,
 )
 from homestand.operators.features import has_real_date, labelled_features
+from homestand.operators.joins import on_days_of
 from homestand.sinks.datasets import gathered_by, write_parquet_by
 from homestand.sinks.keyed_table import KeyedTable
 from homestand.sinks.reports import write_report
@@ -46,7 +47,7 @@ def add_yesterdays_features(
     """Store the features of the day before ``run_date`` and return them. A rerun replaces that day alone."""
     that_day = F.col("date") == compact_number(yesterday(run_date))
     games = game_info.where(that_day)
-    _replace_days(labelled_features(games, _pitches_on_days_of(games, pitches), park_factors), table_dir)
+    _replace_days(labelled_features(games, on_days_of(pitches, games), park_factors), table_dir)
     return read_feature_table(game_info.sparkSession, table_dir).where(that_day)
 
 
@@ -64,17 +65,10 @@ def repair_contact_averages(table: KeyedTable, pitches: DataFrame, late_pitches:
     late_matchups = matchup_averages(late_pitches).select(*MATCHUP, F.col("pitch_rows").alias("late_rows"))
     former = {name: f"old_{name}" for name in CONTACT_MEASURES}
     stale = materialize(join_matchups(stored, late_matchups, "inner").withColumnsRenamed(former))
-    table.upsert(with_contact_averages(stale, _pitches_on_days_of(stale, pitches)).select(*stored.columns))
+    table.upsert(with_contact_averages(stale, on_days_of(pitches, stale)).select(*stored.columns))
     return table.rows_for(stale).join(stale.select("game_id", "late_rows", *former.values()), "game_id")
 
 
-def _pitches_on_days_of(games: DataFrame, pitches: DataFrame) -> DataFrame:
-    """Filter by a list of days, which the calendar keeps short, so that the scan skips the rest of the history."""
-    days = games.select(F.col("game_date").cast("string")).dropna().distinct().collect()
-    listed = ", ".join(f"'{day}'" for (day,) in days)
-    return pitches.where(f"game_date IN ({listed or 'NULL'})")
-
-
 def _replace_days(features: DataFrame, table_dir: str) -> None:
     with gathered_by(features, "date") as days:
         write_parquet_by(days, table_dir, "date")

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # No stream discards late rows, so state follows the history and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Let Spark drop the checkpoints of results that are no longer in use, or a stream would pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Boosting makes thousands of tiny broadcasts, and each allocates a whole block.
     "spark.broadcast.blockSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestand import filesystem
-from homestand.sinks.versions import latest_version, new_version, published_versions
+from homestand.sinks.versions import latest_version, new_version, published_versions, version_name
 
 _VERSION = "_version"
 _SNAPSHOT_MARKER = "_SNAPSHOT"
@@ -65,7 +65,7 @@ class KeyedTable:
 
     def _publish(self, rows: DataFrame, snapshot: bool) -> None:
         with new_version(self.spark, self.folder) as path:
-            rows.withColumn(_VERSION, F.lit(path.rpartition("/")[2])).write.parquet(path)
+            rows.withColumn(_VERSION, F.lit(version_name(path))).write.parquet(path)
             if snapshot:
                 filesystem.write_text(self.spark, f"{path}/{_SNAPSHOT_MARKER}", "")
 

@@ -44,3 +44,8 @@ def published_versions(spark: SparkSession, folder: str) -> Iterator[str]:
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Return the path of the newest whole version, if there is one."""
     return next(published_versions(spark, folder), None)
+
+
+def version_name(path: str) -> str:
+    """Return the name of the version at a path. Names sort from oldest to newest."""
+    return path.rpartition("/")[2]

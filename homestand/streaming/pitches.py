@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from homestand.functions.outcomes import home_win_by_winner
 from homestand.operators.contact import join_matchups, matchup_averages
+from homestand.operators.joins import on_days_of
 from homestand.operators.parks import with_park_factor
 from homestand.operators.quality import load_counts
 from homestand.plans.current_pitches import merge_feed
@@ -42,6 +43,7 @@ def keep_game_features(
     labelled = game_info.withColumn("label", home_win_by_winner())
 
     def store(changed: DataFrame) -> None:
-        table.upsert(with_park_factor(join_matchups(labelled, changed, "inner"), park_factors))
+        games = join_matchups(on_days_of(labelled, changed), changed, "inner")
+        table.upsert(with_park_factor(games, park_factors))
 
     return for_each_batch(matchup_averages(pitches), store, checkpoint, "update")

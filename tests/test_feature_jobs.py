@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from homestand.frames import small_table
 from homestand.operators.features import labelled_features
 from homestand.operators.pitches import is_late
+from homestand.operators.schedule import entries_on_target_day
 from homestand.plans.game_features import (
     add_yesterdays_features,
     build_feature_table,
@@ -17,9 +18,10 @@ from homestand.plans.game_features import (
 from homestand.plans.predictions import PREDICTION_SCHEMA, publish_day, publish_predictions, read_predictions
 from homestand.queries.ratings import prediction_export, prediction_records
 from homestand.sinks.reports import read_report
+from homestand.sources.schedule_feed import parse_responses, schedule_entries
 from homestand.sources.tables import read_tables
 from tests.comparison import assert_rows
-from tests.rows import day, game, pitch, table
+from tests.rows import day, entry, fetch, game, listing, pitch, table
 
 
 def test_one_day_of_the_feature_table_is_replaced_alone(spark, folder):
@@ -43,6 +45,13 @@ def test_a_repaired_table_equals_a_full_rebuild_however_often_it_is_repaired(spa
         assert_rows(stored.read(), labelled_features(games, pitches, factors))
 
 
+def test_an_evening_game_belongs_to_the_day_of_the_chosen_time_zone(spark):
+    response = fetch(1, listing(entry(1, "2019-08-16T01:00:00Z"), entry(2, "2019-08-17T01:00:00Z")))
+    entries = schedule_entries(parse_responses(table(spark, "schedule_fetches", [response])))
+    assert_rows(entries_on_target_day(entries).select("game_id"), [(1,)])
+    assert_rows(entries_on_target_day(entries, "America/New_York").select("game_id"), [(2,)])
+
+
 def forecasts(spark, *rows):
     records = [{"prediction_date": day(text), "game_id": game_id, "win_prob": 1 / 3} for text, game_id in rows]
     return small_table(spark, records, PREDICTION_SCHEMA)

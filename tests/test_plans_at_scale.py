@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from homestand.operators.contact import with_contact_averages
 from homestand.operators.games import join_home_pitches
+from homestand.operators.joins import on_days_of
 from homestand.operators.pitches import current_pitches, pitches_between
 from homestand.queries import backfills, features, listings, parks, pitches, quality, ratings, schedule
 from homestand.sources.tables import read_table
@@ -82,6 +83,14 @@ def test_scans_read_only_the_needed_columns_and_days(spark, small_dir):
     assert "GreaterThanOrEqual(game_date,2019-08-14)" in executed_plan(one_day)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["pitches", "game_info"])
+def test_a_list_of_days_reaches_the_scan(spark, odd_dir, name):
+    two_days = read_table(spark, odd_dir, "game_info").where("game_id IN (1, 2)")
+    plan = executed_plan(on_days_of(read_table(spark, odd_dir, name), two_days))
+    assert "In(game_date, [2019-04-01,2019-04-02])" in plan
+
+
 def test_copies_of_a_pitch_are_dropped_before_the_shuffle(spark, small_dir):
     plan = executed_plan(current_pitches(read_table(spark, small_dir, "pitches")))
     assert re.search("WindowGroupLimit .*Partial", plan)
