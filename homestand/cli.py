@@ -1,8 +1,10 @@
 """The command line: one subcommand for each job that is usually scheduled."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from homestand.plans.pitch_backfill import backfill_pitches
 from homestand.plans.ratings import store_ratings
 from homestand.plans.seasons import merge_seasons, store_season_features
 from homestand.plans.training import train_with_holdout
-from homestand.session import build_session
+from homestand.session import build_session, local_session
 from homestand.sinks.reports import read_report
 from homestand.sources.pitch_files import read_landed_files
 from homestand.sources.tables import read_table, read_tables
@@ -32,7 +34,7 @@ def _daily(spark: SparkSession, options: Options) -> object:
     """Run one mode of the daily cycle."""
     search = RangeSearch(RETRAIN_SPACE, options.trials, options.seed)
     places = options.root, options.pitch_prefix, options.model_dir
-    return run_daily(spark, options.data_dir, options.mode, options.run_date, *places, search)
+    return asdict(run_daily(spark, options.data_dir, options.mode, options.run_date, *places, search))
 
 
 def _history(spark: SparkSession, options: Options) -> object:
@@ -53,31 +55,31 @@ def _backfill(spark: SparkSession, options: Options) -> object:
 def _park_factors(spark: SparkSession, options: Options) -> object:
     """Scrape park factors from fetched pages into yearly CSV datasets."""
     pages = read_table(spark, options.data_dir, "park_pages")
-    return ingest_park_factors(pages, f"{options.root}/scraped_factors", _reports(options), *options.years).count()
+    return _size(ingest_park_factors(pages, f"{options.root}/scraped_factors", _reports(options), *options.years))
 
 
 def _merge(spark: SparkSession, options: Options) -> object:
     """Store the cleaned games with their home side's pitches, by season."""
     inputs = read_tables(spark, options.data_dir, "game_logs", "pitches")
-    return merge_seasons(*inputs, f"{options.root}/merged", _reports(options)).count()
+    return _size(merge_seasons(*inputs, f"{options.root}/merged", _reports(options)))
 
 
 def _ratings(spark: SparkSession, options: Options) -> object:
     """Store pre-game Elo ratings, by season."""
     logs = read_table(spark, options.data_dir, "game_logs")
-    return store_ratings(logs, f"{options.root}/ratings", _rule(options)).count()
+    return _size(store_ratings(logs, f"{options.root}/ratings", _rule(options)))
 
 
 def _season_features(spark: SparkSession, options: Options) -> object:
     """Store ratings, margins and home form, by season."""
     logs = read_table(spark, options.data_dir, "game_logs")
-    return store_season_features(logs, f"{options.root}/season_features", _rule(options)).count()
+    return _size(store_season_features(logs, f"{options.root}/season_features", _rule(options)))
 
 
 def _game_features(spark: SparkSession, options: Options) -> object:
     """Build the labelled feature table that the daily cycle extends and the models train on."""
     inputs = read_tables(spark, options.data_dir, "game_info", "pitches", "park_factors")
-    return build_feature_table(*inputs, f"{options.root}/game_features", _reports(options)).count()
+    return _size(build_feature_table(*inputs, f"{options.root}/game_features", _reports(options)))
 
 
 def _train(spark: SparkSession, options: Options) -> object:
@@ -85,7 +87,7 @@ def _train(spark: SparkSession, options: Options) -> object:
     tables = {"game_features": _stored_features(spark, options)}
     model_dir = options.model_dir or f"{options.root}/model"
     train_with_holdout(spark, options.sql, tables, model_dir, _reports(options), options.test_size, options.seed)
-    return read_report(spark, _reports(options), "holdout_accuracy").collect()
+    return _records(read_report(spark, _reports(options), "holdout_accuracy"))
 
 
 def _backtest(spark: SparkSession, options: Options) -> object:
@@ -93,7 +95,15 @@ def _backtest(spark: SparkSession, options: Options) -> object:
     games, model_dir = _stored_features(spark, options).where(is_labelled()), f"{options.root}/backtest"
     search = choose_search(options.grid, options.ranges, options.trials, options.seed)
     backtest = walk_forward(games, CONDITION_INPUTS, options.model_dir or model_dir, *options.years, search)
-    return backtest.seasons.orderBy("season").collect()
+    return _records(backtest.seasons.orderBy("season"))
+
+
+def _size(table: DataFrame) -> dict[str, int]:
+    return {"rows": table.count()}
+
+
+def _records(summary: DataFrame) -> list[dict]:
+    return [row.asDict() for row in summary.collect()]
 
 
 def _rule(options: Options) -> EloRule:
@@ -115,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
         "mode": dict(choices=MODES),
         "--data-dir": dict(required=True, help="folder of the input tables"),
         "--root": dict(required=True, help="folder below which all output is kept"),
+        "--cores": dict(type=int, help="run on this machine, in a session sized for so many cores"),
         "--model-dir": dict(help="model folder; by default below the root"),
         "--run-date": dict(type=date.fromisoformat, default=today, help="by default today in UTC"),
         "--start": dict(type=date.fromisoformat, default=HISTORY_START, help="first day of pitches"),
@@ -138,7 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add(name: str, job: Callable[[SparkSession, Options], object], *options: str) -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in ("--root", *options):
+        for option in ("--root", "--cores", *options):
             command.add_argument(option, **known[option])
 
     add("daily", _daily, "mode", "--data-dir", "--run-date", "--pitch-prefix", "--model-dir", "--trials", "--seed")
@@ -155,8 +166,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print what it reports."""
+    """Run the job that the arguments name, and print what it reports as JSON."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("homestand").setLevel(logging.INFO)
-    print(options.job(SparkSession.getActiveSession() or build_session(), options))
+    spark = SparkSession.getActiveSession() or (local_session(options.cores) if options.cores else build_session())
+    print(json.dumps(options.job(spark, options)))

@@ -19,7 +19,7 @@ from homestand.workspace import materialize
 MIN_GAMES_PER_LEAF = 20
 MIN_SPLIT_GAIN = 4.0
 # Each tree level is one Spark job, so a task must hold enough rows to be worth launching that often.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 # Every running fit caches its own binned copy of the training rows.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from homestand.functions.dates import tomorrow, yesterday
 from homestand.models.inputs import CONDITION_INPUTS
 from homestand.models.search import RETRAIN_SPACE, RangeSearch, Search
+from homestand.operators.features import labelled_features
 from homestand.operators.games import is_labelled
-from homestand.operators.parks import with_park_factor
+from homestand.operators.pitches import pitches_between
 from homestand.operators.splits import games_before
 from homestand.plans.daily_pitches import ingest_yesterday, read_pitch_table
 from homestand.plans.game_features import add_yesterdays_features, read_feature_table
@@ -62,7 +63,10 @@ class _Day:
 
     def predict(self) -> DataFrame:
         entries = schedule_table(self.spark, f"{self.root}/schedule").read()
-        features = with_park_factor(self._input("game_info"), self._input("park_factors"))
+        # Built like the feature table, so that a model trained on any of its columns can be served.
+        day = tomorrow(self.run_date)
+        pitches = pitches_between(read_pitch_table(self.spark, f"{self.root}/pitches"), day, day)
+        features = labelled_features(self._input("game_info"), pitches, self._input("park_factors")).drop("label")
         return score_tomorrow(
             entries, features, self.model_dir, f"{self.root}/predictions", f"{self.root}/reports", self.run_date
         )

@@ -1,5 +1,6 @@
 """The daily cycle, the historical build and the command line."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from homestand import cli
-from homestand.models.classifier import TreeSettings
+from homestand.models.classifier import TreeSettings, fit_model
+from homestand.models.inputs import ModelInputs
 from homestand.models.search import GridSearch
-from homestand.models.store import load_model
+from homestand.models.store import load_model, save_model
 from homestand.plans.daily import Outcome, run_daily
 from homestand.plans.history import HistoryBuild
+from homestand.queries.features import game_features
 from homestand.queries.runs import history_rebuild
 from homestand.queries.shared_sql import LOGGED_GAMES, PITCH_DAYS, rated
 from homestand.sinks.reports import read_report
@@ -31,6 +34,13 @@ def test_every_daily_mode_may_be_repeated(spark, odd_dir, folder):
     assert_rows(unscored.select("game_id"), [(16,), (77,)])
 
 
+def test_a_model_trained_on_the_whole_feature_table_can_be_served(spark, odd_dir, folder):
+    features = game_features(spark, odd_dir)
+    save_model(fit_model(features, ModelInputs.of(features), FEW_TREES), f"{folder}/model")
+    run_daily(spark, odd_dir, "schedule", RUN_DATE, folder)
+    assert run_daily(spark, odd_dir, "predict", RUN_DATE, folder) == Outcome("ok", 1)
+
+
 def test_an_unknown_mode_writes_nothing(spark, odd_dir, folder):
     assert run_daily(spark, odd_dir, "purge", RUN_DATE, folder) == Outcome("invalid", 0)
     assert not list(Path(folder).iterdir())
@@ -78,19 +88,19 @@ def test_a_failed_stage_is_tried_twice_and_a_restart_skips_the_finished_ones(spa
 @pytest.mark.parametrize(
     ("arguments", "printed"),
     [
-        ("daily ingest --run-date 2019-08-15", "Outcome(status='ok', rows_stored=3)"),
-        ("history --run-date 2019-08-15 --start 2019-08-01 --last-stage ingest", "{'ingest': 3}"),
-        ("backfill --end 2018-12-31", "{2015: 1}"),
-        ("park-factors --years 2014 2014", "1"),
-        ("merge", "20"),
-        ("ratings --k 10 --hfa -100", "14"),
-        ("season-features", "14"),
-        ("game-features", "11"),
+        ("daily ingest --run-date 2019-08-15", {"status": "ok", "rows_stored": 3}),
+        ("history --run-date 2019-08-15 --start 2019-08-01 --last-stage ingest", {"ingest": 3}),
+        ("backfill --end 2018-12-31", {"2015": 1}),
+        ("park-factors --years 2014 2014", {"rows": 1}),
+        ("merge", {"rows": 20}),
+        ("ratings --k 10 --hfa -100", {"rows": 14}),
+        ("season-features", {"rows": 14}),
+        ("game-features", {"rows": 11}),
     ],
 )
 def test_the_command_line_runs_a_job_and_prints_its_outcome(spark, odd_dir, folder, capsys, arguments, printed):
     cli.main([*arguments.split(), "--data-dir", odd_dir, "--root", folder])
-    assert capsys.readouterr().out.strip() == printed
+    assert json.loads(capsys.readouterr().out) == printed
 
 
 def test_the_command_line_refuses_an_unknown_mode(capsys):
