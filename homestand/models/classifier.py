@@ -22,8 +22,10 @@ MIN_SPLIT_GAIN = 4.0
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
-# Every running fit caches its own binned copy of the training rows.
-_fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
+# Small fits mostly wait for the scheduler, so many run at once. One that fills all cores gains little from
+# company, and every running fit caches its own binned copy of the training rows.
+_small_fits = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
+_large_fits = threading.BoundedSemaphore(2)
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,9 @@ class TrainingSet:
             minInfoGain=MIN_SPLIT_GAIN / self.rows,
             seed=seed,
         )
-        with _fit_slots:
+        spark = self.vectors.sparkSession
+        fills_all_cores = _task_count(spark, self.rows) >= spark.sparkContext.defaultParallelism
+        with _large_fits if fills_all_cores else _small_fits:
             trees = classifier.fit(self.vectors)
         return WinModel(self.encoder, _with_column_names(trees), settings, self.rows)
 

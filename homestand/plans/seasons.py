@@ -36,7 +36,8 @@ def land_season_logs(game_logs: DataFrame, folder: str) -> dict[int, str]:
 def merge_seasons(game_logs: DataFrame, pitches: DataFrame, folder: str, report_dir: str) -> DataFrame:
     """Store every cleaned game with each pitch that its home side faced; report ``rows_per_season``."""
     merged = store_by_season(join_home_pitches(clean_games(game_logs).select(*LOG_COLUMNS), pitches), folder)
-    write_report(merged.groupBy("season").agg(F.count("*").alias("rows")), report_dir, "rows_per_season")
+    counts = merged.groupBy("season").agg(F.count("*").alias("rows"))
+    write_report(counts.join(game_logs.select("season").distinct(), "season", "semi"), report_dir, "rows_per_season")
     return merged
 
 
