@@ -4,13 +4,14 @@ import math
 import threading
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestand.frames import MAX_CONCURRENT_JOBS, require_columns
 from homestand.functions.outcomes import predicted_label
+from homestand.models.boosted_trees import BoostedTrees, leading_trees
 from homestand.models.inputs import FEATURES, Encoder, ModelInputs
 from homestand.workspace import materialize
 
@@ -62,10 +63,7 @@ class WinModel:
         """Return the model that boosting had reached after ``count`` trees, which equals a fit of that size."""
         if count == self.settings.n_estimators:
             return self
-        # MLlib offers this constructor in its Scala API only.
-        assemble = self.encoder.codes.sparkSession._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-        fitted = self.trees._java_obj
-        shorter = GBTClassificationModel(assemble(fitted.uid(), fitted.trees()[:count], fitted.treeWeights()[:count]))
+        shorter = leading_trees(self.encoder.codes.sparkSession, self.trees, count)
         return replace(self, trees=_with_column_names(shorter), settings=replace(self.settings, n_estimators=count))
 
 
@@ -90,7 +88,7 @@ class TrainingSet:
         """Fit boosted trees as a distributed MLlib job."""
         if not self.rows:
             raise ValueError("There are no labelled games to fit a model to.")
-        classifier = GBTClassifier(
+        classifier = BoostedTrees(
             featuresCol=FEATURES,
             maxDepth=settings.max_depth,
             maxIter=settings.n_estimators,
