@@ -30,6 +30,8 @@ DEFAULT_CALIBRATION = (-3.0, 5.0, 0.0)
 # What is believed before the labels are seen: how many words are terms, and how often a text with one is toxic.
 _EXPECTED_TERMS = 100
 _TERM_PRECISION = 0.95
+# Doubtful terms are kept too, at a low weight, because several of them in one text are evidence.
+_MIN_LOG_ODDS = -3.0
 # The weight of a term at 0, 1 and 2 edits, as long as no clean document holds a word at that distance.
 _SPELLING_WEIGHTS = (1.0, 0.9, 0.7)
 # A near miss is an ordinary word once this many clean documents hold it.
@@ -53,15 +55,14 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``n_words``, the ``hits``, their total weight as ``evidence``, and a ``score`` of 0 to 1."""
-        # As a broadcast, the automaton keeps the states that it has worked out from one task to the next.
-        finder = docs.sparkSession.sparkContext.broadcast({})
-        terms, weights, innocent = self.terms, self.weights, self.innocent
+        shared = docs.sparkSession.sparkContext.broadcast({"lexicon": (self.terms, self.weights, self.innocent)})
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not finder.value:
-                finder.value["terms"] = TermFinder(terms, weights, innocent)
+            # A worker holds on to a broadcast value, so the automaton's states last from one task to the next.
+            if "finder" not in shared.value:
+                shared.value["finder"] = TermFinder(*shared.value["lexicon"])
             for part in text_slices(batches, "text"):
-                n_words, hits = finder.value["terms"].find(part["text"])
+                n_words, hits = shared.value["finder"].find(part["text"])
                 yield pa.record_batch({"doc_id": part["doc_id"], "n_words": n_words, "hits": hits})
 
         found = _readable(docs).mapInArrow(scan, f"doc_id long, n_words long, hits {HITS_TYPE}")
@@ -144,7 +145,7 @@ def _document_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _likely_terms(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
-    """Return the words that are more likely terms than ordinary words, each with that probability."""
+    """Return the words that may well be terms rather than ordinary words, each with that probability."""
     words, toxic, clean = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean or toxic / (toxic + clean) >= _TERM_PRECISION:
         return {}
@@ -154,7 +155,7 @@ def _likely_terms(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
         + F.col("toxic") * math.log(_TERM_PRECISION / usual)
         + F.col("clean") * math.log((1 - _TERM_PRECISION) / (1 - usual))
     )
-    likely = vocabulary.select("word", log_odds.alias("log_odds")).where(F.col("log_odds") > 0)
+    likely = vocabulary.select("word", log_odds.alias("log_odds")).where(F.col("log_odds") > _MIN_LOG_ODDS)
     surest = likely.orderBy(F.desc("log_odds"), "word").limit(max_terms).collect()
     return {word: float(sigmoid(odds)) for word, odds in surest}
 

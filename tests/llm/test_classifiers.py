@@ -35,7 +35,11 @@ def test_held_out_labels_are_predicted(spark, large_dir, query, label, folds, fo
     assert all(0 <= row.score <= 1 for row in rows)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
     for value in (0, 1):
-        assert np.mean([row.predicted == value for row in rows if row.held_out and row[label] == value]) > 0.95
+        tested = [row for row in rows if row.held_out and row[label] == value]
+        assert np.mean([row.predicted == value for row in tested]) > 0.9
+        # Junk that was made from a toxic text keeps that label even where none of the insults is left in it.
+        decidable = [row for row in tested if (label, value, row.quality) != ("toxic", 1, 0)]
+        assert np.mean([row.predicted == value for row in decidable]) > 0.97
 
 
 @pytest.mark.parametrize(("query", "label", "folds", "fold"), SCORERS)
