@@ -44,6 +44,16 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def window_numbers(numbers: np.ndarray, width: int) -> np.ndarray:
+    """Number every ``width`` consecutive small numbers, so that exactly the equal windows share a number."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        pairs = pa.array(numbers[:-step] << 32 | numbers[step:])
+        numbers, covered = pairs.dictionary_encode().indices.to_numpy().astype(np.int64), covered + step
+    return numbers
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Return where each of several consecutive lists starts, and where the last one ends."""
     offsets = np.zeros(len(counts) + 1, np.int64)

@@ -2,6 +2,7 @@
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +20,14 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     while True:
         oriented = links.select(F.greatest("left", "right").alias("id"), F.least("left", "right").alias("component"))
         hooks = oriented.where(F.col("id") != F.col("component")).groupBy("id")
-        forests.append(follow_to_roots(stage(hooks.agg(F.min("component").alias("component"))), stage))
-        links = stage(contracted(links, forests[-1]))
+        forests.append(_follow_to_roots(stage(hooks.agg(F.min("component").alias("component"))), stage))
+        links = _contracted(links, forests[-1])
         if links.isEmpty():
-            return forests[0] if len(forests) == 1 else follow_to_roots(reduce(DataFrame.union, forests), stage)
+            return forests[0] if len(forests) == 1 else _follow_to_roots(reduce(DataFrame.union, forests), stage)
+        links = stage(links.distinct())
 
 
-def follow_to_roots(forest: DataFrame, stage: Stage) -> DataFrame:
+def _follow_to_roots(forest: DataFrame, stage: Stage) -> DataFrame:
     """Point every ``id`` of a forest at its root by replacing parents with grandparents until none has one."""
     while True:
         above = forest.select(F.col("id").alias("component"), F.col("component").alias("above"))
@@ -35,14 +37,22 @@ def follow_to_roots(forest: DataFrame, stage: Stage) -> DataFrame:
         forest = stage(jumped.select("id", F.coalesce("above", "component").alias("component")))
 
 
-def contracted(links: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace both ends of the links by their components, and keep the distinct links between different ones."""
+def _contracted(links: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace both ends of the links by their components, and keep the links between different ones."""
     for end in ("left", "right"):
         links = with_component(links, end, components, end)
-    return links.where(F.col("left") != F.col("right")).select("left", "right").distinct()
+    return links.where(F.col("left") != F.col("right")).select("left", "right")
 
 
 def with_component(rows: DataFrame, key: str, components: DataFrame, name: str) -> DataFrame:
     """Set the column ``name`` to the component of the id in ``key``. An id that isn't listed is its own."""
     lookup = components.select(F.col("id").alias(key), F.col("component").alias("_component"))
     return rows.join(lookup, key, "left").withColumn(name, F.coalesce("_component", key)).drop("_component")
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge linked trees within one task, leaving every node pointing at the smallest node of its tree."""
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]

@@ -7,23 +7,26 @@ id are ignored, rows that share one are a single document, and other columns nev
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.llm.arrays import GOLDEN, binaries_of, changes, columns_of, mix, ranges, text_slices
-from homestand.llm.components import connected_components, contracted, follow_to_roots, with_component
+from homestand.llm.arrays import binaries_of, columns_of, text_slices
+from homestand.llm.components import connected_components, unite, with_component
 from homestand.llm.set_sketch import JointEstimate, sketch_sets
+from homestand.llm.shingles import ShingleSets, shingle_hashes
 from homestand.llm.staging import Stage, scratch, stored
 from homestand.llm.tables import one_row_per_id, utf8_bytes
 from homestand.llm.texts import Texts
 from homestand.llm.tiles import BLOCK_ROWS, Pairs, compare_in_tiles
+from homestand.operators.joins import look_up
 
 _LINKS = "left long, right long"
+# A long text takes several places in a block, which bounds the bytes of a tile.
+_SHINGLES_PER_PLACE = 1_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ def group_near_duplicates(
 
     Exact copies are set aside first. Each member of a band's bucket is then tried against the bucket's smallest id,
     which joins a large group of near copies in linear work. What that leaves apart within a bucket is compared in
-    tiles, so no candidate pair that could change a component is passed over.
+    tiles, so no candidate pair that could change a component is passed over, and none of them becomes a row.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), utf8_bytes(F.col("text")).alias("text"))
@@ -56,23 +59,21 @@ def group_near_duplicates(
         sketches = stage(sketch_documents(docs, similarity).withColumnRenamed("doc_id", "id"))
         worded = sketches.where(F.col("n_shingles") > 0)
         copies = _followers(worded.select("id", F.col("digest").alias("bucket")), stage)
-        copies = stage(copies.where(F.col("id") != F.col("leader")).select("id", F.col("leader").alias("component")))
+        copies = copies.where(F.col("id") != F.col("leader")).select("id", F.col("leader").alias("component"))
 
         members = stage(_followers(_bands(worded.join(copies, "id", "left_anti"), similarity), stage))
         contenders = worded.drop("digest").join(members.select("id").distinct(), "id")
-        contenders = stage(texts.join(stage(contenders).hint("shuffle_hash"), "id"))
+        contenders = stage(texts.join(contenders.hint("shuffle_hash"), "id"))
         to_leaders = members.select(F.col("leader").alias("left"), F.col("id").alias("right"))
         likely = _likely(to_leaders.where(F.col("left") != F.col("right")).distinct(), contenders, similarity)
         stars = connected_components(stage(_confirmed(likely, contenders, similarity)), stage)
+        bridges = _bridges(with_component(members, "id", stars, "component"), contenders, similarity, block_rows, stage)
 
-        mixed = _mixed_buckets(stage(with_component(members, "id", stars, "component")), contenders, stage)
-        pairs = compare_in_tiles(mixed, partial(_screen_tiles, similarity), _LINKS, block_rows).distinct()
-        bridges = stage(contracted(_confirmed(pairs, contenders, similarity), stars))
-        components = follow_to_roots(copies.union(stars).union(connected_components(bridges, stage)), stage)
-
-        listed = sketches.select(F.col("id").alias("doc_id"), "n_shingles")
-        grouped = with_component(listed, "doc_id", components, "component_id")
-        return stored(grouped.withColumn("kept", F.col("doc_id") == F.col("component_id")))
+        grouped = sketches.select(F.col("id").alias("doc_id"), "n_shingles", F.col("id").alias("component_id"))
+        for merges in (copies, stars, connected_components(bridges, stage)):
+            grouped = with_component(grouped, "component_id", merges, "component_id")
+        kept = F.col("doc_id") == F.col("component_id")
+        return stored(grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -90,7 +91,7 @@ def sketch_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            hashes, sizes = _shingle_hashes(Texts.of(part["text"]), similarity.shingle_words)
+            hashes, sizes = shingle_hashes(Texts.of(part["text"]), similarity.shingle_words)
             registers = sketch_sets(hashes, sizes, similarity.registers)
             packed = binaries_of(np.full(len(part), 2 * similarity.registers), registers)
             yield part.drop_columns("text").append_column("n_shingles", pa.array(sizes)).append_column("registers", packed)
@@ -100,19 +101,6 @@ def sketch_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return prepared.mapInArrow(sketch, "doc_id long, digest binary, n_shingles long, registers binary")
 
 
-def _shingle_hashes(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = texts.lowered().words()
-    hashes, lengths = words.hashes(), np.diff(words.offsets)
-    counts = np.minimum(lengths, np.maximum(lengths - width + 1, 1))
-    starts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
-    shingles = np.zeros(len(starts), np.uint64)
-    for step in range(width):
-        shingles = shingles * GOLDEN + hashes.take(starts + step, mode="clip") * (starts + step < ends)
-    sets = [np.sort(own) for own in np.split(mix(shingles), np.cumsum(counts)[:-1])]
-    sets = [own[changes(own)] for own in sets]
-    return np.concatenate(sets), np.array([len(own) for own in sets])
-
-
 def _bands(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     width = 2 * similarity.band_registers
     banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
@@ -149,8 +137,25 @@ def _likely(pairs: DataFrame, contenders: DataFrame, similarity: Similarity) ->
     return _side_by_side(pairs, contenders, "n_shingles", "registers").mapInArrow(screen, _LINKS)
 
 
-def _mixed_buckets(members: DataFrame, contenders: DataFrame, stage: Stage) -> DataFrame:
-    """Prepare for tiling the buckets that span several components. The largest one in each counts as settled."""
+def _confirmed(pairs: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the pairs whose full sets of shingles reach the threshold."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "right_text"):
+            texts = pa.concat_arrays([part["left_text"], part["right_text"]]).dictionary_encode()
+            sets = ShingleSets(Texts.of(texts.dictionary), similarity.shingle_words)
+            linked = sets.reach(*texts.indices.to_numpy().reshape(2, -1), similarity.threshold)
+            yield part.select(["left", "right"]).filter(linked)
+
+    return _side_by_side(pairs, contenders, "text").mapInArrow(confirm, _LINKS)
+
+
+def _bridges(members: DataFrame, contenders: DataFrame, similarity: Similarity, block_rows: int, stage: Stage) -> DataFrame:
+    """Link the components that share a bucket and hold a similar pair.
+
+    Sketches pick out the members that have a likely partner in another component. These meet again under their
+    bucket's largest component, which is the same in most bands, so that a text travels once and not once a band.
+    """
     shares = members.groupBy("bucket", "component").count().groupBy("bucket")
     largest = shares.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
     mixed = largest.where(F.col("size") > F.col("largest.count")).select(
@@ -160,37 +165,38 @@ def _mixed_buckets(members: DataFrame, contenders: DataFrame, stage: Stage) -> D
         (F.col("size") - F.col("largest.count")).alias("n_open"),
     )
     marked = members.join(stage(mixed), "bucket").withColumn("settled", F.col("component") == F.col("majority"))
-    return marked.drop("majority").join(contenders.drop("text"), "id")
+    sketched, screen = marked.join(contenders.drop("text"), "id"), partial(_with_likely_partners, similarity)
+    hopeful = compare_in_tiles(sketched, screen, "majority long, id long, component long, n_shingles long", block_rows)
+    hopeful = stage(hopeful.withColumnRenamed("majority", "bucket").distinct())
+
+    settled, places = F.col("component") == F.col("bucket"), F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    sizes = hopeful.groupBy("bucket").agg(
+        F.sum(places * settled.cast("int")).alias("n_settled"), F.sum(places * (~settled).cast("int")).alias("n_open")
+    )
+    sized = look_up(hopeful.select("bucket", "id", "component", settled.alias("settled")), sizes, ["bucket"])
+    worded = sized.join(contenders.select("id", "text"), "id")
+    return stage(compare_in_tiles(worded, partial(_links_between_components, similarity), _LINKS, block_rows, "text"))
 
 
-def _screen_tiles(similarity: Similarity, batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
-    """Report the likely pairs of different components. Those with the bucket's leader have been tried already."""
+def _with_likely_partners(similarity: Similarity, batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
+    """Pairs with the bucket's leader have been tried already, and those of two chosen members can add nothing."""
     ids, leaders, components, sizes = columns_of(batch, "id", "leader", "component", "n_shingles")
-    registers, untried = _registers(batch["registers"]), ids != leaders
+    registers, untried, chosen = _registers(batch["registers"]), ids != leaders, np.zeros(len(batch), bool)
     for left, right in pairs:
-        undecided = (components[left] != components[right]) & untried[left] & untried[right]
-        left, right = left[undecided], right[undecided]
-        estimate = JointEstimate(registers[left], registers[right], sizes[left], sizes[right])
-        ends = np.sort([ids[left], ids[right]], axis=0)[:, estimate.may_reach(similarity.threshold)]
-        yield pa.record_batch({"left": ends[0], "right": ends[1]})
-
+        open_ = (components[left] != components[right]) & untried[left] & untried[right] & ~(chosen[left] & chosen[right])
+        left, right = left[open_], right[open_]
+        likely = JointEstimate(registers[left], registers[right], sizes[left], sizes[right]).may_reach(similarity.threshold)
+        chosen[left[likely]] = chosen[right[likely]] = True
+    yield batch.select(["majority", "id", "component", "n_shingles"]).filter(chosen)
 
-def _confirmed(pairs: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the pairs whose full sets of shingles, compared word for word, reach the threshold."""
-    width, threshold = similarity.shingle_words, Fraction(str(similarity.threshold))
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=4)
-        def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-            words = text.lower().split()
-            return set(zip(*(words[start:] for start in range(width)))) or {tuple(words)}
 
-        def linked(left: pa.BinaryScalar, right: pa.BinaryScalar) -> bool:
-            first, second = shingles(left.as_py()), shingles(right.as_py())
-            shared = len(first & second)
-            return shared >= threshold * (len(first) + len(second) - shared)
-
-        for batch in batches:
-            yield batch.select(["left", "right"]).filter(list(map(linked, batch["left_text"], batch["right_text"])))
-
-    return _side_by_side(pairs, contenders, "text").mapInArrow(confirm, _LINKS)
+def _links_between_components(similarity: Similarity, batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
+    """Report a spanning forest. Components that are linked already aren't compared any further."""
+    components, node_of = np.unique(batch["component"].to_numpy(), return_inverse=True)
+    sets, roots = ShingleSets(Texts.of(batch["text"]), similarity.shingle_words), np.arange(len(components))
+    for left, right in pairs:
+        apart = roots[node_of[left]] != roots[node_of[right]]
+        left, right = left[apart], right[apart]
+        linked = sets.reach(left, right, similarity.threshold)
+        unite(roots, node_of[left[linked]], node_of[right[linked]])
+    yield pa.record_batch({"left": components[roots], "right": components}).filter(components[roots] != components)

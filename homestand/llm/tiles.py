@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.llm.arrays import changes, columns_of, owners, portions, ranges, runs, whole_groups
+from homestand.llm.arrays import changes, columns_of, owners, portions, ranges, runs, text_slices, whole_groups
 
 BLOCK_ROWS = 512
 
@@ -22,12 +22,14 @@ def compare_in_tiles(
     compare: Callable[[pa.RecordBatch, Pairs], Iterator[pa.RecordBatch]],
     schema: str,
     block_rows: int = BLOCK_ROWS,
+    text_column: str | None = None,
 ) -> DataFrame:
     """Show ``compare`` every pair of a bucket's members once, unless both are settled.
 
     ``members`` has ``bucket``, ``id`` and ``settled``, and the bucket's counts ``n_open`` and ``n_settled``. Both
     kinds are dealt into blocks of about ``block_rows``, and each pair of blocks that needs comparing is a tile that
     any task may take. ``compare`` gets a batch of members and portions of pairs, as row numbers in that batch.
+    Batches are kept short by the bytes of ``text_column``, if there is one.
     """
     settled, block, partner = F.col("settled"), F.col("_block"), F.col("_partner")
     open_blocks, settled_blocks = (F.ceil(F.col(count) / block_rows) for count in ("n_open", "n_settled"))
@@ -43,7 +45,7 @@ def compare_in_tiles(
     )
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, _TILE):
+        for batch in whole_groups(text_slices(batches, text_column) if text_column else batches, _TILE):
             yield from compare(batch, _pairs(batch))
 
     return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "_block").mapInArrow(compare_tiles, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestand.llm.arrays import columns_of, lists_of, owners, ranges
-from homestand.llm.components import connected_components, with_component
+from homestand.llm.components import connected_components, unite, with_component
 from homestand.llm.quantisation import Quantiser, fit_quantiser
 from homestand.llm.staging import Stage, bounded_sample, scratch, stored
 from homestand.llm.tables import one_row_per_id
@@ -120,13 +120,5 @@ def _rerank(min_cosine: float, radius: int, batch: pa.RecordBatch, pairs: Pairs)
         left, right = left[close], right[close]
         np.add.at(links, node_of[left], copies[right])
         np.add.at(links, node_of[right], copies[left])
-        _unite(roots, node_of[left], node_of[right])
+        unite(roots, node_of[left], node_of[right])
     yield pa.record_batch({"id": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the trees of linked nodes, leaving every node pointing at the smallest node of its tree."""
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestand.frames import with_column_once
-from homestand.llm.arrays import GOLDEN, changes, columns_of, mix, ranges, window_hashes
+from homestand.llm.arrays import GOLDEN, changes, columns_of, mix, ranges, window_hashes, window_numbers
 from homestand.llm.recompression import recompress
 from homestand.llm.repeats import MAX_SHARD_BYTES, repeated_spans
 from homestand.llm.spans import between, or_no_spans
@@ -79,12 +79,8 @@ class RecompressionSearch:
     def originals(self, fragments: pa.RecordBatch) -> np.ndarray:
         """Name pairs of names until one name stands for a whole window. No hash is trusted here."""
         words = Texts.of(fragments["data"]).words()
-        names, covered = words.numbers(), 1
-        while covered < self.window:
-            step = min(covered, self.window - covered)
-            pairs = pa.array(names[:-step] << 32 | names[step:])
-            names, covered = pairs.dictionary_encode().indices.to_numpy().astype(np.int64), covered + step
-        names = names[ranges(words.offsets[:-1], *columns_of(fragments, "windows"))]
+        starts = ranges(words.offsets[:-1], *columns_of(fragments, "windows"))
+        names = window_numbers(words.numbers(), self.window)[starts]
         turns, earliest = np.arange(len(names)), np.full(names.max() + 1, len(names))
         np.minimum.at(earliest, names, turns)
         return earliest[names] == turns
