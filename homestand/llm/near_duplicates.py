@@ -94,7 +94,8 @@ def sketch_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
             hashes, sizes = shingle_hashes(Texts.of(part["text"]), similarity.shingle_words)
             registers = sketch_sets(hashes, sizes, similarity.registers)
             packed = binaries_of(np.full(len(part), 2 * similarity.registers), registers)
-            yield part.drop_columns("text").append_column("n_shingles", pa.array(sizes)).append_column("registers", packed)
+            sized = part.drop_columns("text").append_column("n_shingles", pa.array(sizes))
+            yield sized.append_column("registers", packed)
 
     text = utf8_bytes(F.col("text"))
     prepared = docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
@@ -150,7 +151,9 @@ def _confirmed(pairs: DataFrame, contenders: DataFrame, similarity: Similarity)
     return _side_by_side(pairs, contenders, "text").mapInArrow(confirm, _LINKS)
 
 
-def _bridges(members: DataFrame, contenders: DataFrame, similarity: Similarity, block_rows: int, stage: Stage) -> DataFrame:
+def _bridges(
+    members: DataFrame, contenders: DataFrame, similarity: Similarity, block_rows: int, stage: Stage
+) -> DataFrame:
     """Link the components that share a bucket and hold a similar pair.
 
     Sketches pick out the members that have a likely partner in another component. These meet again under their
@@ -183,9 +186,11 @@ def _with_likely_partners(similarity: Similarity, batch: pa.RecordBatch, pairs:
     ids, leaders, components, sizes = columns_of(batch, "id", "leader", "component", "n_shingles")
     registers, untried, chosen = _registers(batch["registers"]), ids != leaders, np.zeros(len(batch), bool)
     for left, right in pairs:
-        open_ = (components[left] != components[right]) & untried[left] & untried[right] & ~(chosen[left] & chosen[right])
-        left, right = left[open_], right[open_]
-        likely = JointEstimate(registers[left], registers[right], sizes[left], sizes[right]).may_reach(similarity.threshold)
+        apart = components[left] != components[right]
+        undecided = apart & untried[left] & untried[right] & ~(chosen[left] & chosen[right])
+        left, right = left[undecided], right[undecided]
+        estimate = JointEstimate(registers[left], registers[right], sizes[left], sizes[right])
+        likely = estimate.may_reach(similarity.threshold)
         chosen[left[likely]] = chosen[right[likely]] = True
     yield batch.select(["majority", "id", "component", "n_shingles"]).filter(chosen)
 

@@ -36,7 +36,7 @@ class PieceTrie:
             for length, byte in enumerate(piece):
                 following.setdefault(piece[:length], set()).add(byte)
         size = 512 + sum(max(bytes_) - min(bytes_) + 1 for bytes_ in following.values())
-        bases, parents, pieces = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, NO_PIECE, np.int32)
+        bases, parents, pieces = (np.full(size, empty, np.int32) for empty in (0, -1, NO_PIECE))
         nodes, free = {b"": 0}, 256
         for prefix in sorted(following, key=len):
             node, base = nodes[prefix], free - min(following[prefix])
@@ -89,8 +89,7 @@ class PieceVocabulary:
 
 def spell_out(surfaces: pa.BinaryArray, piece_ids: pa.ListArray) -> pa.BinaryArray:
     """Join the bytes of each list of pieces, without the space that encoding puts in front."""
-    pieces = pa.ListArray.from_arrays(
-        pc.subtract(piece_ids.offsets, piece_ids.offsets[0]), surfaces.take(piece_ids.flatten()), mask=piece_ids.is_null()
-    )
+    offsets = pc.subtract(piece_ids.offsets, piece_ids.offsets[0])
+    pieces = pa.ListArray.from_arrays(offsets, surfaces.take(piece_ids.flatten()), mask=piece_ids.is_null())
     joined = pc.binary_join(pieces, b"")
     return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)

@@ -85,7 +85,7 @@ def repeated_spans(docs: DataFrame, search: WindowSearch, max_shard_bytes: int =
 
 @dataclass(frozen=True)
 class _Pass:
-    """One run of the four steps. A text is ``data`` that stands at ``offset`` of ``doc_id``, first of its ``copies``."""
+    """One run of the four steps. A text is ``data`` at an ``offset`` of ``doc_id``, the first of its ``copies``."""
 
     search: WindowSearch
     stage: Stage
@@ -134,7 +134,8 @@ class _Pass:
                 if found:
                     yield pa.concat_batches(found)
 
-        return texts.mapInArrow(anchor, "doc_id long, offset long, anchor long, start int, windows int, occurrences int")
+        schema = "doc_id long, offset long, anchor long, start int, windows int, occurrences int"
+        return texts.mapInArrow(anchor, schema)
 
     def _fragments(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
         search = self.search

@@ -77,7 +77,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     if repeated:
         payloads = stored(payloads.groupBy("source").agg(F.max("payload").alias("payload")))
     wanted = verdicts.withColumn("source", F.coalesce("original_id", "record_id"))
-    return wanted.join(payloads, "source", "left").select(*verdicts.columns, F.when(resolved, F.col("payload")).alias("payload"))
+    payload = F.when(resolved, F.col("payload")).alias("payload")
+    return wanted.join(payloads, "source", "left").select(*verdicts.columns, payload)
 
 
 def merged_headers(original: Column, update: Column) -> Column:
@@ -128,5 +129,7 @@ def _outcome() -> Column:
     return (
         F.when(F.col("url").isNull() | F.col("captured_at").isNull(), "unaddressed")
         .when(F.col("original").isNull(), "no_original")
-        .otherwise(let(agreement, lambda agree: F.when(agree, "resolved").when(~agree, "mismatch").otherwise(unchecked)))
+        .when(agreement, "resolved")
+        .when(~agreement, "mismatch")
+        .otherwise(unchecked)
     )

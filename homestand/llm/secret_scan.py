@@ -146,7 +146,8 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
             entering, leaving, counts = codes[i], F.coalesce(F.get(codes, i - width), F.lit(-1)), last["counts"]
             lost = F.when(leaving >= 0, growth[counts[leaving] - 1]).otherwise(0.0)
             total = last["total"] + F.when(entering != leaving, growth[counts[entering]] - lost).otherwise(0.0)
-            moved = let(_add_at(counts, entering, 1), lambda c: F.when(leaving < 0, c).otherwise(_add_at(c, leaving, -1)))
+            entered = _add_at(counts, entering, 1)
+            moved = let(entered, lambda now: F.when(leaving < 0, now).otherwise(_add_at(now, leaving, -1)))
             return state(moved, total, F.least(last["lowest"], F.when(i >= width - 1, total)))
 
         empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0.0), F.lit(None).cast("double"))

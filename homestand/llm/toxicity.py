@@ -54,7 +54,7 @@ class ToxicityModel:
         return cls(spelt, [_SPELLING_WEIGHTS] * len(spelt), [plain_spelling(word) for word in innocent])
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Return ``doc_id``, ``n_words``, the ``hits``, their total weight as ``evidence``, and a ``score`` of 0 to 1."""
+        """Return ``doc_id``, ``n_words``, the ``hits``, their total weight as ``evidence``, and the ``score``."""
         shared = docs.sparkSession.sparkContext.broadcast({"lexicon": (self.terms, self.weights, self.innocent)})
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +180,8 @@ def _with_spellings(beliefs: dict[str, float], near_misses: DataFrame, max_innoc
     common = (F.col("clean") >= _INNOCENT_DOCUMENTS) & (F.col("clean") > F.col("toxic"))
     innocent = near_misses.where(common).orderBy(F.desc("clean"), "word").limit(max_innocent).collect()
     weights = np.outer(list(beliefs.values()), _SPELLING_WEIGHTS)
-    for term, edits, toxic, clean in near_misses.where(~common).groupBy("term", "edits").sum("toxic", "clean").collect():
+    rare = near_misses.where(~common).groupBy("term", "edits").sum("toxic", "clean")
+    for term, edits, toxic, clean in rare.collect():
         weights[term, edits] *= ((toxic + 1) / (toxic + clean + 1)) ** 2
     weights = np.minimum.accumulate(weights, axis=1)
     return ToxicityModel(list(beliefs), weights.tolist(), [row["word"] for row in innocent])

@@ -100,7 +100,8 @@ def _bucket_members(coded: DataFrame, stage: Stage) -> DataFrame:
     entries = coded.select("id", "group", F.posexplode("keys").alias("table", "key"))
     entries = entries.select("id", "table", F.xxhash64("group", "table", "key").alias("bucket"))
     shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("n_open")).where(F.col("n_open") > 1))
-    return entries.join(shared, "bucket").join(coded, "id").withColumns({"settled": F.lit(False), "n_settled": F.lit(0)})
+    members = entries.join(shared, "bucket").join(coded, "id")
+    return members.withColumns({"settled": F.lit(False), "n_settled": F.lit(0)})
 
 
 def _rerank(min_cosine: float, radius: int, batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:

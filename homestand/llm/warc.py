@@ -22,7 +22,8 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
     """
     record = F.col(column).cast("string")
     # Cutting at a delimiter works on bytes, so a payload that is no UTF-8 does no harm.
-    heads = with_column_once(records.select(record.alias("record")), "head", F.substring_index("record", _BLANK_LINE, 2))
+    head = F.substring_index("record", _BLANK_LINE, 2)
+    heads = with_column_once(records.select(record.alias("record")), "head", head)
     blocks = F.split("head", _BLANK_LINE, 2)
     parts = heads.withColumns({"warc": F.when(F.col("head").startswith("WARC/"), blocks[0]), "http": F.get(blocks, 1)})
     warc, http = F.col("warc"), F.col("http")

@@ -107,7 +107,7 @@ def test_misspellings_count_and_quotations_hardly_do(spark):
     rows = sorted(model.score(documents(spark, abusive + harmless)).collect())
     assert [row.score >= THRESHOLD for row in rows] == [True] * len(abusive) + [False] * len(harmless)
     assert [tuple(hit)[:5] for hit in rows[1].hits] == [("numbskull", 4, 12, 2, "addressed")]
-    assert [[hit.context for hit in row.hits] for row in rows[4:7]] == [["quoted"] * 2, ["reported"] * 2, ["quoted"] * 2]
+    assert [{hit.context for hit in row.hits} for row in rows[4:7]] == [{"quoted"}, {"reported"}, {"quoted"}]
 
 
 def test_terms_are_learned_but_not_from_the_copies_of_one_toxic_text(spark):

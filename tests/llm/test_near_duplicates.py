@@ -51,7 +51,7 @@ def test_sketches_merge_and_depend_on_their_own_set_alone():
     assert (sketch(range(3))[0] == left).all()
 
 
-@pytest.mark.parametrize(("size", "other_size", "shared"), [(1000, 1000, 889), (9, 9, 8), (500, 2000, 400), (50, 50, 0)])
+@pytest.mark.parametrize("size, other_size, shared", [(1000, 1000, 889), (9, 9, 8), (500, 2000, 400), (50, 50, 0)])
 def test_the_likeliest_similarity_is_close_and_rules_out_only_distant_pairs(size, other_size, shared):
     bases = range(0, 10**6, 10**4)
     first = sketch(*(range(base, base + size) for base in bases))
@@ -151,7 +151,8 @@ def test_odd_vectors_link_with_nothing_and_copies_count_as_links(spark):
     rows = [(1, good, 1), (1, good, 1), (2, good, 1), (3, [1e300, 2e300, 3.1e300], 1), (None, good, 1)]
     loners = [(good, 2), (good, None), (good, None), ([*good, 0.0], 1), *((vector, 1) for vector in odd * 2)]
     table = spark.createDataFrame(rows + [(i, *loner) for i, loner in enumerate(loners, 4)], VECTORS)
-    expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *((i, 0, i, True) for i in range(4, 4 + len(loners)))]
+    expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]
+    expected += [(i, 0, i, True) for i, _ in enumerate(loners, 4)]
     assert_rows(group_similar_vectors(with_clashing_columns(table)), expected)
     assert group_similar_vectors(table.limit(0)).count() == 0
 

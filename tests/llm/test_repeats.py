@@ -25,7 +25,8 @@ REPETITIVE = st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 2, 255]), min_si
 
 def without(units, removed: set[int]) -> tuple[list[dict], list]:
     spans = [list(run) for gone, run in groupby(range(len(units)), removed.__contains__) if gone]
-    return [{"start": run[0], "end": run[-1] + 1} for run in spans], [u for i, u in enumerate(units) if i not in removed]
+    kept = [unit for i, unit in enumerate(units) if i not in removed]
+    return [{"start": run[0], "end": run[-1] + 1} for run in spans], kept
 
 
 def bytes_by_brute_force(texts: dict, width: int) -> list[tuple]:
@@ -144,7 +145,13 @@ def test_the_queries_digest_what_brute_force_keeps(spark, small_dir):
     def removed(spans: list[dict]) -> int:
         return sum(span["end"] - span["start"] for span in spans)
 
-    by_bytes = [(i, n, removed(s), len(s), hashlib.sha256(k).hexdigest()) for i, n, s, k in bytes_by_brute_force(texts, 200)]
+    by_bytes = [
+        (doc_id, size, removed(spans), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in bytes_by_brute_force(texts, 200)
+    ]
     assert_rows(queries.suffix_array_dedup(spark, small_dir), by_bytes)
-    by_words = [(i, n, removed(s), hashlib.sha256(k.encode()).hexdigest()) for i, n, s, k in words_by_brute_force(texts, 20)]
+    by_words = [
+        (doc_id, size, removed(spans), hashlib.sha256(kept.encode()).hexdigest())
+        for doc_id, size, spans, kept in words_by_brute_force(texts, 20)
+    ]
     assert_rows(queries.substring_dedup(spark, small_dir), by_words)

@@ -78,8 +78,9 @@ def test_validators_decide_the_outcome(spark):
     }
     records = []
     for name, (stored, claimed, extra, _) in cases.items():
-        records.append(response(f"{name}-full", f"http://h.example/{name}", 1, stored, 200, "WARC-Payload-Digest: sha1:A\r\n"))
-        records.append(revisit(name, f"http://h.example/{name}", 2, claimed, extra))
+        url = f"http://h.example/{name}"
+        records.append(response(f"{name}-full", url, 1, stored, extra="WARC-Payload-Digest: sha1:A\r\n"))
+        records.append(revisit(name, url, 2, claimed, extra))
     outcomes = resolved(spark, records).select("record_id", "outcome", F.col("payload").isNotNull())
     assert_rows(outcomes, [(name, case[-1], case[-1] == "resolved") for name, case in cases.items()])
 
@@ -95,9 +96,9 @@ def test_only_permitted_headers_are_merged_and_the_payload_keeps_its_bytes(spark
 
 def test_broken_truncated_and_repeated_records_and_empty_archives(spark):
     url = "http://h.example/"
-    records = [None, b"", b"WARC/1.1", b"\xff\r\n\r\n", response("a", url, 1), response("a", url, 1), response("", url, 2)]
+    records = [None, b"", b"WARC/1.1", b"\xff\r\n\r\n", response("", url, 2), *[response("a", url, 1)] * 2]
     records += [response("cut", url, 2, extra="WARC-Truncated: length\r\n"), record("other", "revisit", url, 3, 200)]
-    records += [revisit("twice", url, 3), revisit("twice", url, 3), revisit("when", url, None), revisit("where", "?", 3)]
+    records += [revisit("when", url, None), revisit("where", "?", 3), *[revisit("twice", url, 3)] * 2]
     expected = [("twice", "resolved", b"a")] * 2 + [("when", "unaddressed", None), ("where", "unaddressed", None)]
     assert_rows(resolved(spark, records).select("record_id", "outcome", "payload"), expected)
     assert resolved(spark, []).count() == 0

@@ -51,7 +51,8 @@ def test_pattern_matches_are_leftmost_and_counted_in_code_points(spark):
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
 def test_incremental_entropy_equals_a_count_of_every_window(spark, characters):
     rng, width = random.Random(2), characters.window
-    runs = ["".join(rng.choices(characters.alphabet[: rng.randint(1, 66)], k=rng.randint(width, 90))) for _ in range(50)]
+    alphabets = [characters.alphabet[: rng.randint(1, 66)] for _ in range(50)]
+    runs = ["".join(rng.choices(alphabet, k=rng.randint(width, 90))) for alphabet in alphabets]
 
     def entropy(window: str) -> float:
         return -sum(count / width * math.log2(count / width) for count in Counter(window).values())

@@ -25,7 +25,8 @@ def all_segmentations(text: str, vocabulary: PieceVocabulary, alpha: float) -> d
 
     def ways(rest: str) -> list[tuple]:
         firsts = [(model.piece_to_id(rest[:cut]), rest[cut:]) for cut in range(1, len(rest) + 1)]
-        return [(piece, *more) for piece, tail in firsts if piece != model.unk_id() for more in ways(tail)] if rest else [()]
+        known = [(piece, tail) for piece, tail in firsts if piece != model.unk_id()]
+        return [(piece, *more) for piece, tail in known for more in ways(tail)] if rest else [()]
 
     weights = {way: math.exp(alpha * vocabulary.log_probs[list(way)].sum()) for way in ways(model.normalize(text))}
     total = sum(weights.values())
@@ -85,5 +86,6 @@ def test_decoding_reads_the_librarys_own_ids_and_nulls(spark, vocabulary):
 
 
 def test_the_query_encodes_every_whole_document(spark, small_dir, vocabulary):
-    decoded = queries.sampled_segmentations(spark, small_dir).select("doc_id", decode_pieces(F.col("piece_ids"), vocabulary))
+    sampled = queries.sampled_segmentations(spark, small_dir)
+    decoded = sampled.select("doc_id", decode_pieces(F.col("piece_ids"), vocabulary))
     assert_rows(decoded, stored_rows(small_dir, "documents", "doc_id", "text") * 2)
