@@ -167,8 +167,10 @@ all_entries AS (
            CASE WHEN json_type(game, '$.gamePk') LIKE '%INT' THEN TRY_CAST(game ->> '$.gamePk' AS BIGINT) END
                AS game_id,
            try_strptime(game ->> '$.gameDate', '%Y-%m-%dT%H:%M:%SZ') AS game_datetime,
-           game ->> '$.teams.home.team.abbreviation' AS home_team,
-           game ->> '$.teams.away.team.abbreviation' AS away_team
+           CASE WHEN json_type(game, '$.teams.home.team.abbreviation') = 'VARCHAR'
+                THEN game ->> '$.teams.home.team.abbreviation' END AS home_team,
+           CASE WHEN json_type(game, '$.teams.away.team.abbreviation') = 'VARCHAR'
+                THEN game ->> '$.teams.away.team.abbreviation' END AS away_team
     FROM listed
 ),
 entries AS (

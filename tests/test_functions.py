@@ -115,4 +115,5 @@ def test_first_table_survives_untidy_markup(spark):
 
 def test_entities_are_decoded_once(spark):
     cells = ["&amp;lt;", "&lt;b&gt;", "&#x27;&#233;&apos;&mdash;", "a & b &unknown;", "&#x1F3DF;"]
+    cells += ["&AMP;", "&period;", "&ccaron;", "&#150;", "&#0;&#xD800;&#99999999999;", "&notit; &eacute &#65x", "&&#;&"]
     assert_maps(spark, first_table, {f"<table><tr><td>{cell}</td></tr>": [[html.unescape(cell)]] for cell in cells})
