@@ -4,6 +4,7 @@ The games are cut into consecutive blocks, and all blocks are played at once fro
 that their teams open with. Each sweep corrects the estimates from the blocks' closing ratings, until every
 team opens a block with the rating it closed its previous one with. That fixed point is the sequential
 result. The first n blocks are exact after n sweeps, and as Elo forgets its past, far fewer usually do.
+A block whose openings have stopped moving is not played again.
 This is multiple shooting (Bellen and Zennaro, 1989) with a diagonal Jacobian.
 """
 
@@ -34,9 +35,10 @@ def play_in_blocks(
     block = F.expr(f"(group_position - 1) div {block_rows}").alias("_block")
     blocked = materialize(with_group_positions(games, keys, order).select(*games.columns, "position", block))
     block_keys = [*keys, "_block"]
+    needed = blocked.select(*dict.fromkeys([*block_keys, "position", "home_team", "away_team", "label", "k", "hfa"]))
 
-    def play(estimates: DataFrame) -> DataFrame:
-        rows = with_openings(blocked, estimates.select(*block_keys, "team", "rating"))
+    def play(blocks: DataFrame, estimates: DataFrame) -> DataFrame:
+        rows = with_openings(blocks, estimates.select(*block_keys, "team", "rating"))
         return play_in_order(rows.repartition(*block_keys), block_keys, ["position"])
 
     estimates = by_side(blocked).select(*block_keys, "team").distinct()
@@ -46,13 +48,22 @@ def play_in_blocks(
         estimates = estimates.join(openings, [*keys, "team"], "left").fillna(START_RATING, "rating")
 
     last_block = blocked.agg(F.max("_block")).first()[0]
+    # One row for every `block_rows` games, so there are few of them.
+    moving, summaries = materialize(blocked.select(*block_keys).distinct()), None
     for sweep in range(1, last_block + 1):
-        estimates = materialize(_correct(_block_summaries(play(estimates), block_keys), keys))
-        largest_move = estimates.agg(F.max(F.abs("move"))).first()[0]
-        log.info("Elo sweep %d moved the opening ratings by up to %.3g", sweep, largest_move)
-        if largest_move <= TOLERANCE:
+        playing = moving.count()
+        if not playing:
             break
-    return play(estimates).drop("position", "_block")
+        log.info("Elo sweep %d plays %d blocks", sweep, playing)
+        chosen = (rows.join(F.broadcast(moving), block_keys, "semi") for rows in (needed, estimates))
+        played = _block_summaries(play(*chosen), block_keys)
+        if summaries is not None:
+            played = played.unionByName(summaries.join(F.broadcast(moving), block_keys, "anti"))
+        estimates = materialize(_correct(played, keys))
+        summaries = estimates.drop("rating")
+        moved = estimates.where(F.abs(F.col("rating") - F.col("opened")) > TOLERANCE)
+        moving = materialize(moved.select(*block_keys).distinct())
+    return play(blocked, estimates).drop("position", "_block")
 
 
 def _block_summaries(played: DataFrame, block_keys: Sequence[str]) -> DataFrame:
@@ -68,7 +79,7 @@ def _block_summaries(played: DataFrame, block_keys: Sequence[str]) -> DataFrame:
 
 
 def _correct(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Carry each team's corrections through its blocks, giving every opening a new ``rating`` and its ``move``."""
+    """Carry each team's corrections through its blocks, giving every opening a new ``rating``."""
     team_keys = [*keys, "team"]
 
     def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,6 +96,4 @@ def _correct(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     schema = summaries.withColumn("rating", F.lit(None).cast("double")).schema
     in_order = summaries.repartition(*team_keys).sortWithinPartitions(*team_keys, "_block")
-    return in_order.mapInArrow(carry, schema).select(
-        *team_keys, "_block", "rating", (F.col("rating") - F.col("opened")).alias("move")
-    )
+    return in_order.mapInArrow(carry, schema)

@@ -101,6 +101,7 @@ def test_a_shared_pool_settles_in_far_fewer_sweeps_than_it_has_blocks(spark, lim
         rated = rate_games(logs(spark, games), pool=["season"])
     assert_rows(pre_game(rated), played_one_by_one(games, ["season"]))
     assert 1 < len(caplog.records) < 25
+    assert caplog.records[-1].args[1] < caplog.records[0].args[1] / 2
 
 
 def test_a_pool_that_is_large_only_through_copies(spark, limit_groups):
