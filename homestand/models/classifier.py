@@ -2,25 +2,22 @@
 
 import math
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.frames import MAX_CONCURRENT_JOBS, require_columns
+from homestand.frames import MAX_CONCURRENT_JOBS, cached, require_columns
 from homestand.functions.outcomes import predicted_label
 from homestand.models.boosted_trees import BoostedTrees, leading_trees
 from homestand.models.inputs import FEATURES, Encoder, ModelInputs
-from homestand.workspace import materialize
-
-# MLlib doesn't shrink leaf values, so unchecked trees fit noise and give overconfident probabilities. A leaf
-# must hold this many games, and a split of all games must remove the squared gradient of one coin-toss game.
-MIN_GAMES_PER_LEAF = 20
-MIN_SPLIT_GAIN = 4.0
-# Each tree level is one Spark job, so a task must hold enough rows to be worth launching that often.
-MIN_ROWS_PER_TASK = 10_000
+
+# Each tree level is one Spark job, so the number of tasks grows only with the square root of the rows, from this many.
+ROWS_FOR_ONE_TASK = 2_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 # Small fits mostly wait for the scheduler, so many run at once. One that fills all cores gains little from
@@ -31,13 +28,20 @@ _large_fits = threading.BoundedSemaphore(2)
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``subsample`` is the share of rows drawn for each tree, ``colsample`` the share of inputs tried at each node."""
+    """``subsample`` is the share of rows drawn for each tree, ``colsample`` the share of inputs tried at each node.
+
+    ``min_leaf_games`` and ``min_gain`` hold trees back, and are off by default. An input is cut into at most
+    ``max_bins`` ranges.
+    """
 
     max_depth: int = 6
     n_estimators: int = 100
     learning_rate: float = 0.3
     subsample: float = 1.0
     colsample: float = 1.0
+    min_leaf_games: int = 1
+    min_gain: float = 0.0
+    max_bins: int = 256
 
 
 @dataclass(frozen=True)
@@ -69,20 +73,25 @@ class WinModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled games, encoded once and checkpointed, so that any number of models can be fitted to them."""
+    """Labelled games, encoded once and cached, so that any number of models can be fitted to them."""
 
     encoder: Encoder
     vectors: DataFrame
     rows: int
 
     @classmethod
-    def of(cls, games: DataFrame, inputs: ModelInputs) -> "TrainingSet":
-        """Encode the games, laid out by id so that a fit doesn't depend on the order in which they were read."""
+    @contextmanager
+    def of(cls, games: DataFrame, inputs: ModelInputs) -> Iterator["TrainingSet"]:
+        """Encode the games for the length of a block. No copy is written; a lost executor's share is encoded again.
+
+        They are laid out by id and by their number alone, so a fit depends neither on their order nor on the cluster.
+        """
         require_columns(games, ["game_id", "label", *inputs.names], "The table of training games")
-        needed = materialize(games.select("game_id", F.col("label").cast("int"), *inputs.names))
+        needed = games.select("game_id", F.col("label").cast("int"), *inputs.names)
         rows, encoder = needed.count(), Encoder.learn(needed, inputs)
-        spread = encoder.with_features(needed).repartition(_task_count(games.sparkSession, rows), "game_id")
-        return cls(encoder, materialize(spread.sortWithinPartitions("game_id").select("label", FEATURES)), rows)
+        spread = encoder.with_features(needed).repartition(_task_count(rows), "game_id")
+        with cached(spread.sortWithinPartitions("game_id").select("label", FEATURES)) as vectors:
+            yield cls(encoder, vectors, rows)
 
     def fit(self, settings: TreeSettings = TreeSettings(), seed: int = 42) -> WinModel:
         """Fit boosted trees as a distributed MLlib job."""
@@ -95,12 +104,12 @@ class TrainingSet:
             stepSize=settings.learning_rate,
             subsamplingRate=settings.subsample,
             featureSubsetStrategy=str(float(settings.colsample)),
-            minInstancesPerNode=MIN_GAMES_PER_LEAF,
-            minInfoGain=MIN_SPLIT_GAIN / self.rows,
+            minInstancesPerNode=settings.min_leaf_games,
+            minInfoGain=settings.min_gain,
+            maxBins=settings.max_bins,
             seed=seed,
         )
-        spark = self.vectors.sparkSession
-        fills_all_cores = _task_count(spark, self.rows) >= spark.sparkContext.defaultParallelism
+        fills_all_cores = _task_count(self.rows) >= self.vectors.sparkSession.sparkContext.defaultParallelism
         with _large_fits if fills_all_cores else _small_fits:
             trees = classifier.fit(self.vectors)
         return WinModel(self.encoder, _with_column_names(trees), settings, self.rows)
@@ -108,7 +117,8 @@ class TrainingSet:
 
 def fit_model(games: DataFrame, inputs: ModelInputs, settings: TreeSettings = TreeSettings()) -> WinModel:
     """Learn the category codes and fit the trees, both from ``games`` alone."""
-    return TrainingSet.of(games, inputs).fit(settings)
+    with TrainingSet.of(games, inputs) as training:
+        return training.fit(settings)
 
 
 def _with_column_names(trees: GBTClassificationModel) -> GBTClassificationModel:
@@ -116,6 +126,5 @@ def _with_column_names(trees: GBTClassificationModel) -> GBTClassificationModel:
     return only_probabilities.setFeaturesCol(FEATURES)
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
-    for_speed = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
-    return max(1, for_speed, math.ceil(rows / MAX_ROWS_PER_TASK))
+def _task_count(rows: int) -> int:
+    return max(1, math.isqrt(rows // ROWS_FOR_ONE_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))

@@ -15,6 +15,9 @@ from homestand.operators.ordering import with_group_positions
 
 UNKNOWN_CODE = -1
 CODES_SCHEMA = "column_name string, category string, code int, games bigint"
+MAX_BROADCAST_BYTES = 16 << 20
+
+_BYTES_PER_CODE = 64
 
 
 def learn_category_codes(games: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,9 +30,14 @@ def learn_category_codes(games: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_category_codes(games: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_code`` for each text column; null and unseen values get -1."""
+    """Add ``<column>_code`` for each text column; null and unseen values get -1.
+
+    A column with few values would crowd a shuffle into as many tasks, so codes that measure small are broadcast.
+    """
+    sizes = dict(codes.groupBy("column_name").agg(F.sum(F.octet_length("category") + _BYTES_PER_CODE)).collect())
     for column in columns:
         own = codes.where(F.col("column_name") == column).select("category", F.col("code").alias(f"{column}_code"))
+        own = F.broadcast(own) if sizes.get(column, 0) <= MAX_BROADCAST_BYTES else own
         games = look_up(games, own, {"category": column}).fillna(UNKNOWN_CODE, f"{column}_code")
     return games
 
