@@ -8,19 +8,22 @@ from dataclasses import asdict
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from homestand.functions.dates import tomorrow
 from homestand.models.inputs import CONDITION_INPUTS
 from homestand.models.search import RETRAIN_SPACE, RangeSearch, choose_search
 from homestand.operators.elo import EloRule
 from homestand.operators.games import is_labelled
 from homestand.plans.backtests import walk_forward
 from homestand.plans.daily import DEFAULT_PITCH_PREFIX, MODES, run_daily
+from homestand.plans.feature_upkeep import FeatureUpkeep
 from homestand.plans.game_features import build_feature_table, read_feature_table
 from homestand.plans.history import HISTORY_START, STAGES, HistoryBuild
 from homestand.plans.park_factors import ingest_park_factors
 from homestand.plans.pitch_backfill import backfill_pitches
 from homestand.plans.ratings import store_ratings
-from homestand.plans.seasons import merge_seasons, store_season_features
+from homestand.plans.seasons import merge_season_folders, merge_seasons, store_season_features
 from homestand.plans.training import train_with_holdout
 from homestand.session import build_session, local_session
 from homestand.sinks.reports import read_report
@@ -49,7 +52,7 @@ def _backfill(spark: SparkSession, options: Options) -> object:
         files = read_landed_files(spark, options.data_dir)
     else:
         files = read_table(spark, options.data_dir, "pitch_files")
-    return backfill_pitches(files, f"{options.root}/yearly_pitches", options.start, options.end)
+    return backfill_pitches(files, f"{options.root}/yearly_pitches", _reports(options), options.start, options.end)
 
 
 def _park_factors(spark: SparkSession, options: Options) -> object:
@@ -60,8 +63,11 @@ def _park_factors(spark: SparkSession, options: Options) -> object:
 
 def _merge(spark: SparkSession, options: Options) -> object:
     """Store the cleaned games with their home side's pitches, by season."""
-    inputs = read_tables(spark, options.data_dir, "game_logs", "pitches")
-    return _size(merge_seasons(*inputs, f"{options.root}/merged", _reports(options)))
+    outputs = f"{options.root}/merged", _reports(options)
+    if options.csv_files:
+        pitch_dir = options.pitch_dir or f"{options.root}/yearly_pitches"
+        return _size(merge_season_folders(spark, options.data_dir, pitch_dir, *outputs))
+    return _size(merge_seasons(*read_tables(spark, options.data_dir, "game_logs", "pitches"), *outputs))
 
 
 def _ratings(spark: SparkSession, options: Options) -> object:
@@ -82,6 +88,16 @@ def _game_features(spark: SparkSession, options: Options) -> object:
     return _size(build_feature_table(*inputs, f"{options.root}/game_features", _reports(options)))
 
 
+def _update_features(spark: SparkSession, options: Options) -> object:
+    """Carry the feed rows and backfill files that landed in a range of days into the feature table."""
+    upkeep = FeatureUpkeep(*read_tables(spark, options.data_dir, "game_info", "park_factors"), options.root)
+    feed, files = read_tables(spark, options.data_dir, "pitches", "pitch_files")
+    landed = (F.col("landed_at") >= options.start) & (F.col("landed_at") < tomorrow(options.end))
+    upkeep.add_feed(feed.where(landed))
+    upkeep.add_files(files.where(landed))
+    return _size(_stored_features(spark, options))
+
+
 def _train(spark: SparkSession, options: Options) -> object:
     """Train on a SQL query over the table game_features, and report the accuracy on a random holdout."""
     tables = {"game_features": _stored_features(spark, options)}
@@ -132,7 +148,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--end": dict(type=date.fromisoformat, default=today, help="last day of pitches"),
         "--years": dict(type=int, nargs=2, required=True, metavar=("FIRST", "LAST")),
         "--pitch-prefix": dict(default=DEFAULT_PITCH_PREFIX, help="where below the root daily CSV files land"),
-        "--csv-files": dict(action="store_true", help="read the CSV files below the data folder, not a table of them"),
+        "--csv-files": dict(action="store_true", help="read the CSV files below the data folder, not Parquet tables"),
+        "--pitch-dir": dict(help="with --csv-files, the folder of yearly pitch files; by default the backfill's"),
         "--last-stage": dict(choices=STAGES, default="train"),
         "--k": dict(type=float, default=EloRule.k, help="the most that one game can move a rating"),
         "--hfa": dict(type=float, default=EloRule.hfa, help="rating points that count against the home side"),
@@ -156,10 +173,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("history", _history, "--data-dir", "--run-date", "--start", "--last-stage", "--k", "--hfa")
     add("backfill", _backfill, "--data-dir", "--csv-files", "--start", "--end")
     add("park-factors", _park_factors, "--data-dir", "--years")
-    add("merge", _merge, "--data-dir")
+    add("merge", _merge, "--data-dir", "--csv-files", "--pitch-dir")
     add("ratings", _ratings, "--data-dir", "--k", "--hfa")
     add("season-features", _season_features, "--data-dir", "--k", "--hfa")
     add("game-features", _game_features, "--data-dir")
+    add("update-features", _update_features, "--data-dir", "--start", "--end")
     add("train", _train, "--sql", "--model-dir", "--test-size", "--seed")
     add("backtest", _backtest, "--years", "--model-dir", "--grid", "--ranges", "--trials", "--seed")
     return parser

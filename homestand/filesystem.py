@@ -25,7 +25,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined on the Java side, because every call from Python is a round trip.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:

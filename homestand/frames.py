@@ -38,6 +38,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """Write a column name so that Spark reads it as it is, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_schema(schema: StructType | str) -> StructType:
     """Accept a schema as an object or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -25,8 +25,23 @@ def contact_averages() -> list[Column]:
     return [F.avg(finite(F.col(measure))).alias(name) for name, measure in CONTACT_MEASURES.items()]
 
 
+def contact_totals(counted: Column | None = None) -> list[Column]:
+    """Give the rows, and each measurement's sum and count, as aggregates. Unlike means, these can be added up."""
+    counted = F.lit(True) if counted is None else counted
+    totals = [F.count_if(counted).alias("pitch_rows")]
+    for measure in CONTACT_MEASURES.values():
+        value = F.when(counted, finite(F.col(measure)))
+        totals += [F.sum(value).alias(f"{measure}_sum"), F.count(value).alias(f"{measure}_count")]
+    return totals
+
+
+def with_averages_of_totals(totals: DataFrame) -> DataFrame:
+    """Add the three means to rows of :func:`contact_totals`."""
+    return totals.withColumns({name: F.try_divide(f"{of}_sum", f"{of}_count") for name, of in CONTACT_MEASURES.items()})
+
+
 def matchup_averages(pitches: DataFrame) -> DataFrame:
-    """Count the rows and average the contact of every matchup, both sides pooled. Works on streams too."""
+    """Count the rows and average the contact of every matchup, both sides pooled."""
     return dated_pitches(pitches.groupBy(*MATCHUP).agg(F.count("*").alias("pitch_rows"), *contact_averages()))
 
 
@@ -58,12 +73,8 @@ def contact_by_side(game_info: DataFrame, pitches: DataFrame) -> DataFrame:
 
 
 def daily_contact(pitches: DataFrame) -> DataFrame:
-    """Reduce pitches to the counts and sums of each ``batting_team`` and ``game_date``. Works on streams too."""
-    totals = [F.count("*").alias("pitch_rows")]
-    for measure in CONTACT_MEASURES.values():
-        value = finite(F.col(measure))
-        totals += [F.sum(value).alias(f"{measure}_sum"), F.count(value).alias(f"{measure}_count")]
-    return dated_pitches(pitches.where(F.col("batting_team").isNotNull()).groupBy(*TEAM_DAY).agg(*totals))
+    """Reduce pitches to the counts and sums of each ``batting_team`` and ``game_date``."""
+    return dated_pitches(pitches.where(F.col("batting_team").isNotNull()).groupBy(*TEAM_DAY).agg(*contact_totals()))
 
 
 def contact_to_date(days: DataFrame) -> DataFrame:

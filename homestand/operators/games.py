@@ -1,5 +1,7 @@
 """Games: cleaning the season logs, labelling the game table and uniting the two."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,15 @@ GAME_ORDER = ("date", "game_id")
 LOG_COLUMNS = ("game_id", "league", "season", "date", "home_team", "away_team", "home_score", "away_score")
 
 
+def with_team_codes(games: DataFrame) -> DataFrame:
+    """Strip and upper-case both teams' codes."""
+    return games.withColumns({f"{side}_team": team_code(f"{side}_team") for side in SIDES})
+
+
 def tidy_logs(game_logs: DataFrame) -> DataFrame:
     """Give every log row tidy team codes, the home-win ``label`` and ``run_diff``."""
-    codes = {f"{side}_team": team_code(f"{side}_team") for side in SIDES}
     result = {"label": home_win_by_score(), "run_diff": run_difference()}
-    return game_logs.select(*LOG_COLUMNS).withColumns(codes | result)
+    return with_team_codes(game_logs.select(*LOG_COLUMNS)).withColumns(result)
 
 
 def clean_games(game_logs: DataFrame) -> DataFrame:
@@ -73,8 +79,8 @@ def number_by_date(game_info: DataFrame) -> DataFrame:
     )
 
 
-def join_home_pitches(games: DataFrame, pitches: DataFrame) -> DataFrame:
-    """Pair each game with every pitch that its home side faced in its league that day.
+def join_home_pitches(games: DataFrame, pitches: DataFrame, within: Sequence[str] = ("league",)) -> DataFrame:
+    """Pair each game with every pitch that its home side faced that day and that has the same ``within`` values.
 
     A game without pitches keeps one row, null teams match each other, and pitch columns whose names the
     games use too get the suffix ``_pitch``. The matches come from an inner join, because Spark can split a
@@ -82,7 +88,7 @@ def join_home_pitches(games: DataFrame, pitches: DataFrame) -> DataFrame:
     """
 
     def batting(day: str, team: str) -> Column:
-        return F.struct("league", F.col(day).cast("string").alias("day"), F.col(team).alias("team"))
+        return F.struct(*within, F.col(day).cast("string").alias("day"), F.col(team).alias("team"))
 
     faced = (
         without_nan(pitches)

@@ -20,18 +20,28 @@ def current_pitch_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def merge_feed(table: KeyedTable, pitches: DataFrame) -> None:
     """Merge feed rows into the table. Batches may come in any order and more than once."""
-    origin = {"source": F.lit("feed"), "file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")}
-    _merge(table, without_nan(pitches).withColumns(origin))
+    table.upsert(pitch_changes(table, feed_deliveries(pitches)))
 
 
 def merge_files(table: KeyedTable, files: DataFrame) -> None:
-    """Merge the records of backfill files into the table, skipping those that don't name a pitch."""
+    """Merge the records of backfill files into the table."""
+    table.upsert(pitch_changes(table, file_deliveries(files)))
+
+
+def feed_deliveries(pitches: DataFrame) -> DataFrame:
+    """Mark feed rows with their origin."""
+    origin = {"source": F.lit("feed"), "file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")}
+    return without_nan(pitches).withColumns(origin)
+
+
+def file_deliveries(files: DataFrame) -> DataFrame:
+    """Return the records of backfill files with their origin, skipping those that don't name a pitch."""
     records = file_records(files, PITCH_COLUMNS, keep=_PRECEDENCE).dropna(subset=list(PITCH_KEY))
-    _merge(table, materialize(records.withColumn("source", F.lit("file"))))
+    return materialize(records.withColumn("source", F.lit("file")))
 
 
-def _merge(table: KeyedTable, deliveries: DataFrame) -> None:
-    """Write the pitches for which a delivery is newer than the stored version or older than the first one seen."""
+def pitch_changes(table: KeyedTable, deliveries: DataFrame) -> DataFrame:
+    """Return the pitches for which a delivery is newer than the stored version or older than the first one seen."""
     versions = deliveries.withColumns({"first_landed_at": F.col("landed_at"), "stored": F.lit(False)})
     if table.exists():
         versions = versions.unionByName(table.rows_for(deliveries).withColumn("stored", F.lit(True)))
@@ -42,4 +52,4 @@ def _merge(table: KeyedTable, deliveries: DataFrame) -> None:
         F.min(F.when(F.col("stored"), F.col("first_landed_at"))).alias("first_stored"),
     )
     changed = ~F.col("latest.stored") | (F.col("first_landed_at") < F.col("first_stored"))
-    table.upsert(pitches.where(changed).select(*PITCH_KEY, "latest.*", "first_landed_at").drop("stored"))
+    return pitches.where(changed).select(*PITCH_KEY, "latest.*", "first_landed_at").drop("stored")

@@ -19,10 +19,10 @@ from homestand.operators.splits import games_before
 from homestand.plans.daily_pitches import ingest_yesterday, read_pitch_table
 from homestand.plans.game_features import add_yesterdays_features, read_feature_table
 from homestand.plans.schedule import ingest_schedule, schedule_table
-from homestand.plans.scoring import score_tomorrow
+from homestand.plans.scoring import FeatureSource, score_tomorrow
 from homestand.plans.training import retrain
 from homestand.sinks.reports import write_report
-from homestand.sources.tables import read_table
+from homestand.sources.tables import read_table, read_whole_table
 
 DEFAULT_PITCH_PREFIX = "data/statcast"
 
@@ -46,8 +46,8 @@ class _Day:
     search: Search
 
     def ingest(self) -> DataFrame:
-        table_dir = f"{self.root}/pitches"
-        ingest_yesterday(self._input("pitches"), f"{self.root}/{self.pitch_prefix}", table_dir, self.run_date)
+        feed, table_dir = read_whole_table(self.spark, self.data_dir, "pitches"), f"{self.root}/pitches"
+        ingest_yesterday(feed, f"{self.root}/{self.pitch_prefix}", table_dir, self.run_date)
         return read_pitch_table(self.spark, table_dir).where(F.col("game_date") == yesterday(self.run_date).isoformat())
 
     def schedule(self) -> DataFrame:
@@ -66,7 +66,10 @@ class _Day:
         # Built like the feature table, so that a model trained on any of its columns can be served.
         day = tomorrow(self.run_date)
         pitches = pitches_between(read_pitch_table(self.spark, f"{self.root}/pitches"), day, day)
-        features = labelled_features(self._input("game_info"), pitches, self._input("park_factors")).drop("label")
+        factors = self._input("park_factors")
+        features = FeatureSource(
+            self._input("game_info"), lambda games: labelled_features(games, pitches, factors).drop("label")
+        )
         return score_tomorrow(
             entries, features, self.model_dir, f"{self.root}/predictions", f"{self.root}/reports", self.run_date
         )

@@ -3,24 +3,41 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from homestand import filesystem
 from homestand.functions.dates import yesterday
 from homestand.operators.pitches import pitches_between
 from homestand.sinks.datasets import gathered_by, write_csv, write_parquet_by
+from homestand.sinks.versions import latest_version, new_version
 from homestand.sources.datasets import read_csv, read_parquet
 from homestand.sources.listing import PITCH_FILE_STEM
 from homestand.sources.tables import SCHEMAS
 
 
 def store_pitch_days(pitches: DataFrame, table_dir: str, start: date, end: date) -> None:
-    """Store the rows of an inclusive range of days, in place of what the table holds for the same days."""
-    with gathered_by(pitches_between(pitches, start, end), "game_date") as days:
+    """Store the rows of an inclusive range of days, in place of what the table holds for the same days.
+
+    The table gains any column that it lacks, and keeps it under the type that it first came with.
+    """
+    spark = pitches.sparkSession
+    known = _table_schema(spark, table_dir)
+    schema = StructType([*known, *(field for field in pitches.schema if field.name not in known.names)])
+    if schema != known:
+        with new_version(spark, f"{table_dir}/_schema") as path:
+            filesystem.write_text(spark, f"{path}/columns", schema.toNullable().toDDL())
+    with gathered_by(pitches_between(pitches, start, end).to(schema.toNullable()), "game_date") as days:
         write_parquet_by(days, table_dir, "game_date")
 
 
 def read_pitch_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read the table under the feed's schema. A filter on ``game_date`` reads only those days."""
-    return read_parquet(spark, table_dir, SCHEMAS["pitches"])
+    """Read the feed's columns and all that the table has gained. A filter on ``game_date`` reads only those days."""
+    return read_parquet(spark, table_dir, _table_schema(spark, table_dir))
+
+
+def _table_schema(spark: SparkSession, table_dir: str) -> StructType:
+    path = latest_version(spark, f"{table_dir}/_schema")
+    return StructType.fromDDL(SCHEMAS["pitches"] if path is None else filesystem.read_text(spark, f"{path}/columns"))
 
 
 def ingest_pitches(feed: DataFrame, landing_prefix: str, table_dir: str, start: date, end: date) -> str:

@@ -1,11 +1,13 @@
-"""The labelled feature table: building it whole, adding a day, and repairing it after late pitches."""
+"""The one labelled feature table: building it whole, adding a day, and updating it as pitches arrive."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homestand import filesystem
 from homestand.functions.dates import compact_number, yesterday
+from homestand.functions.outcomes import home_win_by_winner
 from homestand.operators.contact import (
     CONTACT_MEASURES,
     MATCHUP,
@@ -14,9 +16,9 @@ from homestand.operators.contact import (
     with_contact_averages,
 )
 from homestand.operators.features import has_real_date, labelled_features
-from homestand.operators.joins import on_days_of
+from homestand.operators.joins import look_up, on_days_of
+from homestand.operators.parks import with_park_factor
 from homestand.sinks.datasets import gathered_by, write_parquet_by
-from homestand.sinks.keyed_table import KeyedTable
 from homestand.sinks.reports import write_report
 from homestand.sources.datasets import read_parquet
 from homestand.sources.tables import SCHEMAS
@@ -25,11 +27,14 @@ from homestand.workspace import materialize
 FEATURE_SCHEMA = ", ".join(
     [SCHEMAS["game_info"], "label int", *(f"{name} double" for name in CONTACT_MEASURES), "park_factor double"]
 )
+# What the averages rest on. Only the jobs that keep running totals fill these in, and they are no model inputs.
+PITCH_COUNTS = ("pitch_rows", "backfilled")
 
 
-def read_feature_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_feature_table(spark: SparkSession, table_dir: str, with_counts: bool = False) -> DataFrame:
     """Read the table, which has one partition for each value of ``date``."""
-    return read_parquet(spark, table_dir, FEATURE_SCHEMA)
+    counts = [f"{name} bigint" for name in PITCH_COUNTS] if with_counts else []
+    return read_parquet(spark, table_dir, ", ".join([FEATURE_SCHEMA, *counts]))
 
 
 def build_feature_table(
@@ -51,22 +56,46 @@ def add_yesterdays_features(
     return read_feature_table(game_info.sparkSession, table_dir).where(that_day)
 
 
-def live_feature_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Open a feature table that is updated game by game, as late pitches touch a few games on many days."""
-    return KeyedTable(spark, folder, ["game_id"])
+def update_matchups(
+    game_info: DataFrame, matchups: DataFrame, park_factors: DataFrame, table_dir: str, all_games: bool = False
+) -> None:
+    """Store afresh the games of the given matchups, with their averages, ``pitch_rows`` and ``backfilled`` pitches.
 
-
-def repair_contact_averages(table: KeyedTable, pitches: DataFrame, late_pitches: DataFrame) -> DataFrame:
+    With ``all_games``, the other games are stored too, as having no pitches.
+    """
+    matchups = materialize(matchups.select(*MATCHUP, *CONTACT_MEASURES, *PITCH_COUNTS))
+    if all_games:
+        games = join_matchups(game_info, matchups).fillna(0, list(PITCH_COUNTS))
+    else:
+        games = join_matchups(on_days_of(game_info, matchups), matchups, "inner")
+    upsert_games(with_park_factor(games.withColumn("label", home_win_by_winner()), park_factors), table_dir)
+
+
+def upsert_games(games: DataFrame, table_dir: str) -> None:
+    """Store games in place of those with the same ``date`` and id. Only their days are read and rewritten."""
+    if filesystem.exists(games.sparkSession, table_dir):
+        games = materialize(games)
+        stored = read_feature_table(games.sparkSession, table_dir, with_counts=True)
+        # Real days are few enough to list. The partitions of impossible dates are all read, and sorted out by a join.
+        days = ", ".join(str(day) for (day,) in games.where(has_real_date()).select("date").distinct().collect())
+        nearby = stored.where(F.expr(f"date IN ({days or 'NULL'})") | ~has_real_date())
+        same_days = look_up(nearby, games.select(F.struct("date").alias("day")), {"day": F.struct("date")}, "semi")
+        games = materialize(same_days.join(games, "game_id", "anti").unionByName(games, allowMissingColumns=True))
+    _replace_days(games, table_dir)
+
+
+def repair_contact_averages(table_dir: str, pitches: DataFrame, late_pitches: DataFrame) -> DataFrame:
     """Recompute, from all ``pitches``, the averages of the stored games that ``late_pitches`` belong to.
 
     Returns those games as now stored, with their number of ``late_rows`` and each former average as ``old_<name>``.
     """
-    stored = table.read()
-    late_matchups = matchup_averages(late_pitches).select(*MATCHUP, F.col("pitch_rows").alias("late_rows"))
+    stored = read_feature_table(pitches.sparkSession, table_dir)
+    late = materialize(matchup_averages(late_pitches).select(*MATCHUP, F.col("pitch_rows").alias("late_rows")))
     former = {name: f"old_{name}" for name in CONTACT_MEASURES}
-    stale = materialize(join_matchups(stored, late_matchups, "inner").withColumnsRenamed(former))
-    table.upsert(with_contact_averages(stale, on_days_of(pitches, stale)).select(*stored.columns))
-    return table.rows_for(stale).join(stale.select("game_id", "late_rows", *former.values()), "game_id")
+    stale = materialize(join_matchups(on_days_of(stored, late), late, "inner").withColumnsRenamed(former))
+    upsert_games(with_contact_averages(stale, on_days_of(pitches, stale)).select(*stored.columns), table_dir)
+    repaired = on_days_of(read_feature_table(pitches.sparkSession, table_dir), stale)
+    return repaired.join(stale.select("game_id", "late_rows", *former.values()), "game_id")
 
 
 def _replace_days(features: DataFrame, table_dir: str) -> None:

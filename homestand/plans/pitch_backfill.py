@@ -1,6 +1,7 @@
 """Loading landed backfill files into yearly CSV datasets, and checking them beforehand."""
 
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,18 +12,21 @@ from homestand import filesystem
 from homestand.frames import concurrently, small_table
 from homestand.operators.joins import look_up
 from homestand.operators.pitches import dated_pitches, pitches_between
-from homestand.sinks.datasets import write_csv_by
+from homestand.sinks.datasets import write_csv, write_csv_by
 from homestand.sinks.reports import write_report
-from homestand.sources.datasets import csv_reader
+from homestand.sources.datasets import read_csv_by_name
+from homestand.sources.listing import PITCH_FILE_STEM
 from homestand.sources.pitch_files import (
     checked_lines,
     file_records,
     file_summaries,
+    first_lines,
+    has_header,
     header_names,
     storable_names,
     unusable_records,
 )
-from homestand.sources.tables import PITCH_COLUMNS
+from homestand.sources.tables import PITCH_COLUMNS, PITCH_KEY
 from homestand.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -30,6 +34,8 @@ log = logging.getLogger(__name__)
 # The columns whose types are known. Any others in the files are kept as text.
 _FILE_COLUMNS = {**PITCH_COLUMNS, "spin_rate": "double"}
 _STORED_COLUMNS = {**_FILE_COLUMNS, "game_date": "date", "year": "int"}
+# A year's dataset, under its exported name or as the backfill stores it.
+_YEARLY_NAME = re.compile(rf"{PITCH_FILE_STEM}([0-9]{{1,4}})\.csv|by_year=([0-9]{{1,4}})")
 
 
 def audit_pitch_files(files: DataFrame, report_dir: str) -> DataFrame:
@@ -39,46 +45,69 @@ def audit_pitch_files(files: DataFrame, report_dir: str) -> DataFrame:
     return file_summaries(checked)
 
 
-def backfill_pitches(files: DataFrame, folder: str, start: date, end: date) -> dict[int, int]:
+def backfill_pitches(files: DataFrame, folder: str, report_dir: str, start: date, end: date) -> dict[int, int]:
     """Store the files' records from ``start`` to ``end`` as one CSV dataset per year; return the rows of each.
 
-    Only years with such records are rewritten, and they keep every league's days that the records don't cover.
+    Only years with such records are rewritten. A stored row gives way only to records of the same pitch, league and
+    day, and is then kept in the report ``replaced_pitches``. Files without a header are listed in the report
+    ``headerless_files``, and the others are loaded all the same.
     """
-    extra = {name: "string" for name in header_names(files) if name not in _STORED_COLUMNS}
-    extra_names = storable_names(extra, taken=["by_year", *_STORED_COLUMNS])
-    records = file_records(files, _FILE_COLUMNS | extra).toDF(*_FILE_COLUMNS, *extra_names)
-    rows = materialize(dated_pitches(pitches_between(records, start, end)).withColumn("year", F.year("game_date")))
-    counts = _rows_per_year(rows)
+    heads = materialize(first_lines(files))
+    write_report(heads.where(~has_header()).drop("content"), report_dir, "headerless_files")
+    rows = _dated_records(files, heads, start, end)
+    counts, replaced = _rows_per_year(rows), rows.limit(0)
 
-    rewritten = [year for year in _stored_years(files.sparkSession, folder) if year in counts]
+    rewritten = [year for year in yearly_pitch_files(files.sparkSession, folder) if year in counts]
     if rewritten:
-        league_day = F.struct("league", "game_date").alias("_league_day")
-        stored = read_backfilled_pitches(files.sparkSession, folder, rewritten).select("*", league_day)
-        other_days = look_up(stored, rows.select(league_day).distinct(), ["_league_day"], "anti").drop("_league_day")
-        rows = materialize(rows.unionByName(other_days, allowMissingColumns=True))
+        pitch = F.struct("league", "game_date", *PITCH_KEY).alias("_pitch")
+        stored = read_backfilled_pitches(files.sparkSession, folder, rewritten).select("*", pitch)
+        stored = materialize(look_up(stored, rows.select(pitch, F.lit(True).alias("_resent")).distinct(), ["_pitch"]))
+        replaced = stored.where("_resent").drop("_pitch", "_resent")
+        rows = rows.unionByName(stored.where("_resent IS NULL").drop("_pitch", "_resent"), allowMissingColumns=True)
         counts = _rows_per_year(rows)
+    write_report(replaced, report_dir, "replaced_pitches")
     if counts:
         write_csv_by(rows, folder, "year")
     log.info("Pitch rows written per year: %s", counts)
     return counts
 
 
+def land_yearly_pitches(files: DataFrame, folder: str) -> None:
+    """Export all dated records of the files as one CSV dataset per year, named after it."""
+    rows = _dated_records(files, first_lines(files), date.min, date.max)
+
+    def land(year: int) -> None:
+        write_csv(rows.where(F.col("year") == year), folder, f"{PITCH_FILE_STEM}{year}.csv")
+
+    concurrently(files.sparkSession, land, _rows_per_year(rows))
+
+
+def yearly_pitch_files(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Return the name of each year's dataset in a folder, whether it was exported or stored by a backfill."""
+    names = filter(None, map(_YEARLY_NAME.fullmatch, filesystem.list_names(spark, folder)))
+    return {int(name[name.lastindex]): name[0] for name in names}
+
+
 def read_backfilled_pitches(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
-    """Read some or all yearly datasets as one typed table, uniting their columns by name."""
+    """Read some or all yearly datasets as one typed table, with columns united by name and ``year`` as named."""
+    names = yearly_pitch_files(spark, folder)
 
     def read_year(year: int) -> DataFrame:
-        text = csv_reader(spark).csv(f"{folder}/by_year={year}")
-        return text.withColumns({name: F.col(name).cast(kind) for name, kind in _STORED_COLUMNS.items()})
+        # The backfill's own files have no line feed inside a field, so they can be split between tasks.
+        rows = read_csv_by_name(spark, f"{folder}/{names[year]}", _STORED_COLUMNS, names[year].endswith(".csv"))
+        return rows.withColumn("year", F.lit(year))
 
     united = small_table(spark, [], ", ".join(f"{name} {kind}" for name, kind in _STORED_COLUMNS.items()))
-    for rows in concurrently(spark, read_year, _stored_years(spark, folder) if years is None else years):
+    for rows in concurrently(spark, read_year, [year for year in names if years is None or year in years]):
         united = united.unionByName(rows, allowMissingColumns=True)
     return united
 
 
-def _stored_years(spark: SparkSession, folder: str) -> list[int]:
-    names = filesystem.list_names(spark, folder)
-    return [int(name.removeprefix("by_year=")) for name in names if name.startswith("by_year=")]
+def _dated_records(files: DataFrame, heads: DataFrame, start: date, end: date) -> DataFrame:
+    extra = {name: "string" for name in header_names(heads.where(has_header())) if name not in _STORED_COLUMNS}
+    extra_names = storable_names(extra, taken=["by_year", *_STORED_COLUMNS])
+    records = file_records(files, _FILE_COLUMNS | extra).toDF(*_FILE_COLUMNS, *extra_names)
+    return materialize(dated_pitches(pitches_between(records, start, end)).withColumn("year", F.year("game_date")))
 
 
 def _rows_per_year(rows: DataFrame) -> dict[int, int]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homestand.functions.outcomes import has_both_scores, predicted_label
 from homestand.operators.elo import EloRule, rate_games, restated_ratings, with_expectation
-from homestand.operators.games import rateable_logs
+from homestand.operators.games import LEAGUE_SEASON, rateable_logs
 from homestand.operators.metrics import accuracy_by
 from homestand.plans.seasons import store_by_season
 from homestand.sinks.keyed_table import KeyedTable
@@ -21,13 +21,16 @@ def store_ratings(game_logs: DataFrame, folder: str, rule: EloRule = EloRule())
 
 def rated_game_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Open the table of games with the ratings before and after each, from which rating can resume."""
-    return KeyedTable(spark, folder, ["game_id"])
+    return KeyedTable(spark, folder, [*LEAGUE_SEASON, "game_id"], partition_by=LEAGUE_SEASON)
 
 
 def update_ratings(table: KeyedTable, game_logs: DataFrame, rule: EloRule = EloRule()) -> None:
     """Add the games that the table lacks. A late game takes its place by date, and the games after it are restated."""
     games = rateable_logs(game_logs)
-    table.upsert(restated_ratings(table.read(), games, rule) if table.exists() else rate_games(games, rule))
+    if table.exists():
+        table.upsert(restated_ratings(table.rows_for(games, LEAGUE_SEASON), games, rule))
+    else:
+        table.upsert(rate_games(games, rule))
 
 
 def report_baseline_accuracy(game_logs: DataFrame, report_path: str, rule: EloRule = EloRule()) -> DataFrame:

@@ -35,7 +35,7 @@ def replace_schedules(table: KeyedTable, responses: DataFrame) -> None:
     """Replace the schedule of each league that has a sound, non-empty response newer than its stored one."""
     entries = current_schedule(responses)
     if table.exists():
-        stored = table.read().groupBy("league").agg(F.max(F.struct(*FETCH_ORDER)).alias("stored"))
+        stored = table.rows_for(responses).groupBy("league").agg(F.max(F.struct(*FETCH_ORDER)).alias("stored"))
         newer = F.col("stored").isNull() | (F.struct(*FETCH_ORDER) > F.col("stored"))
         entries = look_up(entries, stored, {"league": "league"}).where(newer).drop("stored")
     table.upsert(entries)

@@ -1,17 +1,26 @@
 """Tables kept by season: landed logs, games with their pitches, unified games and season features."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestand.frames import as_schema, concurrently
 from homestand.operators.elo import EloRule
 from homestand.operators.features import leak_free_features, rated_features
-from homestand.operators.games import LOG_COLUMNS, clean_games, join_home_pitches, rateable_logs, unify_games
+from homestand.operators.games import (
+    LOG_COLUMNS,
+    clean_games,
+    join_home_pitches,
+    rateable_logs,
+    unify_games,
+    with_team_codes,
+)
+from homestand.plans.pitch_backfill import read_backfilled_pitches, yearly_pitch_files
 from homestand.sinks.datasets import write_csv, write_parquet_by
 from homestand.sinks.reports import write_report
 from homestand.sources.datasets import read_parquet
 from homestand.sources.listing import SEASON_LOG_MARK
-from homestand.sources.season_logs import LOG_FILE_SCHEMA
+from homestand.sources.season_logs import LOG_FILE_SCHEMA, read_varied_season_logs
+from homestand.workspace import materialize
 
 
 def store_by_season(rows: DataFrame, folder: str) -> DataFrame:
@@ -36,11 +45,29 @@ def land_season_logs(game_logs: DataFrame, folder: str) -> dict[int, str]:
 def merge_seasons(game_logs: DataFrame, pitches: DataFrame, folder: str, report_dir: str) -> DataFrame:
     """Store every cleaned game with each pitch that its home side faced; report ``rows_per_season``."""
     merged = store_by_season(join_home_pitches(clean_games(game_logs).select(*LOG_COLUMNS), pitches), folder)
-    counts = merged.groupBy("season").agg(F.count("*").alias("rows"))
-    write_report(counts.join(game_logs.select("season").distinct(), "season", "semi"), report_dir, "rows_per_season")
+    _report_rows(merged, game_logs, report_dir)
+    return merged
+
+
+def merge_season_folders(spark: SparkSession, log_dir: str, pitch_dir: str, folder: str, report_dir: str) -> DataFrame:
+    """Merge a folder's season logs with the yearly pitch files of the same seasons, keeping all columns of both.
+
+    Seasons come from the files' names. Reports ``rows_per_season`` and ``seasons_without_pitches``.
+    """
+    games = materialize(with_team_codes(read_varied_season_logs(spark, log_dir).distinct()))
+    pitches = read_backfilled_pitches(spark, pitch_dir).withColumn("season", F.col("year"))
+    paired = F.coalesce(F.col("season").isin(list(yearly_pitch_files(spark, pitch_dir))), F.lit(False))
+    write_report(games.where(~paired).select("season").distinct(), report_dir, "seasons_without_pitches")
+    merged = store_by_season(join_home_pitches(games, pitches, within=["league", "season"]), folder)
+    _report_rows(merged, games, report_dir)
     return merged
 
 
+def _report_rows(merged: DataFrame, games: DataFrame, report_dir: str) -> None:
+    counts = merged.groupBy("season").agg(F.count("*").alias("rows"))
+    write_report(counts.join(games.select("season").distinct(), "season", "semi"), report_dir, "rows_per_season")
+
+
 def store_unified_games(game_logs: DataFrame, game_info: DataFrame, folder: str) -> DataFrame:
     """Store one row per game of either source."""
     return store_by_season(unify_games(game_logs, game_info), folder)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homestand.operators.contact import (
     CONTACT_MEASURES,
@@ -15,11 +16,13 @@ from homestand.operators.contact import (
 from homestand.operators.form import streaks_and_rest
 from homestand.operators.games import rateable_logs
 from homestand.operators.pitches import current_pitches, is_late
+from homestand.plans.feature_upkeep import FeatureUpkeep
 from homestand.plans.game_features import (
     add_yesterdays_features,
     build_feature_table,
-    live_feature_table,
+    read_feature_table,
     repair_contact_averages,
+    upsert_games,
 )
 from homestand.plans.seasons import store_pregame_features, store_season_features
 from homestand.queries.defaults import RUN_DATE
@@ -45,12 +48,24 @@ def daily_game_features(spark: SparkSession, data_dir: str, run_date: date = RUN
 def late_feature_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build contact averages from on-time pitches, repair them with the late ones, and list the changed games."""
     games, pitches = read_tables(spark, data_dir, "game_info", "pitches")
-    table = live_feature_table(spark, new_folder(spark, "live-features"))
-    table.upsert(with_contact_averages(games, pitches.where(~is_late())))
-    repaired = repair_contact_averages(table, pitches, pitches.where(is_late()))
+    table_dir = new_folder(spark, "game-features")
+    upsert_games(with_contact_averages(games, pitches.where(~is_late())), table_dir)
+    repaired = repair_contact_averages(table_dir, pitches, pitches.where(is_late()))
     return repaired.select("game_id", "game_date", "late_rows", "old_avg_launch_speed", *CONTACT_MEASURES)
 
 
+def shared_feature_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Build the feature table from the feed up to the run date, then carry in the backfill files and the rest."""
+    feed, files = read_tables(spark, data_dir, "pitches", "pitch_files")
+    upkeep = FeatureUpkeep(*read_tables(spark, data_dir, "game_info", "park_factors"), new_folder(spark, "features"))
+    upkeep.add_feed(feed.where(F.col("landed_at") < run_date))
+    upkeep.add_files(files)
+    upkeep.add_feed(feed.where(F.col("landed_at") >= run_date))
+    return read_feature_table(spark, upkeep.table_dir, with_counts=True).select(
+        "game_id", "label", F.col("pitch_rows").alias("pitch_count"), "backfilled", *CONTACT_MEASURES, "park_factor"
+    )
+
+
 def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each season's games with pre-game ratings, margin and three-game home form."""
     return store_season_features(read_table(spark, data_dir, "game_logs"), new_folder(spark, "season-features"))

@@ -4,10 +4,12 @@ from homestand.queries.shared_sql import (
     COMPACT_DAY,
     CONTACT_MEANS,
     CURRENT_PITCHES,
+    FILE_PITCHES,
     LOGGED_GAMES,
     MATCHUPS,
     PITCH_DAYS,
     SITED_GAMES,
+    day,
     mean,
     rated,
 )
@@ -101,3 +103,19 @@ SELECT game_id, side, team, season, (lag(after, 1, 0) OVER earlier)::INT AS stre
        (date - lag(date) OVER earlier)::INT AS rest_days
 FROM streaks WINDOW earlier AS (PARTITION BY team, season ORDER BY date, game_id)
 """
+
+SHARED_FEATURE_TABLE = f"""
+WITH {FILE_PITCHES}, {SITED_GAMES},
+winners AS (
+    SELECT *, {day("game_date")} AS day FROM (FROM pitches UNION ALL BY NAME FROM file_pitches)
+    WHERE game_pk IS NOT NULL AND at_bat_number IS NOT NULL AND pitch_number IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY game_pk, at_bat_number, pitch_number
+        ORDER BY landed_at DESC, file_name DESC NULLS LAST, line_no DESC
+    ) = 1
+)
+SELECT game_id, label, count(game_pk) AS pitch_count, count(file_name) AS backfilled, {CONTACT_MEANS}, park_factor
+FROM sited_games g
+LEFT JOIN winners p ON day = g.game_date AND p.home_team = g.home_team AND p.away_team = g.away_team
+GROUP BY game_id, label, park_factor
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from homestand.operators.contact import CONTACT_MEASURES
 from homestand.operators.elo_pass import START_RATING
 from homestand.operators.games import LOG_COLUMNS, clean_games, number_by_date, rateable_games, team_appearances
-from homestand.plans.seasons import merge_seasons, store_unified_games
+from homestand.plans.pitch_backfill import land_yearly_pitches
+from homestand.plans.seasons import land_season_logs, merge_season_folders, merge_seasons, store_unified_games
 from homestand.sources.tables import PITCH_KEY, read_table, read_tables
 from homestand.workspace import new_folder
 
@@ -34,6 +35,16 @@ def season_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*LOG_COLUMNS, *PITCH_KEY, "batting_team", *CONTACT_MEASURES.values())
 
 
+def season_folder_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the season logs and the backfill's yearly pitch files, and merge the two folders season by season."""
+    root = new_folder(spark, "season-folders")
+    land_season_logs(read_table(spark, data_dir, "game_logs"), f"{root}/logs")
+    land_yearly_pitches(read_table(spark, data_dir, "pitch_files"), f"{root}/pitches")
+    merged = merge_season_folders(spark, f"{root}/logs", f"{root}/pitches", f"{root}/merged", f"{root}/reports")
+    game = ["game_id", "league", "season", "date", "home_team", "away_team"]
+    return merged.select(*game, *PITCH_KEY, "launch_speed", "spin_rate", "des")
+
+
 def unified_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one games table from the logs and the game table, flagging results on which they disagree."""
     return store_unified_games(*read_tables(spark, data_dir, "game_logs", "game_info"), new_folder(spark, "games"))

@@ -1,6 +1,6 @@
 """The results of :mod:`homestand.queries.games`, stated in DuckDB SQL."""
 
-from homestand.queries.shared_sql import LOGGED_GAMES, not_nan, stripped
+from homestand.queries.shared_sql import FILE_PITCHES, LOGGED_GAMES, day, not_nan, stripped
 
 CLEAN_GAME_LOG = f"WITH {LOGGED_GAMES} SELECT * FROM cleaned"
 
@@ -42,3 +42,21 @@ united AS (
 )
 SELECT *, coalesce((home_score > away_score) <> (wteam = home_team), false) AS result_conflict FROM united
 """
+
+SEASON_FOLDER_MERGE = f"""
+WITH {FILE_PITCHES},
+landed AS (
+    SELECT DISTINCT game_id, nullif(league, '') AS league, season, date,
+           nullif(home_team, '') AS home_team, nullif(away_team, '') AS away_team
+    FROM game_logs
+),
+games AS (
+    SELECT game_id, league, season, date,
+           upper({stripped("home_team")}) AS home_team, upper({stripped("away_team")}) AS away_team
+    FROM landed
+)
+SELECT g.*, game_pk, at_bat_number, pitch_number, launch_speed, spin_rate, des
+FROM games g LEFT JOIN (SELECT *, {day("game_date")} AS day FROM file_pitches) p
+    ON year(day) = season AND day = date AND p.league IS NOT DISTINCT FROM g.league
+    AND batting_team IS NOT DISTINCT FROM g.home_team
+"""

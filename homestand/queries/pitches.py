@@ -10,6 +10,7 @@ from homestand.functions.numbers import finite
 from homestand.operators.contact import CONTACT_MEASURES, MATCHUP
 from homestand.plans.current_pitches import current_pitch_table, merge_feed, merge_files
 from homestand.plans.daily_pitches import ingest_yesterday, read_pitch_table, store_pitch_days
+from homestand.plans.growing_pitches import GrowingPitchTable
 from homestand.plans.history import HISTORY_START
 from homestand.plans.pitch_backfill import audit_pitch_files, backfill_pitches, read_backfilled_pitches
 from homestand.queries.defaults import RUN_DATE
@@ -33,6 +34,14 @@ def inferred_pitch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_with_inferred_types(read_table(spark, data_dir, "pitch_files"))
 
 
+def pitch_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each year's landed files to a table that grows with them, and describe every file's stored columns."""
+    files, table = read_table(spark, data_dir, "pitch_files"), GrowingPitchTable(spark, new_folder(spark, "pitches"))
+    for (year,) in sorted(files.select(F.year("landed_at")).distinct().collect()):
+        table.append(str(year), files.where(F.year("landed_at") == year))
+    return table.describe()
+
+
 def pitch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that a backfill would drop, with their file, place, reason and text."""
     return unusable_records(checked_lines(read_table(spark, data_dir, "pitch_files")))
@@ -46,7 +55,7 @@ def pitch_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def pitch_backfill(spark: SparkSession, data_dir: str, start: date = HISTORY_START, end: date = RUN_DATE) -> DataFrame:
     """Turn the landed files into one CSV dataset per year, and return the stored records."""
     folder = new_folder(spark, "yearly-pitches")
-    backfill_pitches(read_table(spark, data_dir, "pitch_files"), folder, start, end)
+    backfill_pitches(read_table(spark, data_dir, "pitch_files"), folder, new_folder(spark, "reports"), start, end)
     return read_backfilled_pitches(spark, folder).select(
         *PITCH_KEY, "league", *MATCHUP, "batting_team", *CONTACT_MEASURES.values(), "spin_rate", "des", "year"
     )

@@ -12,11 +12,10 @@ from homestand.queries.shared_sql import (
     not_nan,
 )
 
-CSV_TYPE_INFERENCE = f"""
-WITH {CSV_LINES},
+_COLUMN_TYPES = f"""{CSV_LINES},
 names AS (SELECT DISTINCT file_name, unnest(header) AS column_name FROM csv_headers),
 cells AS (
-    SELECT column_name, fields[list_position(header, column_name)] AS value
+    SELECT file_name, column_name, fields[list_position(header, column_name)] AS value
     FROM csv_records JOIN names USING (file_name)
     WHERE well_formed AND value NOT IN ('', 'NA', 'NaN')
 ),
@@ -27,11 +26,24 @@ types AS (
                 WHEN bool_and(regexp_full_match(value, '{DECIMAL}')) THEN 'double'
                 WHEN bool_and({day("value")} IS NOT NULL) THEN 'date' END AS inferred_type
     FROM cells GROUP BY column_name
-)
+)"""
+
+CSV_TYPE_INFERENCE = f"""
+WITH {_COLUMN_TYPES}
 SELECT column_name, files, coalesce(filled, 0) AS filled, coalesce(inferred_type, 'string') AS inferred_type
 FROM (SELECT column_name, count(*) AS files FROM names GROUP BY column_name) LEFT JOIN types USING (column_name)
 """
 
+PITCH_SCHEMA_EVOLUTION = f"""
+WITH {_COLUMN_TYPES}
+SELECT file_name, column_name, coalesce(inferred_type, 'string') AS column_type, stored_rows, count(value) AS filled,
+       avg(TRY_CAST(value AS DOUBLE)) FILTER (inferred_type IN ('bigint', 'double')) AS mean_value
+FROM (SELECT file_name, count(*) AS stored_rows FROM csv_records WHERE well_formed GROUP BY file_name)
+CROSS JOIN (SELECT DISTINCT column_name FROM names)
+LEFT JOIN types USING (column_name) LEFT JOIN cells USING (file_name, column_name)
+GROUP BY ALL
+"""
+
 PITCH_QUARANTINE = f"""
 WITH {CSV_LINES}
 SELECT file_name, line_no::INT AS line_no, if(well_formed, 'undated', 'malformed') AS reason, line

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from homestand.functions.outcomes import has_both_scores
 from homestand.operators.elo import EloRule, compare_rules, rate_games, standings, with_expectation
-from homestand.operators.games import GAME_ORDER, rateable_logs
+from homestand.operators.games import GAME_ORDER, rateable_games, rateable_logs
 from homestand.operators.metrics import calibration_by
+from homestand.operators.projection import MID_AUGUST, project_seasons
 from homestand.plans.backtests import REPORT_NAME
 from homestand.plans.predictions import json_records, publish_predictions, read_predictions
 from homestand.plans.ratings import rated_game_table, report_baseline_accuracy, store_ratings, update_ratings
@@ -44,6 +45,13 @@ def elo_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings(rate_games(_games(spark, data_dir)))
 
 
+def season_projection(
+    spark: SparkSession, data_dir: str, cut_off: tuple[int, int] = MID_AUGUST, rule: EloRule = EloRule()
+) -> DataFrame:
+    """Give every team its expected wins and its chance of first place, from its rating on a month and day."""
+    return project_seasons(rateable_games(read_table(spark, data_dir, "game_logs")), cut_off, rule)
+
+
 def elo_resume(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rate the games that landed before the run date, add the rest, and show what the late ones restated."""
     logs, table = read_table(spark, data_dir, "game_logs"), rated_game_table(spark, new_folder(spark, "rated-games"))

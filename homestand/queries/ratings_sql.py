@@ -64,3 +64,24 @@ PREDICTION_EXPORT = f"""
 {_RATED}
 SELECT date AS prediction_date, game_id, home_team, away_team, expected AS win_prob FROM rated WHERE date IS NOT NULL
 """
+
+# The exact columns of the season projection.
+EXPECTED_WINS = f"""
+WITH RECURSIVE {LOGGED_GAMES},
+counted AS (
+    SELECT *, 25 AS k, 100 AS hfa, date < make_date(season, 8, 15) AS played
+    FROM games WHERE date IS NOT NULL AND home_team <> away_team
+),
+{rated(games="(FROM counted WHERE played)")}, {TEAM_RATINGS},
+outlook AS (
+    SELECT g.*, 1 / (1 + pow(10, (coalesce(a.rating, 1500) - coalesce(h.rating, 1500) + 100) / 400)) AS chance
+    FROM counted g
+    LEFT JOIN team_ratings h ON (h.league, h.season, h.team) = (g.league, g.season, home_team)
+    LEFT JOIN team_ratings a ON (a.league, a.season, a.team) = (g.league, g.season, away_team)
+)
+SELECT league, season, team, count(*) FILTER (played AND margin > 0) AS wins,
+       count(*) FILTER (NOT played) AS games_left, wins + coalesce(sum(chance) FILTER (NOT played), 0) AS expected_wins
+FROM (SELECT league, season, played, home_team AS team, run_diff AS margin, chance FROM outlook
+      UNION ALL SELECT league, season, played, away_team, -run_diff, 1 - chance FROM outlook)
+GROUP BY league, season, team
+"""

@@ -1,31 +1,51 @@
-"""Upserts on plain Parquet, for tables whose corrections don't follow a partition column."""
+"""Upserts on plain Parquet, for tables whose corrections don't replace whole partitions."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestand import filesystem
-from homestand.sinks.versions import latest_version, new_version, published_versions, version_name
+from homestand.sinks.datasets import gathered_by
+from homestand.sinks.versions import latest_version, new_version, version_name
+from homestand.sources.datasets import read_parquet_folders
+
+# How many buckets a new table has for each partition column. Raise it until a bucket is a few gigabytes.
+BUCKETS_SETTING = "spark.homestand.tableBuckets"
+DEFAULT_BUCKETS = 8
 
 _VERSION = "_version"
-_SNAPSHOT_MARKER = "_SNAPSHOT"
-_SIEVE_SLOTS = 1 << 21
+_BUCKET = "bucket_"
+_LAYOUT_FILE = "_layout.json"
+# Up to this many wanted values are handed to the scan, which then skips the parts of files without them.
+_MAX_PUSHED_VALUES = 500
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """``live`` gives the bytes of every version that readers must visit, oldest first."""
+
+    schema: str
+    buckets: int
+    live: dict[str, int]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot and the changes published since. For each key, the rows of the newest version count.
+    """A series of published versions. For each key, the rows of the newest version count.
 
-    An upsert writes only the rows that it is given, appears all at once, and may be repeated. Keys must
-    keep their types and not be null. After ``compact_after`` upserts the table is rewritten as one snapshot
-    as soon as the changes outweigh the old one, so rewriting never costs much more than the upserts did.
+    An upsert writes only the rows that it is given, appears all at once, and may be repeated. Columns must keep
+    their types, and keys must not be null. Rows are bucketed by hashes of ``partition_by``, some of the keys and by
+    default the first, and sorted by key, so a lookup reads only the buckets that it touches. The newest versions
+    are folded into one whenever more than ``compact_after`` lie on top of the oldest.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    partition_by: Sequence[str] = ()
     compact_after: int = 16
 
     def exists(self) -> bool:
@@ -34,53 +54,84 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Return the table as it is now; later upserts don't affect the result."""
-        snapshot, *changes = self._live_versions()
-        rows = self.spark.read.parquet(snapshot).drop(_VERSION)
-        if not changes:
-            return rows
-        changed = self.spark.read.parquet(*changes)
-        untouched = rows.join(changed.select(*self.keys), list(self.keys), "anti")
-        return untouched.unionByName(self._newest(changed)).select(*rows.columns)
+        layout = self._layout()
+        return self._merged(layout, list(layout.live))
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """Return the stored rows whose keys occur in ``wanted``.
+    def rows_for(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """Return the stored rows that match a row of ``wanted`` in all keys, or in those named by ``on``.
 
-        A sieve of fixed size, made of hashes of the first key column, keeps most other rows out of the shuffle.
+        ``on`` must include the partition columns. ``wanted`` is evaluated more than once.
         """
-        slot = F.pmod(F.xxhash64(self.keys[0]), F.lit(_SIEVE_SLOTS)).alias("_slot")
-        stored = self.spark.read.parquet(*self._live_versions()).select("*", slot)
-        sieved = stored.join(F.broadcast(wanted.select(slot).distinct()), "_slot", "semi").drop("_slot")
-        return self._newest(sieved.join(wanted.select(*self.keys).distinct(), list(self.keys), "semi"))
+        layout, on = self._layout(), list(on or self.keys)
+        places = wanted.select(self._bucket(layout), on[0]).distinct()
+        few = places.take(_MAX_PUSHED_VALUES + 1)
+        listed = len(few) <= _MAX_PUSHED_VALUES
+        buckets = {row[0] for row in (few if listed else places.select(_BUCKET).distinct().collect())}
+        stored = self._scan(layout, list(layout.live), buckets)
+        if listed:
+            stored = stored.where(F.col(on[0]).isin([row[1] for row in few]))
+        return self._newest(stored.join(wanted.select(*on).distinct(), on, "semi").select(*stored.columns))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all rows that have the same keys."""
-        self._publish(rows, snapshot=False)
-        snapshot, *changes = self._live_versions()
-        if len(changes) >= self.compact_after and self._bytes(changes) >= self._bytes([snapshot]):
-            self.compact()
+        if self.exists():
+            layout = self._layout()
+        else:
+            schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+            layout = _Layout(schema, int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), {})
+        layout = self._publish(rows, layout)
+        if len(layout.live) > self.compact_after:
+            # An older version joins the fold only if the newer ones outweigh it, so a row is rewritten rarely.
+            sizes, count = list(layout.live.values()), max(2, len(layout.live) // 2)
+            while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+                count += 1
+            self._fold(layout, count)
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot, so that readers no longer visit earlier versions."""
-        self._publish(self.read(), snapshot=True)
+        """Rewrite the table as one version, so that readers no longer visit earlier ones."""
+        layout = self._layout()
+        self._fold(layout, len(layout.live))
+
+    def _fold(self, layout: _Layout, newest: int) -> None:
+        older = dict(list(layout.live.items())[:-newest])
+        self._publish(self._merged(layout, list(layout.live)[-newest:]), replace(layout, live=older))
 
-    def _publish(self, rows: DataFrame, snapshot: bool) -> None:
+    def _publish(self, rows: DataFrame, base: _Layout) -> _Layout:
         with new_version(self.spark, self.folder) as path:
-            rows.withColumn(_VERSION, F.lit(version_name(path))).write.parquet(path)
-            if snapshot:
-                filesystem.write_text(self.spark, f"{path}/{_SNAPSHOT_MARKER}", "")
-
-    def _live_versions(self) -> list[str]:
-        live = []
-        for path in published_versions(self.spark, self.folder):
-            live.append(path)
-            if filesystem.exists(self.spark, f"{path}/{_SNAPSHOT_MARKER}"):
-                break
-        if not live:
+            marked = rows.select("*", F.lit(version_name(path)).alias(_VERSION), self._bucket(base))
+            with gathered_by(marked, _BUCKET) as gathered:
+                gathered.sortWithinPartitions(_BUCKET, *self.keys).write.partitionBy(_BUCKET).parquet(path)
+            layout = replace(base, live=base.live | {version_name(path): filesystem.total_bytes(self.spark, path)})
+            filesystem.write_text(self.spark, f"{path}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
+        return layout
+
+    def _layout(self) -> _Layout:
+        path = latest_version(self.spark, self.folder)
+        if path is None:
             raise FileNotFoundError(f"No table has been stored in {self.folder}.")
-        return live[::-1]
-
-    def _bytes(self, paths: Sequence[str]) -> int:
-        return sum(filesystem.total_bytes(self.spark, path) for path in paths)
+        return _Layout(**json.loads(filesystem.read_text(self.spark, f"{path}/{_LAYOUT_FILE}")))
+
+    def _bucket(self, layout: _Layout) -> Column:
+        digits = (F.pmod(F.xxhash64(name), F.lit(layout.buckets)) for name in self.partition_by or self.keys[:1])
+        return sum(digit * layout.buckets**place for place, digit in enumerate(digits)).alias(_BUCKET)
+
+    def _scan(self, layout: _Layout, versions: Sequence[str], buckets: Collection[int] | None = None) -> DataFrame:
+        folders = [
+            f"{self.folder}/{version}/{name}"
+            for version in versions
+            for name in filesystem.list_names(self.spark, f"{self.folder}/{version}")
+            if name.startswith(_BUCKET) and (buckets is None or int(name.partition("=")[2]) in buckets)
+        ]
+        return read_parquet_folders(self.spark, folders, f"{layout.schema}, {_VERSION} string")
+
+    def _merged(self, layout: _Layout, versions: Sequence[str]) -> DataFrame:
+        """The oldest version is usually the bulk, so it is only filtered and never ranked."""
+        rows = self._scan(layout, versions[:1]).drop(_VERSION)
+        if len(versions) == 1:
+            return rows
+        changed = self._scan(layout, versions[1:])
+        untouched = rows.join(changed.select(*self.keys), list(self.keys), "anti")
+        return untouched.unionByName(self._newest(changed)).select(*rows.columns)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))

@@ -1,13 +1,16 @@
 """Readers for the Parquet and CSV datasets that the jobs write."""
 
 import json
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homestand import filesystem
-from homestand.frames import as_schema, small_table
+from homestand.frames import as_schema, quoted, small_table
+from homestand.functions.csv_text import typed_field
 from homestand.session import tuned
 
 # Type names of a JSON schema declaration, and the Spark types they stand for. Numbers have 64 bits.
@@ -34,12 +37,15 @@ def declared_schema(declaration: str) -> StructType:
     return StructType.fromDDL(", ".join(f"`{field['name']}` {DECLARED_TYPES[field['type']]}" for field in fields))
 
 
-def csv_reader(spark: SparkSession, keep_empty_text: bool = True) -> DataFrameReader:
-    """Prepare a strict reader of headed CSV: a header or value that doesn't fit the schema fails the job."""
+def csv_reader(spark: SparkSession, keep_empty_text: bool = True, line_breaks: bool = True) -> DataFrameReader:
+    """Prepare a strict reader of headed CSV: a header or value that doesn't fit the schema fails the job.
+
+    Files can be split between tasks only without ``line_breaks``, when every LF ends a record.
+    """
     return spark.read.options(
         header=True,
         escape='"',
-        multiLine=True,
+        **({"multiLine": True} if line_breaks else {"lineSep": "\n"}),
         enforceSchema=False,
         mode="FAILFAST",
         recursiveFileLookup=True,
@@ -55,6 +61,27 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
         return csv_reader(spark).schema(schema).csv(folder)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, columns: Mapping[str, str], line_breaks: bool = True) -> DataFrame:
+    """Read a file or dataset with one header, under ``columns`` and then its other columns as text.
+
+    Absent columns, empty fields and unreadable values are null.
+    """
+    text = csv_reader(spark, keep_empty_text=False, line_breaks=line_breaks).csv(path)
+    fields = {name: F.col(quoted(name)) for name in text.columns}
+    absent = F.lit(None).cast("string")
+    declared = [typed_field(fields.pop(name, absent), kind).alias(name) for name, kind in columns.items()]
+    others = [field.alias(f"{name}_" if name.lower() in columns else name) for name, field in fields.items()]
+    return text.select(*declared, *others)
+
+
+def read_parquet_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read any number of unpartitioned folders under one schema."""
+    if not folders:
+        return small_table(spark, [], schema)
+    with _one_listing_task_per_core(spark):
+        return spark.read.schema(schema).parquet(*folders)
+
+
 def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read a partitioned table with its columns in declared order; a folder not yet written has no rows."""
     declared = as_schema(schema)

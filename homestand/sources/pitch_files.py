@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from homestand.frames import with_column_once
-from homestand.functions.csv_text import csv_fields, csv_lines, field_named
+from homestand.functions.csv_text import csv_fields, csv_lines, field_named, typed_field
 from homestand.functions.dates import iso_day
-from homestand.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, plain_number
-from homestand.functions.text import empty_to_null
+from homestand.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from homestand.sources.listing import list_files
+from homestand.sources.tables import PITCH_COLUMNS
 
 # The columns that the feature build reads.
 REQUIRED_COLUMNS = (
@@ -24,10 +24,10 @@ REQUIRED_COLUMNS = (
 )
 # How the files spell a missing value.
 MISSING_TOKENS = ("", "NA", "NaN")
-# More distinct headings than this mean that records are being taken for headers.
+# A table with more columns than this is refused, as Spark could not plan its jobs.
 MAX_COLUMNS = 2000
-# In a batch job, the lines of a larger file are spread over many tasks before they are parsed.
-LARGE_FILE_BYTES = 8 << 20
+# Files are cut into blocks of so many lines, which are spread evenly over tasks before they are parsed.
+BLOCK_LINES = 5_000
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,27 +38,41 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def first_lines(files: DataFrame) -> DataFrame:
+    """Cut every file's ``content`` down to its first line, which is all that questions about headers need."""
+    return files.withColumn("content", _first_line())
+
+
+def _first_line() -> Column:
+    return F.regexp_extract("content", r"\A(?:\r?\n)*+([^\n]*+\n?)", 1)
+
+
 def _header() -> Column:
-    first_line = F.regexp_extract("content", r"\A(?:\r?\n)*+([^\n]*+\n?)", 1)
-    return csv_fields(F.get(csv_lines(first_line), 0))
+    return csv_fields(F.get(csv_lines(_first_line()), 0))
 
 
-def _split(files: DataFrame) -> DataFrame:
-    headed = with_column_once(files, "header", _header())
-    return headed.select("*", F.posexplode_outer(csv_lines("content")).alias("line_no", "line")).drop("content")
+def has_header() -> Column:
+    """Test whether a file's first line names a pitch column. If not, it is a record that would pass for headings."""
+    return F.coalesce(F.arrays_overlap(_header(), F.lit(list(PITCH_COLUMNS))), F.lit(False))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per line: ``header``, ``line_no``, ``line`` and ``fields``. Works on streams too.
+    """Replace ``content`` by one row per line: ``header``, ``line_no``, ``line`` and ``fields``, in one scan.
 
     The header is line 0 and records count from 1. A null or empty file keeps one row of nulls.
     """
-    if files.isStreaming:
-        lines = _split(files)
-    else:
-        is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > LARGE_FILE_BYTES
-        lines = _split(files.where(~is_large)).unionByName(_split(files.where(is_large)).repartition("line_no"))
-    return with_column_once(lines, "fields", csv_fields(F.col("line")))
+    lines = F.col("lines")
+    split = with_column_once(files, "lines", csv_lines("content")).drop("content")
+    firsts = F.sequence(F.lit(0), F.greatest(F.size(lines) - 1, F.lit(0)), F.lit(BLOCK_LINES))
+    blocks = (
+        with_column_once(split, "header", csv_fields(F.get(lines, 0)))
+        .withColumn("first", F.explode(firsts))
+        .withColumn("lines", F.slice(lines, F.col("first") + 1, BLOCK_LINES))
+        .hint("rebalance")
+    )
+    numbered = blocks.select("*", F.posexplode_outer(lines).alias("line_no", "line"))
+    numbered = numbered.withColumn("line_no", F.col("first") + F.col("line_no")).drop("lines", "first")
+    return with_column_once(numbered, "fields", csv_fields(F.col("line")))
 
 
 def _is_record() -> Column:
@@ -69,18 +83,15 @@ def _fits_header() -> Column:
     return F.size("fields") == F.size("header")
 
 
-def _typed(name: str, kind: str) -> Column:
-    text = field_named("header", "fields", name)
-    return plain_number(text) if kind == "double" else empty_to_null(text).try_cast(kind)
-
-
-def file_records(files: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+def file_records(
+    files: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = (), missing: Sequence[str] = ("",)
+) -> DataFrame:
     """Return the well-formed records under ``columns``, a map from heading to type, after the ``keep`` columns.
 
-    Absent columns, empty fields and unreadable numbers are null.
+    Absent columns, ``missing`` fields and unreadable numbers are null.
     """
-    records = file_lines(files).where(_is_record() & _fits_header())
-    return records.select(*keep, *(_typed(name, kind).alias(name) for name, kind in columns.items()))
+    fields = [typed_field(field_named("header", "fields", n), kind, missing).alias(n) for n, kind in columns.items()]
+    return file_lines(files).where(_is_record() & _fits_header()).select(*keep, *fields)
 
 
 def header_names(files: DataFrame) -> list[str]:
@@ -91,7 +102,7 @@ def header_names(files: DataFrame) -> list[str]:
 def _collect_headings(headings: DataFrame) -> list[Row]:
     rows = headings.take(MAX_COLUMNS + 1)
     if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} different headings; do some lack a header line?")
+        raise ValueError(f"The files have more than {MAX_COLUMNS} different headings.")
     return sorted(rows)
 
 
@@ -174,7 +185,14 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def detected_types(files: DataFrame) -> dict[str, str | None]:
+    """Map every heading, sorted, to the type that its values call for, or to None if it has no values."""
+    kind = F.when(F.col("filled") > 0, F.col("inferred_type"))
+    return dict(_collect_headings(infer_column_types(files).select("column_name", kind)))
+
+
 def records_with_inferred_types(files: DataFrame) -> DataFrame:
-    """Return the well-formed records under every heading, sorted, each with the type that its values call for."""
-    types = dict(_collect_headings(infer_column_types(files).select("column_name", "inferred_type")))
-    return file_records(files, types).toDF(*storable_names(types))
+    """Return the well-formed records of the files with a header, under every heading and its detected type."""
+    headed = files.where(has_header())
+    types = {name: kind or "string" for name, kind in detected_types(headed).items()}
+    return file_records(headed, types).toDF(*storable_names(types))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestand import filesystem
-from homestand.frames import small_table
+from homestand.frames import concurrently, small_table
 from homestand.functions.dates import four_digit_year
-from homestand.sources.datasets import csv_reader
+from homestand.sources.datasets import csv_reader, read_csv_by_name
 from homestand.sources.listing import SEASON_LOG_MARK, season_text
 
 LOG_FILE_SCHEMA = (
@@ -26,14 +26,32 @@ def _in_log_order(logs: DataFrame) -> DataFrame:
     return logs.select("game_id", "league", "season", "date", "home_team", "away_team", "home_score", "away_score")
 
 
+def _log_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in filesystem.list_names(spark, folder) if SEASON_LOG_MARK in name and name.endswith(".csv")]
+
+
 def read_season_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read the logs named like ``retrosheet_<season>.csv`` in a folder as one typed table. Case matters."""
-    names = [name for name in filesystem.list_names(spark, folder) if SEASON_LOG_MARK in name and name.endswith(".csv")]
     own_name = F.regexp_extract("path", rf".*/([^/]*{SEASON_LOG_MARK}[^/]*\.csv)(?:/|\z)", 1)
-    logs = _read(spark, [f"{folder}/{name}" for name in names])
+    logs = _read(spark, [f"{folder}/{name}" for name in _log_names(spark, folder)])
     return _in_log_order(logs.withColumn("season", four_digit_year(season_text(own_name))))
 
 
+def read_varied_season_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Read such logs when their columns differ: bind them by name, keep extra ones, and read bad values as null."""
+    logs = small_table(spark, [], LOG_FILE_SCHEMA)
+    columns = dict(logs.dtypes)
+
+    def read_log(name: str) -> DataFrame:
+        rows = read_csv_by_name(spark, f"{folder}/{name}", columns)
+        return rows.withColumn("season", four_digit_year(season_text(F.lit(name))))
+
+    logs = logs.withColumn("season", F.lit(0))
+    for rows in concurrently(spark, read_log, _log_names(spark, folder)):
+        logs = logs.unionByName(rows, allowMissingColumns=True)
+    return logs
+
+
 def read_routed_logs(spark: SparkSession, zone_folder: str, file_name: str) -> DataFrame:
     """Read the logs at their routed paths, ``<zone_folder>/<season>/<file_name>``, as one typed table."""
     candidates = [f"{zone_folder}/{name}/{file_name}" for name in filesystem.list_names(spark, zone_folder)]

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Every timestamp holds UTC."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The overall park factor, then the factors by kind of play; 100 is neutral.
 PARK_FACTOR_NAMES = (
@@ -70,6 +71,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table under its declared schema, followed by any other columns that some of its files have."""
+    path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])
+    found = spark.read.option("mergeSchema", True).parquet(path).schema
+    others = [field for field in found if field.name.lower() not in declared.names]
+    return spark.read.schema(StructType([*declared, *others])).parquet(path)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

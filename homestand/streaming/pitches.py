@@ -1,49 +1,68 @@
 """Streams of pitch files and pitch rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from homestand.functions.outcomes import home_win_by_winner
-from homestand.operators.contact import join_matchups, matchup_averages
-from homestand.operators.joins import on_days_of
-from homestand.operators.parks import with_park_factor
+from homestand.operators.contact import MATCHUP, contact_totals, with_averages_of_totals
+from homestand.operators.pitches import dated_pitches
 from homestand.operators.quality import load_counts
 from homestand.plans.current_pitches import merge_feed
+from homestand.plans.game_features import update_matchups
+from homestand.sinks.datasets import write_parquet_by
 from homestand.sinks.keyed_table import KeyedTable
 from homestand.sources.pitch_files import file_records
-from homestand.sources.tables import PITCH_COLUMNS
-from homestand.streaming.delivery import for_each_batch
+from homestand.sources.tables import PITCH_COLUMNS, SCHEMAS
+from homestand.streaming.delivery import add_to_totals, for_each_batch
+from homestand.workspace import materialize
 
-LOAD_LOG_KEY = ("league", "load_date")
+LOAD_LOG_KEY = ("load_date", "league")
+FILE_RECORD_SCHEMA = f"file_name string, {SCHEMAS['pitches']}"
 
 
 def append_file_records(files: DataFrame, table_dir: str, checkpoint: str) -> DataStreamWriter:
     """Append the well-formed records of arriving files to a Parquet table, each file name exactly once.
 
-    Readers see only what this stream committed, so no other job may write to ``table_dir``.
+    Every batch has a partition of its own, and a ledger beside the checkpoint says which batch loaded each name.
     """
-    records = file_records(files.dropDuplicates(["file_name"]), PITCH_COLUMNS, keep=["file_name", "landed_at"])
-    return records.writeStream.format("parquet").options(path=table_dir, checkpointLocation=checkpoint)
+    ledger = KeyedTable(files.sparkSession, f"{checkpoint}/loaded_files", ["file_name"])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        names = batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+        if ledger.exists():
+            names = names.join(ledger.rows_for(batch).where(F.col("batch_id") != batch_id), "file_name", "anti")
+        names = materialize(names.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        new = batch.join(names, ["file_name", "landed_at"]).dropDuplicates(["file_name"])
+        records = file_records(new, PITCH_COLUMNS, keep=["file_name", "landed_at", "batch_id"])
+        write_parquet_by(records, table_dir, "batch_id")
+        ledger.upsert(names)
+
+    return for_each_batch(files, append, checkpoint)
 
 
 def keep_current_pitches(pitches: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    """Merge the feed into the table of current pitches. The table itself is the only state."""
-    return for_each_batch(pitches, lambda batch: merge_feed(table, batch), checkpoint)
+    """Merge the feed into the table of current pitches."""
+    return for_each_batch(pitches, lambda batch, _: merge_feed(table, batch), checkpoint)
 
 
 def keep_load_log(pitches: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep running counts per league and landing day, storing the ones that each batch changes."""
-    return for_each_batch(load_counts(pitches), table.upsert, checkpoint, "update")
+    """Keep running counts per landing day and league, storing the ones that each batch changes."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_to_totals(table, load_counts(batch), batch_id)
+
+    return for_each_batch(pitches, add, checkpoint)
 
 
 def keep_game_features(
-    pitches: DataFrame, game_info: DataFrame, park_factors: DataFrame, table: KeyedTable, checkpoint: str
+    pitches: DataFrame, game_info: DataFrame, park_factors: DataFrame, table_dir: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Keep running averages per matchup, and store the features of the games whose pitches each batch changes."""
-    labelled = game_info.withColumn("label", home_win_by_winner())
+    """Update the feature table's games as their pitches arrive, from running totals kept beside the checkpoint."""
+    totals = KeyedTable(pitches.sparkSession, f"{checkpoint}/matchup_totals", MATCHUP)
 
-    def store(changed: DataFrame) -> None:
-        games = join_matchups(on_days_of(labelled, changed), changed, "inner")
-        table.upsert(with_park_factor(games, park_factors))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = dated_pitches(batch.dropna(subset=list(MATCHUP)).groupBy(*MATCHUP).agg(*contact_totals()))
+        matchups = with_averages_of_totals(add_to_totals(totals, arrived, batch_id))
+        update_matchups(game_info, matchups.withColumn("backfilled", F.lit(0).cast("long")), park_factors, table_dir)
 
-    return for_each_batch(matchup_averages(pitches), store, checkpoint, "update")
+    return for_each_batch(pitches, store, checkpoint)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from homestand.operators.elo import EloRule, team_ratings
 from homestand.operators.form import HOME_TEAM_SEASON, current_home_form
 from homestand.operators.games import GAME_ORDER, LEAGUE_SEASON, rateable_games
-from homestand.operators.joins import look_up
 from homestand.plans.ratings import update_ratings
 from homestand.sinks.keyed_table import KeyedTable
 from homestand.streaming.delivery import for_each_batch
@@ -21,10 +20,9 @@ def keep_team_ratings(
     A late result changes every rating after it, so the games are kept in ``rated_games`` and restated from there.
     """
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         update_ratings(rated_games, batch, rule)
-        pools = batch.select(*LEAGUE_SEASON).distinct()
-        teams.upsert(team_ratings(look_up(rated_games.read(), pools, LEAGUE_SEASON, "semi")))
+        teams.upsert(team_ratings(rated_games.rows_for(batch, LEAGUE_SEASON)))
 
     return for_each_batch(game_logs, store, checkpoint)
 
@@ -36,7 +34,7 @@ def keep_home_form(game_logs: DataFrame, table: KeyedTable, checkpoint: str) ->
     """
     needed = [*HOME_TEAM_SEASON, *GAME_ORDER, "run_diff"]
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         games = rateable_games(batch).select(*needed)
         if table.exists():
             remembered = table.rows_for(games).select(*HOME_TEAM_SEASON, F.inline("recent_games")).select(*needed)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from homestand.functions.outcomes import has_both_scores, home_win_by_score
-from homestand.operators.joins import latest_rows
 from homestand.plans.schedule import replace_schedules
 from homestand.sinks.keyed_table import KeyedTable
 from homestand.sources.schedule_feed import parse_responses, rejected_responses, schedule_entries
 from homestand.streaming.delivery import for_each_batch
+from homestand.workspace import materialize
 
 START_KEY = ("game_id", "game_datetime")
 # A result that lands later than this after a start belongs to another start of the same game.
@@ -19,7 +19,7 @@ RESULT_WITHIN_HOURS = 48
 def keep_schedules(fetches: DataFrame, table: KeyedTable, rejected: KeyedTable, checkpoint: str) -> DataStreamWriter:
     """Keep each league's newest sound, non-empty schedule, and every ``rejected`` fetch by its id."""
 
-    def store(responses: DataFrame) -> None:
+    def store(responses: DataFrame, _: int) -> None:
         replace_schedules(table, responses)
         rejected.upsert(rejected_responses(responses))
 
@@ -31,16 +31,24 @@ def match_starts_with_results(
 ) -> DataStreamWriter:
     """Store every announced start at once, and fill in its ``result_at`` and ``label`` when both are known.
 
-    An outer stream join would hold unmatched starts back until a watermark passed. Here each start is emitted
-    once without a result, and the inner join emits it again, never earlier, with one.
+    A stream join would have to hold all history, or drop late rows. Here the results are stored beside the checkpoint,
+    and each batch matches again only the games for which it brings a start or a result.
     """
-    starts = schedule_entries(parse_responses(fetches)).select(*START_KEY).distinct()
-    results = (
-        game_logs.where(has_both_scores())
-        .select("game_id", F.col("landed_at").alias("result_at"), home_win_by_score().alias("label"))
-        .dropDuplicates(["game_id"])
+    results = KeyedTable(fetches.sparkSession, f"{checkpoint}/results", ["game_id"])
+    announced = schedule_entries(parse_responses(fetches)).select(*START_KEY)
+    played = game_logs.where(has_both_scores()).select(
+        "game_id", F.col("landed_at").alias("result_at"), home_win_by_score().alias("label")
     )
     deadline = F.col("game_datetime") + F.expr(f"INTERVAL {RESULT_WITHIN_HOURS} HOURS")
-    matched = starts.join(results, "game_id").where(F.col("result_at").between(F.col("game_datetime"), deadline))
-    events = starts.unionByName(matched, allowMissingColumns=True)
-    return for_each_batch(events, lambda batch: table.upsert(latest_rows(batch, START_KEY, ["result_at"])), checkpoint)
+    in_time = F.col("result_at").between(F.col("game_datetime"), deadline)
+
+    def match(events: DataFrame, _: int) -> None:
+        results.upsert(events.select(played.columns).dropna().dropDuplicates(["game_id"]))
+        starts = events.select(*START_KEY).dropna()
+        if table.exists():
+            starts = starts.union(table.rows_for(events, ["game_id"]).select(*START_KEY))
+        starts = materialize(starts.distinct())
+        paired = starts.join(results.rows_for(starts), "game_id", "left")
+        table.upsert(paired.withColumns({name: F.when(in_time, F.col(name)) for name in ("result_at", "label")}))
+
+    return for_each_batch(announced.unionByName(played, allowMissingColumns=True), match, checkpoint)

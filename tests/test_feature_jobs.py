@@ -1,19 +1,22 @@
 """Building, extending and repairing feature tables, and publishing forecasts."""
 
 import json
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from homestand.frames import small_table
 from homestand.operators.features import labelled_features
 from homestand.operators.pitches import is_late
 from homestand.operators.schedule import entries_on_target_day
+from homestand.plans.feature_upkeep import FeatureUpkeep
 from homestand.plans.game_features import (
     add_yesterdays_features,
     build_feature_table,
-    live_feature_table,
     read_feature_table,
     repair_contact_averages,
+    upsert_games,
 )
 from homestand.plans.predictions import PREDICTION_SCHEMA, publish_day, publish_predictions, read_predictions
 from homestand.queries.ratings import prediction_export, prediction_records
@@ -38,11 +41,28 @@ def test_one_day_of_the_feature_table_is_replaced_alone(spark, folder):
 
 def test_a_repaired_table_equals_a_full_rebuild_however_often_it_is_repaired(spark, small_dir, folder):
     games, pitches, factors = read_tables(spark, small_dir, "game_info", "pitches", "park_factors")
-    stored = live_feature_table(spark, folder)
-    stored.upsert(labelled_features(games, pitches.where(~is_late()), factors))
+    upsert_games(labelled_features(games, pitches.where(~is_late()), factors), folder)
     for _ in range(2):
-        assert repair_contact_averages(stored, pitches, pitches.where(is_late())).count() > 0
-        assert_rows(stored.read(), labelled_features(games, pitches, factors))
+        assert repair_contact_averages(folder, pitches, pitches.where(is_late())).count() > 0
+        assert_rows(read_feature_table(spark, folder), labelled_features(games, pitches, factors))
+
+
+def test_a_corrected_pitch_leaves_one_game_for_another_and_no_other_day_is_rewritten(spark, folder, monkeypatch):
+    games = table(spark, "game_info", [game(number, f"2019-04-0{number}") for number in (1, 2, 3)])
+    upkeep = FeatureUpkeep(games, table(spark, "park_factors", []), folder)
+    upkeep.add_feed(table(spark, "pitches", [pitch(1, 1, "2019-04-01", 80.0), pitch(3, 1, "2019-04-03", 70.0)]))
+    untouched = sorted(Path(upkeep.table_dir, "date=20190403").iterdir())
+
+    correction = table(spark, "pitches", [pitch(1, 1, "2019-04-02", 90.0, landed="2019-05-01")])
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr("homestand.plans.feature_upkeep.update_matchups", None)
+        upkeep.add_feed(correction)
+    for _ in range(2):
+        upkeep.add_feed(correction)
+        stored = read_feature_table(spark, upkeep.table_dir, with_counts=True)
+        speeds = stored.select("game_id", "pitch_rows", "avg_launch_speed")
+        assert_rows(speeds, [(1, 0, None), (2, 1, 90.0), (3, 1, 70.0)])
+    assert sorted(Path(upkeep.table_dir, "date=20190403").iterdir()) == untouched
 
 
 def test_an_evening_game_belongs_to_the_day_of_the_chosen_time_zone(spark):

@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 
 from homestand.plans.current_pitches import current_pitch_table, merge_feed, merge_files
 from homestand.plans.daily_pitches import ingest_yesterday, read_pitch_table
+from homestand.plans.growing_pitches import GrowingPitchTable
 from homestand.plans.park_factors import ingest_park_factors, load_typed_csv, park_factor_table, upsert_scraped_factors
 from homestand.plans.pitch_backfill import audit_pitch_files, backfill_pitches, read_backfilled_pitches
 from homestand.plans.schedule import ingest_schedule, schedule_table
-from homestand.plans.seasons import land_season_logs, merge_seasons
+from homestand.plans.seasons import land_season_logs, merge_season_folders, merge_seasons
 from homestand.queries.pitches import inferred_pitch_load, pitch_file_audit
 from homestand.queries.pitches_sql import PITCH_FILE_AUDIT
 from homestand.sinks.reports import read_report
 from homestand.sinks.versions import latest_version
 from homestand.sources.datasets import declared_schema
 from homestand.sources.listing import list_files, route_csv_files
-from homestand.sources.pitch_files import read_landed_files
+from homestand.sources.pitch_files import read_landed_files, records_with_inferred_types
+from homestand.sources.schedule_feed import parse_responses
 from homestand.sources.season_logs import read_routed_logs, read_season_logs
+from homestand.sources.tables import read_whole_table
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.rows import day, entry, fetch, landed_file, listing, logged, pitch, table
@@ -38,26 +41,71 @@ def files(spark, *lines):
     return table(spark, "pitch_files", [landed_file("a.csv", *lines)])
 
 
-def test_a_partial_backfill_keeps_other_days_leagues_and_years(spark, folder):
+def test_a_second_backfill_replaces_only_the_same_pitches_and_reports_them(spark, folder):
     header, everything = "game_pk,league,game_date", (day("2015-01-01"), day("2019-12-31"))
     first = files(spark, header, "1,L1,2018-05-01", "2,L1,2019-05-01", "3,L1,2019-06-01", "4,L2,2019-06-01")
-    assert backfill_pitches(first, folder, *everything) == {2018: 1, 2019: 3}
+    assert backfill_pitches(first, folder, f"{folder}/reports", *everything) == {2018: 1, 2019: 3}
     untouched = sorted(Path(folder, "by_year=2018").iterdir())
 
-    second = files(spark, f"zone.id,{header}", "7,5,L1,2019-06-01", "8,6,L1,2019-07-01")
-    for _ in range(2):
-        assert backfill_pitches(second, folder, day("2019-06-01"), day("2019-06-30")) == {2019: 3}
+    second = files(spark, f"zone.id,{header}", "7,5,L1,2019-06-01", "8,6,L1,2019-07-01", "a\rb,4,L2,2019-06-01")
+    for replaced in ([(4,)], [(4,), (5,)]):
+        assert backfill_pitches(second, folder, f"{folder}/reports", day("2019-06-01"), day("2019-06-30")) == {2019: 4}
+        assert_rows(read_report(spark, f"{folder}/reports", "replaced_pitches").select("game_pk"), replaced)
     assert_rows(
         read_backfilled_pitches(spark, folder).select("game_pk", "year", "`zone.id`"),
-        [(1, 2018, None), (2, 2019, None), (4, 2019, None), (5, 2019, "7")],
+        [(1, 2018, None), (2, 2019, None), (3, 2019, None), (4, 2019, "a\rb"), (5, 2019, "7")],
     )
     assert sorted(Path(folder, "by_year=2018").iterdir()) == untouched
 
 
 def test_a_backfill_of_an_empty_range_writes_nothing(spark, folder):
-    assert backfill_pitches(files(spark, "game_date", "2018-05-01"), folder, day("2019-01-01"), day("2019-12-31")) == {}
-    assert not list(Path(folder).iterdir())
-    assert read_backfilled_pitches(spark, folder).count() == 0
+    landed, yearly = files(spark, "game_date", "2018-05-01"), f"{folder}/yearly"
+    assert backfill_pitches(landed, yearly, folder, day("2019-01-01"), day("2019-12-31")) == {}
+    assert not Path(yearly).exists()
+    assert read_backfilled_pitches(spark, yearly).count() == 0
+
+
+def test_any_number_of_headerless_files_are_set_aside(spark, folder):
+    headerless = [landed_file(f"{number}.csv", f"{number},2019-05-01", "0,2019-05-01") for number in range(2500)]
+    landed = table(spark, "pitch_files", [*headerless, landed_file("good.csv", "game_pk,game_date", "1,2019-05-01")])
+    assert backfill_pitches(landed, f"{folder}/yearly", folder, day("2019-01-01"), day("2019-12-31")) == {2019: 1}
+    assert read_report(spark, folder, "headerless_files").count() == 2500
+    assert_rows(records_with_inferred_types(landed), [(day("2019-05-01"), 1)])
+
+
+def test_a_growing_table_gains_columns_widens_types_and_takes_each_load_once(spark, folder):
+    stored = GrowingPitchTable(spark, folder)
+    stored.append("first", files(spark, "speed,code,later,day", "90,1,NA,2019-04-01"))
+    assert stored.types() == {"code": "bigint", "day": "date", "later": "string", "speed": "bigint"}
+    for _ in range(2):
+        stored.append("second", files(spark, "code,speed,later,Day,file_name", "x,90.5,7,NaN,mine"))
+    assert stored.read().dtypes[1:5] == [("code", "string"), ("day", "date"), ("later", "bigint"), ("speed", "double")]
+    assert stored.read().columns[5:] == ["Day_", "file_name_"]
+    expected = [("a.csv", "1", day("2019-04-01"), None, 90.0, None, None), ("a.csv", "x", None, 7, 90.5, None, "mine")]
+    assert_rows(stored.read(), expected)
+
+
+def test_unknown_feed_columns_survive_the_daily_load(spark, folder):
+    plain, richer = (table(spark, "pitches", [pitch(number, 1, f"2019-08-1{number}")]) for number in (2, 3))
+    for rows in (plain, richer.withColumn("spin_axis", F.lit(210))):
+        rows.write.mode("append").parquet(f"{folder}/pitches.parquet")
+    feed = read_whole_table(spark, folder, "pitches")
+    ingest_yesterday(feed, f"{folder}/landed", f"{folder}/table", day("2019-08-14"))
+    ingest_yesterday(plain, f"{folder}/landed", f"{folder}/table", day("2019-08-13"))
+    assert_rows(read_pitch_table(spark, f"{folder}/table").select("game_pk", "spin_axis"), [(2, None), (3, 210)])
+
+
+def test_season_folders_are_paired_by_name_and_bound_by_heading(spark, folder):
+    put(Path(folder, "logs/retrosheet_2015.csv"), LOG_FILE)
+    reordered = "umpire,home_score,home_team,date,league,game_id\nU,NA,AAA,2015-04-05,L1,2\n"
+    put(Path(folder, "logs/retrosheet_2016.csv"), reordered)
+    landed = files(spark, "game_pk,league,game_date,batting_team,zone", "9,L1,2015-04-05,AAA,z")
+    backfill_pitches(landed, f"{folder}/yearly", folder, day("2015-01-01"), day("2019-12-31"))
+    for _ in range(2):
+        merged = merge_season_folders(spark, f"{folder}/logs", f"{folder}/yearly", f"{folder}/merged", folder)
+    expected = [(1, 2015, 3, None, 9, "z", "L1"), (2, 2016, None, "U", None, None, None)]
+    assert_rows(merged.select("game_id", "season", "home_score", "umpire", "game_pk", "zone", "league_pitch"), expected)
+    assert_rows(read_report(spark, folder, "seasons_without_pitches"), [(2016,)])
 
 
 def test_the_audit_quarantines_records_with_their_reason(spark, folder):
@@ -68,7 +116,7 @@ def test_the_audit_quarantines_records_with_their_reason(spark, folder):
 
 
 def test_large_files_are_spread_without_changing_the_result(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("homestand.sources.pitch_files.LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr("homestand.sources.pitch_files.BLOCK_LINES", 2)
     assert_matches_sql(pitch_file_audit(spark, odd_dir), odd_dir, PITCH_FILE_AUDIT)
 
 
@@ -111,7 +159,7 @@ def test_merging_the_same_deliveries_again_writes_no_pitch(spark, folder):
     assert_rows(tied.select("source", "file_name"), [("file", "b.csv")])
     for merge, rows in ((merge_feed, feed), (merge_files, landed)):
         merge(stored, rows)
-        assert spark.read.parquet(latest_version(spark, folder)).count() == 0
+        assert not list(Path(latest_version(spark, folder)).rglob("*.parquet"))
 
 
 def test_empty_broken_and_stale_responses_leave_the_schedule_alone(spark, folder):
@@ -129,6 +177,14 @@ def test_empty_broken_and_stale_responses_leave_the_schedule_alone(spark, folder
     assert_rows(ingest(fetch(10, listing(entry(4)))), [("L1", 4), ("L2", 3)])
 
 
+def test_text_after_a_document_and_team_codes_that_are_no_text_are_rejected(spark):
+    sound = listing(entry(1))
+    cases = {sound + tail: "bad_json" for tail in ("]}", "]} junk", '],"seal":1}', " junk")} | {f"{sound}\n": None}
+    cases |= {listing(entry(1, home=code)): "bad_home_team" for code in ({"x": 1}, [], False, 7)}
+    fetches = table(spark, "schedule_fetches", [fetch(number, payload) for number, payload in enumerate(cases)])
+    assert_rows(parse_responses(fetches).select("fetch_id", "rejection"), enumerate(cases.values()))
+
+
 def test_scraping_reports_the_years_that_yield_nothing(spark, folder):
     pages = table(spark, "park_pages", odd_tables.PARK_PAGES)
     counts = [ingest_park_factors(pages, f"{folder}/factors", folder, 2015, 2019).count() for _ in range(2)]

@@ -1,6 +1,6 @@
 """The model jobs, checked by held-out accuracy and by what they must not depend on.
 
-The tests fit few trees, which is enough to learn from these tables. The full-size settings differ only in number.
+Most tests fit few trees, which is enough to learn from these tables. One fits the default model in full.
 """
 
 import json
@@ -11,15 +11,17 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from homestand.models.classifier import TrainingSet, TreeSettings, fit_model
+from homestand.models.importance import with_shuffled_inputs
 from homestand.models.inputs import CONDITION_INPUTS, ModelInputs
 from homestand.models.search import GridSearch, RangeSearch, SearchSpace
 from homestand.models.store import load_model, save_model, season_folder
 from homestand.models.validation import CrossValidation
 from homestand.operators.games import labelled_games
-from homestand.operators.splits import with_stratified_folds
+from homestand.operators.splits import season_split, with_stratified_folds
 from homestand.plans.backtests import REPORT_NAME, replay_weekly_refits, walk_forward
 from homestand.plans.training import train_with_holdout
 from homestand.queries import models
@@ -31,7 +33,7 @@ from tests.rows import game, table
 
 FEW_TREES = TreeSettings(max_depth=3, n_estimators=4)
 SMALL_GRID = GridSearch(max_depth=(2,), n_estimators=(1, 3), learning_rate=(0.3,))
-SMALL_SEARCH = RangeSearch(SearchSpace((2, 3), (0.1, 0.3), (1, 4), (0.7, 1.0), (0.7, 1.0)), trials=4, sizes_per_fit=2)
+SMALL_SEARCH = RangeSearch(SearchSpace((2, 3), (0.1, 0.3), (1, 4), (0.7, 1.0), (0.7, 1.0)), trials=4)
 TEMPERATURE = ModelInputs(numeric=("temp",))
 
 
@@ -47,8 +49,9 @@ def majority(games) -> float:
 
 
 @pytest.fixture(scope="module")
-def training(games) -> TrainingSet:
-    return TrainingSet.of(games, CONDITION_INPUTS)
+def training(games):
+    with TrainingSet.of(games, CONDITION_INPUTS) as encoded:
+        yield encoded
 
 
 def assert_learned(forecasts) -> None:
@@ -82,6 +85,42 @@ def test_a_fit_ignores_row_order(training, games):
     assert_rows(probabilities(shuffled, games), probabilities(training.fit(shuffled.settings), games))
 
 
+def test_the_default_model_grows_all_its_trees_and_predicts_a_later_season(games):
+    earlier, last = season_split(games, 2019)
+    model = fit_model(earlier, CONDITION_INPUTS)
+    assert [tree.depth for tree in model.trees.trees] == [6] * 100
+    assert_learned(model.score(last))
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(games, monkeypatch):
+    monkeypatch.setattr("homestand.models.classifier.ROWS_FOR_ONE_TASK", 200)
+    fitted = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fitted.append(fit_model(games, CONDITION_INPUTS, replace(FEW_TREES, subsample=0.7)))
+    assert_rows(*(probabilities(model, games) for model in fitted))
+
+
+def test_a_training_set_writes_no_copy_and_releases_its_vectors(games, monkeypatch):
+    monkeypatch.setattr(type(games), "checkpoint", lambda _: pytest.fail("the games were copied"))
+    with TrainingSet.of(games, TEMPERATURE) as encoded:
+        assert encoded.vectors.is_cached
+    assert not encoded.vectors.is_cached
+
+
+def test_shuffling_permutes_an_input_with_its_nulls(games):
+    paired = materialize(with_shuffled_inputs(games, ["sky", "temp"], seed=1))
+    assert_rows(paired.select("donor.*"), games.select("sky", "temp"))
+    assert paired.where("temp <=> donor.temp").count() < games.count() / 10
+
+
+def test_attendance_matters_more_than_the_sky(spark, medium_dir, majority):
+    rows = {row.feature: row for row in models.input_importance(spark, medium_dir, settings=FEW_TREES).collect()}
+    assert list(rows) == CONDITION_INPUTS.names and rows["sky"].accuracy >= majority + 0.05
+    assert rows["attendance"].importance > rows["sky"].importance + 0.02
+    assert {row[1:] for row in models.input_importance(spark, medium_dir, 2020).collect()} == {(0, None, None, None)}
+
+
 def test_a_fit_needs_games(games):
     with pytest.raises(ValueError, match="no labelled games"):
         fit_model(games.limit(0), TEMPERATURE)
@@ -151,8 +190,8 @@ def test_cross_validation_equals_fitting_a_fold_by_hand(spark, medium_dir, games
 
 def test_each_fold_is_encoded_without_its_own_games(spark):
     games = labelled_games(table(spark, "game_info", [game(number, sky=str(number)) for number in range(3)]))
-    folds = CrossValidation.of(games, ModelInputs(("sky",))).folds
-    seen = [sorted(row.category for row in fold.training.encoder.codes.collect()) for fold in folds]
+    with CrossValidation.of(games, ModelInputs(("sky",))) as validation:
+        seen = [sorted(row.category for row in fold.training.encoder.codes.collect()) for fold in validation.folds]
     assert seen == [["1", "2"], ["0", "2"], ["0", "1"]]
 
 

@@ -10,7 +10,7 @@ from homestand.operators.contact import with_contact_averages
 from homestand.operators.games import join_home_pitches
 from homestand.operators.joins import on_days_of
 from homestand.operators.pitches import current_pitches, pitches_between
-from homestand.queries import backfills, features, listings, parks, pitches, quality, ratings, schedule
+from homestand.queries import backfills, features, listings, models, parks, pitches, quality, ratings, schedule
 from homestand.sources.tables import read_table
 from tests.rows import day
 
@@ -98,3 +98,13 @@ def test_copies_of_a_pitch_are_dropped_before_the_shuffle(spark, small_dir):
 
 def test_each_response_is_parsed_once(spark, small_dir):
     assert executed_plan(schedule.schedule_rejections(spark, small_dir)).count("from_json(") == 1
+
+
+def test_landed_files_are_scanned_once(spark, small_dir):
+    assert executed_plan(pitches.pitch_quarantine(spark, small_dir)).count("FileScan") == 1
+
+
+def test_listed_games_are_picked_before_their_inputs_are_looked_up(spark, small_dir):
+    inputs = models.condition_source(spark, small_dir).of(spark.range(3).toDF("game_id"))
+    plan = inputs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Join LeftSemi")

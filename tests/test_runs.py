@@ -19,6 +19,7 @@ from homestand.queries.runs import history_rebuild
 from homestand.queries.shared_sql import LOGGED_GAMES, PITCH_DAYS, rated
 from homestand.sinks.reports import read_report
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.odd_tables import GAME_INFO
 from tests.rows import day
 
 RUN_DATE = day("2019-08-15")
@@ -96,6 +97,8 @@ def test_a_failed_stage_is_tried_twice_and_a_restart_skips_the_finished_ones(spa
         ("ratings --k 10 --hfa -100", {"rows": 14}),
         ("season-features", {"rows": 14}),
         ("game-features", {"rows": 11}),
+        ("update-features", {"rows": len(GAME_INFO)}),
+        ("merge --csv-files", {"rows": 0}),
     ],
 )
 def test_the_command_line_runs_a_job_and_prints_its_outcome(spark, odd_dir, folder, capsys, arguments, printed):

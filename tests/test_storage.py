@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homestand.frames import small_table
 from homestand.sinks.datasets import gathered_by, write_csv, write_json_by, write_parquet_by
-from homestand.sinks.keyed_table import KeyedTable
+from homestand.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from homestand.sinks.reports import read_accuracy_report, read_report, write_accuracy_report, write_report
 from homestand.sinks.versions import latest_version
 from homestand.sources.datasets import read_csv, read_parquet
@@ -110,6 +110,26 @@ def test_many_changes_are_folded_into_one_snapshot(spark, folder):
     assert_rows(table.read(), [(0, "c"), (97, "z"), (98, "b"), (99, "c")])
 
 
+def test_a_small_lookup_reads_only_the_buckets_that_it_touches(spark, folder):
+    table = KeyedTable(spark, folder, ["key"])
+    for value in "ab":
+        table.upsert(pairs(spark, *((key, value) for key in range(2000))))
+    found = table.rows_for(pairs(spark, (7, "")))
+    assert_rows(found, [(7, "b")])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 2 * DEFAULT_BUCKETS)
+    assert table.rows_for(pairs(spark, *((key, "") for key in range(1000, 3000)))).count() == 1000
+
+
+def test_small_upserts_are_folded_together_without_rewriting_the_bulk(spark, folder):
+    table = KeyedTable(spark, folder, ["key"], compact_after=4)
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for number in range(100):
+        table.upsert(pairs(spark, (number % 3, str(number))))
+    versions = {Path(file).parent.parent.name for file in table.read().inputFiles()}
+    assert len(versions) <= 4 and min(versions) == "v000000001"
+    assert_rows(table.read().where("key < 3"), [(0, "99"), (1, "97"), (2, "98")])
+
+
 def test_reading_a_missing_table_says_so(spark, folder):
     with pytest.raises(FileNotFoundError, match="No table"):
         KeyedTable(spark, folder, ["key"]).read()
