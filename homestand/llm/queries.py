@@ -87,7 +87,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document in two different ways, for training with subword regularisation."""
+    """Encode every document in two different ways, for subword regularisation, and decode both as a check."""
     vocabulary = PieceVocabulary.load(default_model_path())
     return sample_segmentations(read_corpus_table(spark, data_dir, "documents"), vocabulary)
 

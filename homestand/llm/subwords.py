@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +18,7 @@ from homestand.llm.texts import Texts
 SAMPLES = 2
 ALPHA = 0.5
 
-_SAMPLE_FIELDS = "sample int, piece_ids array<int>, log_prob double, log_inclusion double"
+_SAMPLE_FIELDS = "sample int, piece_ids array<int>, log_prob double, log_inclusion double, restores_text boolean"
 
 
 def sample_segmentations(
@@ -25,9 +26,9 @@ def sample_segmentations(
 ) -> DataFrame:
     """Encode every whole text in ``samples`` different ways, drawn without replacement. Nothing is shuffled.
 
-    Returns one row per sample: ``doc_id``, ``sample`` from 0 in the order drawn, ``piece_ids``, ``log_prob`` and
-    ``log_inclusion``. Weighting samples by probability over inclusion gives unbiased estimates over all
-    segmentations. A higher ``alpha`` favours likely segmentations more.
+    Returns one row per sample: ``doc_id``, ``sample`` from 0 in the order drawn, ``piece_ids``, ``log_prob``,
+    ``log_inclusion``, and whether decoding the ids ``restores_text`` byte for byte. Weighting samples by probability
+    over inclusion gives unbiased estimates over all segmentations. A higher ``alpha`` favours likely ones more.
 
     The draws depend on ``seed``, ``doc_id`` and the text alone, so a retried task gives the same result, and so do
     repeated rows. Rows without an id are encoded too. A text with fewer segmentations gives them all, and a null or
@@ -67,12 +68,15 @@ def _sample_slice(part: pa.RecordBatch, vocabulary: PieceVocabulary, samples: in
 
     counts = np.array([len(own) for own in by_text])
     paths, log_probs, log_inclusions = zip(*(sample for own in by_text for sample in own))
+    piece_ids = lists_of(np.array([len(path) for path in paths]), lattice.pieces[np.concatenate(paths)])
+    originals = pc.binary_replace_slice(part["text"], 0, 1, b"").take(owners(counts))
     return pa.record_batch(
         {
             "doc_id": part["doc_id"].take(owners(counts)),
             "sample": ranges(np.zeros_like(counts), counts).astype(np.int32),
-            "piece_ids": lists_of(np.array([len(path) for path in paths]), lattice.pieces[np.concatenate(paths)]),
+            "piece_ids": piece_ids,
             "log_prob": pa.array(log_probs, pa.float64()),
             "log_inclusion": pa.array(log_inclusions, pa.float64()),
+            "restores_text": pc.equal(spell_out(vocabulary.surfaces, piece_ids), originals),
         }
     )

@@ -60,7 +60,8 @@ def test_every_sample_of_odd_rows_decodes_to_its_text(spark, vocabulary):
     rows = sampled.withColumn("decoded", decode_pieces(F.col("piece_ids"), vocabulary)).collect()
     model = SentencePieceProcessor(model_file=default_model_path())
     assert all(row.decoded == (texts[row.doc_id] or "") == model.decode(row.piece_ids) for row in rows if row.piece_ids)
-    assert [tuple(row)[1:] for row in rows if row.doc_id < 2] == [(0, [], 0.0, 0.0, "")] * 2
+    assert [tuple(row)[1:] for row in rows if row.doc_id < 2] == [(0, [], 0.0, 0.0, True, "")] * 2
+    assert all(row.restores_text for row in rows)
     assert len({(row.doc_id, tuple(row.piece_ids)) for row in rows}) == len(rows)
     assert {row.doc_id for row in rows} == set(range(len(texts)))
 
