@@ -13,9 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No stream discards late rows, so state follows the history and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark drop the checkpoints of results that are no longer in use, or a stream would pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Boosting makes thousands of tiny broadcasts, and each allocates a whole block.
@@ -30,7 +27,6 @@ LOCAL_SETTINGS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
     "spark.shuffle.checksum.enabled": "false",
 }
 
