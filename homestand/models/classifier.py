@@ -3,7 +3,7 @@
 import math
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -89,8 +89,12 @@ class TrainingSet:
         require_columns(games, ["game_id", "label", *inputs.names], "The table of training games")
         needed = games.select("game_id", F.col("label").cast("int"), *inputs.names)
         rows, encoder = needed.count(), Encoder.learn(needed, inputs)
-        spread = encoder.with_features(needed).repartition(_task_count(rows), "game_id")
-        with cached(spread.sortWithinPartitions("game_id").select("label", FEATURES)) as vectors:
+        with ExitStack() as in_use:
+            # A fit ships its input's plan with every task. Passing through a cache leaves the joins out of that plan.
+            with cached(encoder.with_features(needed).select("game_id", "label", FEATURES)) as encoded:
+                laid_out = encoded.repartition(_task_count(rows), "game_id").sortWithinPartitions("game_id")
+                vectors = in_use.enter_context(cached(laid_out.drop("game_id")))
+                vectors.count()
             yield cls(encoder, vectors, rows)
 
     def fit(self, settings: TreeSettings = TreeSettings(), seed: int = 42) -> WinModel:
