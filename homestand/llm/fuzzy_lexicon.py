@@ -8,27 +8,23 @@ NO_TERM = -1
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 _NO_LETTER = -1
-_MAX_TABLE_CELLS = 1 << 22
+_MAX_TABLE_BYTES = 96 << 20
+_BYTES_PER_POSITION = 80
 
 # A place in the trie, and the letter still owed if two letters are being swapped.
 _Position = tuple[int, int]
 
 
-def edit_budget(term: str) -> int:
-    """Allow one edit from five letters on and two from nine. Shorter terms have too many innocent neighbours."""
-    return (len(term) >= 5) + (len(term) >= 9)
-
-
 class FuzzyLexicon:
     """The Levenshtein automaton intersected with a trie of terms (Schulz and Mihov, 2002).
 
     An edit inserts, deletes or replaces a letter, or swaps two neighbours. A state holds the trie nodes that the
     letters read so far can reach, each with its fewest edits. States and moves are worked out when first needed and
     kept in a table, so that reading a letter of every word at once is one array lookup. The table is started afresh
-    when it grows too large. Words in ``innocent`` match nothing.
+    when it grows too large. ``budgets`` gives the edits allowed for each term; ``innocent`` words match nothing.
     """
 
-    def __init__(self, terms: Sequence[str], innocent: Sequence[str] = ()) -> None:
+    def __init__(self, terms: Sequence[str], budgets: Sequence[int], innocent: Sequence[str] = ()) -> None:
         alphabet = sorted({ord(letter) for word in (*terms, *innocent) for letter in word})
         self._letter_of = np.zeros(max(alphabet, default=0) + 2, np.int32)
         self._letter_of[alphabet] = np.arange(1, len(alphabet) + 1)
@@ -38,8 +34,8 @@ class FuzzyLexicon:
         self._ending: dict[int, tuple[int, int]] = {}
         for word in innocent:
             self._insert(word, NO_TERM, 0)
-        for number, term in enumerate(terms):
-            self._insert(term, number, edit_budget(term))
+        for number, (term, budget) in enumerate(zip(terms, budgets)):
+            self._insert(term, number, budget)
         self._forget_states()
 
     def match(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +43,7 @@ class FuzzyLexicon:
 
         Of equally near terms the first wins. A word beyond every term's budget gets ``NO_TERM``.
         """
-        if len(self._moves) > _MAX_TABLE_CELLS:
+        if self._moves.nbytes + self._positions * _BYTES_PER_POSITION > _MAX_TABLE_BYTES:
             self._forget_states()
         final = np.full(len(starts), _DEAD)
         words, at, states = np.arange(len(starts)), starts, np.full(len(starts), _START)
@@ -74,6 +70,7 @@ class FuzzyLexicon:
 
     def _forget_states(self) -> None:
         self._states: list[tuple] = []
+        self._positions = 0
         self._numbers: dict[tuple, int] = {}
         self._moves = np.full(2 * self._width, _UNKNOWN)
         self._verdicts = np.zeros((2, 2), np.int32)
@@ -87,6 +84,7 @@ class FuzzyLexicon:
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
+            self._positions += len(state)
             if number == len(self._verdicts):
                 self._moves = np.concatenate([self._moves, np.full_like(self._moves, _UNKNOWN)])
                 self._verdicts = np.concatenate([self._verdicts, self._verdicts])

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from homestand.llm import queries
-from homestand.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, edit_budget
+from homestand.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from homestand.llm.quality import fit_quality_model, keep_good_documents, profile_documents, score_quality
 from homestand.llm.tables import read_corpus_table
 from homestand.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
@@ -88,9 +88,9 @@ def test_the_automaton_finds_the_nearest_term_within_its_budget(terms, words):
     words = words + [term[1:] + "x" for term in terms] + [term[1::-1] + term[2:] for term in terms]
     ends = np.cumsum([len(word) for word in words])
     codes = np.array([ord(letter) for word in words for letter in word])
-    found, edits = FuzzyLexicon(terms).match(codes, np.append(0, ends[:-1]), ends)
+    found, edits = FuzzyLexicon(terms, [len(term) // 4 for term in terms]).match(codes, np.append(0, ends[:-1]), ends)
     for word, term, distance in zip(words, found, edits):
-        near = [(edit_distance(word, t), n) for n, t in enumerate(terms) if edit_distance(word, t) <= edit_budget(t)]
+        near = [(edit_distance(word, t), n) for n, t in enumerate(terms) if edit_distance(word, t) <= len(t) // 4]
         assert (distance, term) == min(near, default=(0, NO_TERM))
 
 
