@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from homestand.frames import small_table
+from homestand.models.classifier import TreeSettings, fit_model
+from homestand.models.inputs import ModelInputs
 from homestand.operators.features import labelled_features
 from homestand.operators.pitches import is_late
 from homestand.operators.schedule import entries_on_target_day
@@ -64,6 +66,9 @@ def test_a_corrected_pitch_leaves_one_game_for_another_and_no_other_day_is_rewri
         assert_rows(speeds, [(1, 0, None), (2, 1, 90.0), (3, 1, 70.0)])
     assert sorted(Path(upkeep.table_dir, "date=20190403").iterdir()) == untouched
 
+    as_stored = read_feature_table(spark, upkeep.table_dir)
+    assert fit_model(as_stored, ModelInputs.of(as_stored), TreeSettings(1, 1)).score(as_stored).count() == 3
+
 
 def test_an_evening_game_belongs_to_the_day_of_the_chosen_time_zone(spark):
     response = fetch(1, listing(entry(1, "2019-08-16T01:00:00Z"), entry(2, "2019-08-17T01:00:00Z")))
