@@ -38,7 +38,7 @@ def sample_segmentations(
         raise ValueError("At least one segmentation must be sampled.")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 4 * SLICE_BYTES):
+        for part in text_slices(batches, "text", 2 * SLICE_BYTES):
             yield _sample_slice(part, vocabulary, samples, alpha)
 
     spaced = utf8_bytes(F.when(F.col("text") != "", F.concat(F.lit(" "), "text")))
