@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.llm.arrays import columns_of, mix, ranges, window_hashes
+from homestand.llm.arrays import mix, ranges, window_hashes
 from homestand.llm.repeats import MAX_SHARD_BYTES, repeated_spans
 from homestand.llm.spans import between, or_no_spans
 from homestand.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -48,6 +48,7 @@ class SuffixArraySearch:
     """Shards byte windows by their minimizers and searches each shard with a suffix array."""
 
     window: int
+    keeps_first = False
 
     def units(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         return texts.data, texts.offsets
@@ -71,14 +72,12 @@ class SuffixArraySearch:
     def cut(self, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         return texts.cut(texts.offsets[rows] + starts, texts.offsets[rows] + ends)
 
-    def originals(self, fragments: pa.RecordBatch) -> np.ndarray:
-        """Equal windows are neighbours in the suffix array. Those that run past their fragment aren't counted."""
-        texts, (windows, copies) = Texts.of(fragments["data"]), columns_of(fragments, "windows", "copies")
-        order = suffix_array(texts.data)
-        string_at = np.empty(len(order), np.int64)
-        string_at[order] = np.cumsum(permuted_common_prefixes(texts.data, order)[order] < self.window)
-        strings = string_at[ranges(texts.offsets[:-1], windows)]
-        return np.bincount(strings, np.repeat(copies, windows))[strings] == 1
+    def number_windows(self, fragments: Texts, windows: np.ndarray) -> np.ndarray:
+        """Equal windows are neighbours in the suffix array. Those that run past their fragment are left out."""
+        order = suffix_array(fragments.data)
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = np.cumsum(permuted_common_prefixes(fragments.data, order)[order] < self.window)
+        return numbers[ranges(fragments.offsets[:-1], windows)]
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:

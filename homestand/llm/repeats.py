@@ -8,12 +8,13 @@
    passages with millions of copies.
 4. Each shard's fragments are searched, and the search clears the windows that aren't repeats after all.
 
-A short, very common passage makes a shard of countless different fragments. Such a shard goes through the same
-steps once more, with every window as its own anchor, which splits it without parting equal windows.
+A short, very common passage makes a shard of countless different fragments. Such a shard is salted into parts, and
+the search of each part settles the windows that repeat within it. What is left goes through the same steps once more
+with every window as its own anchor, which spreads it without parting equal windows.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
@@ -22,7 +23,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homestand.llm.arrays import changes, columns_of, owners, portions, ranges, runs, text_slices, whole_groups
+from homestand.llm.arrays import (
+    changes,
+    columns_of,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    runs,
+    text_slices,
+    whole_groups,
+)
 from homestand.llm.spans import merged, paired, span
 from homestand.llm.staging import Stage, scratch, stored
 from homestand.llm.tables import utf8_bytes
@@ -39,9 +50,10 @@ _WIDE_PLACE, _NARROW_PLACE = 1 << 13, 1 << 5
 
 
 class WindowSearch(Protocol):
-    """A way to compare windows of ``window`` units, such as bytes or words."""
+    """A way to compare windows of ``window`` units, such as bytes or words, and whether a first occurrence stays."""
 
     window: int
+    keeps_first: bool
 
     def units(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Return the units of all texts, and the offsets of the texts among them."""
@@ -55,8 +67,8 @@ class WindowSearch(Protocol):
     def cut(self, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         """Copy ranges of units out of the texts in the given rows."""
 
-    def originals(self, fragments: pa.RecordBatch) -> np.ndarray:
-        """Tell for each window of each fragment that it is no repeat. Fragments come in corpus order."""
+    def number_windows(self, fragments: Texts, windows: np.ndarray) -> np.ndarray:
+        """Number the windows of all fragments, so that exactly the equal ones share a small number."""
 
 
 def repeated_spans(docs: DataFrame, search: WindowSearch, max_shard_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
@@ -104,16 +116,18 @@ class _Pass:
             .agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "offset")).alias("first"))
             .select("shard", "windows", "data", "copies", "first.*")
         )
-        marks = fragments.select(suspected)
-        if not self.splitting:
-            sizes = distinct.groupBy("shard").agg(F.sum(F.length("data")).alias("size"))
-            crowded = self.stage(sizes.where(F.col("size") > self.max_shard_bytes))
-            if not crowded.isEmpty():
-                deferred = self.stage(distinct.join(crowded, "shard", "left_semi").repartition("doc_id", "offset"))
-                again = _Pass(self.search, self.stage, self.max_shard_bytes, splitting=True)
-                marks = marks.union(deferred.select(cleared)).union(again.marks(deferred.select(texts.columns)))
-                distinct = distinct.join(crowded, "shard", "left_anti")
-        return marks.union(self._originals(distinct).select(cleared))
+        sizes = distinct.groupBy("shard").agg(F.sum(F.length("data")).alias("size"))
+        crowded = None if self.splitting else self.stage(sizes.where(F.col("size") > self.max_shard_bytes))
+        if crowded is None or crowded.isEmpty():
+            found = self._searched(distinct.withColumn("salted", F.lit(False)))
+            return fragments.select(suspected).union(found.select(cleared))
+
+        salt = F.pmod(F.xxhash64("data"), F.ceil(F.col("size") / min(self.max_shard_bytes, _SEARCH_BYTES // 4)))
+        salting = {"shard": F.xxhash64("shard", salt), "salted": salt.isNotNull()}
+        found = self.stage(self._searched(distinct.join(crowded, "shard", "left").withColumns(salting)))
+        undecided = found.where("salted").select(texts.columns)
+        again = replace(self, splitting=True).marks(undecided)
+        return fragments.select(suspected).union(found.select(cleared)).union(again)
 
     def _suspects(self, texts: DataFrame) -> DataFrame:
         """List each text's runs of windows whose anchor occurs more than once, with the anchor's shard."""
@@ -144,7 +158,8 @@ class _Pass:
             "doc_id long, offset long, copies long, shard long, windows long, data binary",
         )
 
-    def _originals(self, distinct: DataFrame) -> DataFrame:
+    def _searched(self, distinct: DataFrame) -> DataFrame:
+        """Return the runs of windows that are no repeats within their shard, those of salted ones with their text."""
         search = self.search
 
         def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +169,9 @@ class _Pass:
                 for shards in portions(sizes, _SEARCH_BYTES):
                     yield _original_runs(batch[firsts[shards][0] : ends[shards][-1]], search)
 
+        schema = "doc_id long, offset long, windows long, salted boolean, copies long, data binary"
         by_shard = distinct.repartition("shard").sortWithinPartitions("shard")
-        return by_shard.mapInArrow(clear, "doc_id long, offset long, windows long")
+        return by_shard.mapInArrow(clear, schema)
 
 
 def _runs_of_equal_anchors(part: pa.RecordBatch, search: WindowSearch, splitting: bool) -> Iterator[pa.RecordBatch]:
@@ -213,11 +229,27 @@ def _cut_fragments(part: pa.RecordBatch, search: WindowSearch) -> pa.RecordBatch
 
 
 def _original_runs(fragments: pa.RecordBatch, search: WindowSearch) -> pa.RecordBatch:
+    """A salted shard also hands on the first occurrence of each repeat, which its other parts may hold just once."""
     fragments = fragments.sort_by([("doc_id", "ascending"), ("offset", "ascending")])
-    doc_ids, origins, windows = columns_of(fragments, "doc_id", "offset", "windows")
-    original, rows = search.originals(fragments), owners(windows)
-    starts, ends = runs(changes(original, rows))
-    starts, ends = starts[original[starts]], ends[original[starts]]
+    doc_ids, origins, windows, copies, salted = columns_of(fragments, "doc_id", "offset", "windows", "copies", "salted")
+    texts, rows = Texts.of(fragments["data"]), owners(windows)
+    numbers, turns = search.number_windows(texts, windows), np.arange(len(rows))
+    earliest = np.full(numbers.max() + 1, len(rows))
+    np.minimum.at(earliest, numbers, turns)
+    doomed = (np.bincount(numbers, copies[rows])[numbers] > 1) & (not search.keeps_first)
+    reported = (earliest[numbers] == turns) & (salted[rows] | ~doomed)
+
+    starts, ends = runs(changes(reported, doomed, rows))
+    starts, ends = starts[reported[starts]], ends[reported[starts]]
+    rows, firsts = rows[starts], starts - offsets_of(windows)[rows[starts]]
+    lengths = np.where(salted[rows], ends - starts + search.window - 1, 1)
     return pa.record_batch(
-        {"doc_id": doc_ids[rows[starts]], "offset": ranges(origins, windows)[starts], "windows": ends - starts}
+        {
+            "doc_id": doc_ids[rows],
+            "offset": origins[rows] + firsts,
+            "windows": ends - starts,
+            "salted": salted[rows],
+            "copies": 1 + doomed[starts],
+            "data": pc.if_else(salted[rows], search.cut(texts, rows, firsts, firsts + lengths), None),
+        }
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestand.frames import with_column_once
-from homestand.llm.arrays import GOLDEN, changes, columns_of, mix, ranges, window_hashes, window_numbers
+from homestand.llm.arrays import GOLDEN, changes, mix, ranges, window_hashes, window_numbers
 from homestand.llm.recompression import recompress
 from homestand.llm.repeats import MAX_SHARD_BYTES, repeated_spans
 from homestand.llm.spans import between, or_no_spans
@@ -43,6 +43,7 @@ class RecompressionSearch:
     """Anchors word windows on the high-level symbols that they contain, and confirms repeats on the words."""
 
     window: int
+    keeps_first = True
 
     def units(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         words = texts.words()
@@ -76,14 +77,10 @@ class RecompressionSearch:
         words = texts.words()
         return texts.cut(words.starts[words.offsets[rows] + starts], words.ends[words.offsets[rows] + ends - 1])
 
-    def originals(self, fragments: pa.RecordBatch) -> np.ndarray:
+    def number_windows(self, fragments: Texts, windows: np.ndarray) -> np.ndarray:
         """Name pairs of names until one name stands for a whole window. No hash is trusted here."""
-        words = Texts.of(fragments["data"]).words()
-        starts = ranges(words.offsets[:-1], *columns_of(fragments, "windows"))
-        names = window_numbers(words.numbers(), self.window)[starts]
-        turns, earliest = np.arange(len(names)), np.full(names.max() + 1, len(names))
-        np.minimum.at(earliest, names, turns)
-        return earliest[names] == turns
+        words = fragments.words()
+        return window_numbers(words.numbers(), self.window)[ranges(words.offsets[:-1], windows)]
 
 
 def _lowest_covering(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
