@@ -1,10 +1,14 @@
 """Streams of pitch files and pitch rows."""
 
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from homestand.frames import concurrently
 from homestand.operators.contact import MATCHUP, contact_totals, with_averages_of_totals
+from homestand.operators.joins import first_rows
 from homestand.operators.pitches import dated_pitches
 from homestand.operators.quality import load_counts
 from homestand.plans.current_pitches import merge_feed
@@ -28,14 +32,20 @@ def append_file_records(files: DataFrame, table_dir: str, checkpoint: str) -> Da
     ledger = KeyedTable(files.sparkSession, f"{checkpoint}/loaded_files", ["file_name"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        names = batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+        names = batch.groupBy("file_name").agg(F.count("*").alias("copies"))
         if ledger.exists():
             names = names.join(ledger.rows_for(batch).where(F.col("batch_id") != batch_id), "file_name", "anti")
         names = materialize(names.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        new = batch.join(names, ["file_name", "landed_at"]).dropDuplicates(["file_name"])
-        records = file_records(new, PITCH_COLUMNS, keep=["file_name", "landed_at", "batch_id"])
-        write_parquet_by(records, table_dir, "batch_id")
-        ledger.upsert(names)
+
+        def write_records() -> None:
+            new = batch.join(names, "file_name")
+            if not names.where(F.col("copies") > 1).isEmpty():
+                new = first_rows(new, ["file_name"], ["landed_at"])
+            records = file_records(new, PITCH_COLUMNS, keep=["file_name", "landed_at", "batch_id"])
+            write_parquet_by(records, table_dir, "batch_id")
+
+        # A repeated batch ignores its own ledger entries, so it doesn't matter which of the two writes ends first.
+        concurrently(files.sparkSession, call, [write_records, lambda: ledger.upsert(names)])
 
     return for_each_batch(files, append, checkpoint)
 
