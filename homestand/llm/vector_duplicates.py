@@ -21,6 +21,7 @@ from homestand.llm.quantisation import Quantiser, fit_quantiser
 from homestand.llm.staging import Stage, bounded_sample, scratch, stored
 from homestand.llm.tables import one_row_per_id
 from homestand.llm.tiles import BLOCK_ROWS, Pairs, compare_in_tiles
+from homestand.llm.vector_cliques import find_cliques
 
 MIN_COSINE = 0.98
 
@@ -40,7 +41,8 @@ def group_similar_vectors(
 
     The codes are learned from at most ``sample_rows`` vectors, and all vectors are indexed. ``recall`` is the
     share to find of the pairs right at ``min_cosine``; closer ones are found more surely, and none below is linked.
-    Identical vectors are compared once. Tiles report link counts and a spanning forest instead of their links.
+    Identical vectors are compared once, and the near copies that crowd a bucket are linked through their centre.
+    All other pairs of a bucket meet in tiles, which report link counts and a spanning forest instead of their links.
     """
     rows = one_row_per_id(embeddings.select("vec_id", "embedding", "label"), "vec_id", "embedding")
     vector = F.col("embedding")
@@ -54,9 +56,14 @@ def group_similar_vectors(
         by_content = named.where(F.col("digest").isNotNull()).groupBy("digest", "group", "embedding")
         distinct = stage(by_content.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
         quantiser = _fit(distinct, min_cosine, recall, sample_rows)
-        members = _bucket_members(stage(_with_keys(distinct.drop("digest"), quantiser)), stage)
+        coded = stage(_with_keys(distinct.drop("digest"), quantiser))
+        entries = _shared_entries(coded, stage)
+        leads = entries.where(F.col("size") > block_rows).select("id", "leader")
+        cliques = find_cliques(leads, coded, min_cosine, stage)
+        members = _with_settled(entries, cliques, stage).join(coded, "id")
         rerank = partial(_rerank, min_cosine, quantiser.radius)
-        found = stage(compare_in_tiles(members, rerank, "id long, links long, root long", block_rows))
+        compared = stage(compare_in_tiles(members, rerank, "id long, links long, root long", block_rows))
+        found = compared.unionByName(cliques.withColumnRenamed("clique", "root"))
 
         forest = found.select(F.col("id").alias("left"), F.col("root").alias("right"))
         totals = distinct.drop("embedding").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -95,26 +102,44 @@ def _with_keys(distinct: DataFrame, quantiser: Quantiser) -> DataFrame:
     return distinct.withColumn("keys", F.arrow_udf(keys_of, "array<int>")("embedding"))
 
 
-def _bucket_members(coded: DataFrame, stage: Stage) -> DataFrame:
-    """Enter every vector in every table, and fetch the vectors only of entries that share their bucket."""
+def _shared_entries(coded: DataFrame, stage: Stage) -> DataFrame:
+    """Enter every vector in every table. Keep the entries that share their bucket, with its size and smallest id."""
     entries = coded.select("id", "group", F.posexplode("keys").alias("table", "key"))
     entries = entries.select("id", "table", F.xxhash64("group", "table", "key").alias("bucket"))
-    shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("n_open")).where(F.col("n_open") > 1))
-    members = entries.join(shared, "bucket").join(coded, "id")
-    return members.withColumns({"settled": F.lit(False), "n_settled": F.lit(0)})
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
+    return stage(entries.join(stage(buckets.where(F.col("size") > 1)), "bucket"))
+
+
+def _with_settled(entries: DataFrame, cliques: DataFrame, stage: Stage) -> DataFrame:
+    """Mark the members of each bucket's largest clique as settled. A vector outside all cliques is its own."""
+    shares = entries.join(cliques, "id").groupBy("bucket", "clique").count()
+    largest = stage(shares.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("largest")))
+    marked = entries.join(cliques, "id", "left").join(largest, "bucket", "left")
+    clique, n_settled = F.coalesce("clique", "id"), F.coalesce("largest.count", F.lit(0))
+    return marked.select(
+        "id",
+        "table",
+        "bucket",
+        clique.alias("clique"),
+        clique.eqNullSafe(F.col("largest.clique")).alias("settled"),
+        n_settled.alias("n_settled"),
+        (F.col("size") - n_settled).alias("n_open"),
+    )
 
 
 def _rerank(min_cosine: float, radius: int, batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
     """Report each linked vector's number of links in these tiles, and the smallest id that they lead to."""
-    ids, groups, tables, copies = columns_of(batch, "id", "group", "table", "copies")
+    ids, groups, tables, copies, cliques = columns_of(batch, "id", "group", "table", "copies", "clique")
     keys = batch["keys"].flatten().to_numpy().view(np.uint32).reshape(len(batch), -1)
     vectors, norms = _matrix(batch["embedding"])
     nodes, node_of = np.unique(ids, return_inverse=True)
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for left, right in pairs:
+        unproven = (cliques[left] != cliques[right]) & (groups[left] == groups[right])
+        left, right = left[unproven], right[unproven]
         # A pair belongs to the first table in which its keys agree, so that it is counted once.
         flipped = keys[left] ^ keys[right]
-        ours = ((flipped == 0).argmax(axis=1) == tables[left]) & (groups[left] == groups[right])
+        ours = (flipped == 0).argmax(axis=1) == tables[left]
         ours[ours] = np.bitwise_count(flipped[ours]).sum(axis=1) <= radius
         left, right = left[ours], right[ours]
         close = np.einsum("ij,ij->i", vectors[left], vectors[right]) / (norms[left] * norms[right]) >= min_cosine

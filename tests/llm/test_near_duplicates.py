@@ -14,6 +14,7 @@ from homestand.llm.near_duplicates import Similarity, drop_near_duplicates, grou
 from homestand.llm.quantisation import fit_quantiser, learn_rotation
 from homestand.llm.set_sketch import JointEstimate, merge_sketches, sketch_sets
 from homestand.llm.staging import scratch
+from homestand.llm.vector_cliques import find_cliques
 from homestand.llm.vector_duplicates import group_similar_vectors
 from tests.comparison import assert_rows
 from tests.llm.corpora import (
@@ -145,6 +146,33 @@ def test_vector_links_reach_the_recall_and_never_exceed_brute_force(spark, width
     assert Counter(row.component_id == roots[row.vec_id] for row in rows)[True] >= 0.99 * 900
 
 
+def test_a_clique_takes_the_vectors_near_its_centre_at_any_magnitude_and_counts_their_copies(spark):
+    angles = {1: 0.15, 2: -0.04, 3: 0.0, 4: 0.04, 5: -0.15, 6: 1.5}
+    lengths = {2: 1e300, 4: 1e-300}
+    rows = [(i, 7, [lengths.get(i, 1.0) * f(angle) for f in (math.cos, math.sin)], i) for i, angle in angles.items()]
+    rows.append((8, 9, [1.0, 0.0], 1))
+    vectors = spark.createDataFrame(rows, "id long, group long, embedding array<double>, copies long")
+    leads = spark.createDataFrame([(row[0], leader) for row in rows for leader in (3, 3, 6)], "id long, leader long")
+    with scratch(vectors) as stage:
+        assert_rows(find_cliques(leads, vectors, 0.98, stage), [(2, 2, 7), (3, 2, 6), (4, 2, 5)])
+
+
+def test_links_in_and_around_crowds_of_near_copies_are_each_counted_once(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(2, 32))
+    spread = rng.choice([0.02, 0.02, 0.02, 0.12, 3.0], size=(700, 1))
+    vectors = centres[np.arange(700) % 2] + spread * rng.normal(size=(700, 32))
+    vectors = np.vstack([vectors, vectors[:90]])
+    labels, units = np.arange(790) % 700 % 3 // 2, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = np.where((labels[:, None] == labels) & ~np.eye(790, dtype=bool), units @ units.T, 0)
+    table = spark.createDataFrame(zip(range(790), vectors.tolist(), labels.tolist()), VECTORS)
+    rows = sorted(group_similar_vectors(table, block_rows=16).collect())
+    found, linked = np.array([row.n_links for row in rows]), cosines >= 0.98
+    assert ((cosines >= 0.995).sum(axis=1) <= found).all() and (found <= linked.sum(axis=1)).all()
+    assert found.sum() >= 0.999 * linked.sum()
+    assert {row.vec_id: row.component_id for row in rows} == smallest_reachable(range(790), zip(*np.nonzero(linked)))
+
+
 def test_odd_vectors_link_with_nothing_and_copies_count_as_links(spark):
     good = [1.0, 2.0, 3.0]
     odd = [None, [], [0.0, 0.0, 0.0], [1.0, None, 3.0], [1.0, math.nan, 3.0], [1.0, math.inf, 3.0]]
