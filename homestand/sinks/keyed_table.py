@@ -3,6 +3,7 @@
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from homestand.sources.datasets import read_parquet_folders
 # How many buckets a new table has for each partition column. Raise it until a bucket is a few gigabytes.
 BUCKETS_SETTING = "spark.homestand.tableBuckets"
 DEFAULT_BUCKETS = 8
+FILE_ROWS = 2_000_000
 
 _VERSION = "_version"
 _BUCKET = "bucket_"
@@ -38,8 +40,8 @@ class KeyedTable:
 
     An upsert writes only the rows that it is given, appears all at once, and may be repeated. Columns must keep
     their types, and keys must not be null. Rows are bucketed by hashes of ``partition_by``, some of the keys and by
-    default the first, and sorted by key, so a lookup reads only the buckets that it touches. The newest versions
-    are folded into one whenever more than ``compact_after`` lie on top of the oldest.
+    default the first, and sorted by key, in files of at most ``file_rows``. The newest versions are folded into one
+    whenever more than ``compact_after`` lie on top of the oldest.
     """
 
     spark: SparkSession
@@ -47,6 +49,7 @@ class KeyedTable:
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
     compact_after: int = 16
+    file_rows: int = FILE_ROWS
 
     def exists(self) -> bool:
         """Tell whether anything has been stored."""
@@ -60,16 +63,22 @@ class KeyedTable:
     def rows_for(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Return the stored rows that match a row of ``wanted`` in all keys, or in those named by ``on``.
 
-        ``on`` must include the partition columns. ``wanted`` is evaluated more than once.
+        ``on`` must include the partition columns. ``wanted`` is evaluated more than once. A few values are looked up
+        in their own buckets. Many would touch every bucket, so a scan of their column alone finds the files that
+        hold any, and only those are read whole. A batch of new keys reads none.
         """
         layout, on = self._layout(), list(on or self.keys)
         places = wanted.select(self._bucket(layout), on[0]).distinct()
         few = places.take(_MAX_PUSHED_VALUES + 1)
         listed = len(few) <= _MAX_PUSHED_VALUES
-        buckets = {row[0] for row in (few if listed else places.select(_BUCKET).distinct().collect())}
+        buckets = {row[0] for row in few}
+        if not listed and len(buckets) < layout.buckets ** len(self._partition_columns):
+            buckets = {bucket for (bucket,) in places.select(_BUCKET).distinct().collect()}
         stored = self._scan(layout, list(layout.live), buckets)
         if listed:
             stored = stored.where(F.col(on[0]).isin([row[1] for row in few]))
+        else:
+            stored = self._files_holding(stored, wanted.select(on[0]).distinct())
         return self._newest(stored.join(wanted.select(*on).distinct(), on, "semi").select(*stored.columns))
 
     def upsert(self, rows: DataFrame) -> None:
@@ -100,7 +109,8 @@ class KeyedTable:
         with new_version(self.spark, self.folder) as path:
             marked = rows.select("*", F.lit(version_name(path)).alias(_VERSION), self._bucket(base))
             with gathered_by(marked, _BUCKET) as gathered:
-                gathered.sortWithinPartitions(_BUCKET, *self.keys).write.partitionBy(_BUCKET).parquet(path)
+                in_order = gathered.sortWithinPartitions(_BUCKET, *self.keys)
+                in_order.write.option("maxRecordsPerFile", self.file_rows).partitionBy(_BUCKET).parquet(path)
             layout = replace(base, live=base.live | {version_name(path): filesystem.total_bytes(self.spark, path)})
             filesystem.write_text(self.spark, f"{path}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
         return layout
@@ -111,8 +121,12 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been stored in {self.folder}.")
         return _Layout(**json.loads(filesystem.read_text(self.spark, f"{path}/{_LAYOUT_FILE}")))
 
+    @property
+    def _partition_columns(self) -> Sequence[str]:
+        return self.partition_by or self.keys[:1]
+
     def _bucket(self, layout: _Layout) -> Column:
-        digits = (F.pmod(F.xxhash64(name), F.lit(layout.buckets)) for name in self.partition_by or self.keys[:1])
+        digits = (F.pmod(F.xxhash64(name), F.lit(layout.buckets)) for name in self._partition_columns)
         return sum(digit * layout.buckets**place for place, digit in enumerate(digits)).alias(_BUCKET)
 
     def _scan(self, layout: _Layout, versions: Sequence[str], buckets: Collection[int] | None = None) -> DataFrame:
@@ -124,6 +138,12 @@ class KeyedTable:
         ]
         return read_parquet_folders(self.spark, folders, f"{layout.schema}, {_VERSION} string")
 
+    def _files_holding(self, stored: DataFrame, values: DataFrame) -> DataFrame:
+        """Narrow a scan to the files with any of the values. No more paths are collected than the scan has listed."""
+        located = stored.select(*values.columns, F.col("_metadata.file_path").alias("_file"))
+        files = located.join(values, values.columns, "semi").select("_file").distinct().collect()
+        return read_parquet_folders(self.spark, sorted(unquote(uri) for (uri,) in files), stored.schema)
+
     def _merged(self, layout: _Layout, versions: Sequence[str]) -> DataFrame:
         """The oldest version is usually the bulk, so it is only filtered and never ranked."""
         rows = self._scan(layout, versions[:1]).drop(_VERSION)

@@ -75,7 +75,7 @@ def read_csv_by_name(spark: SparkSession, path: str, columns: Mapping[str, str],
 
 
 def read_parquet_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
-    """Read any number of unpartitioned folders under one schema."""
+    """Read any number of unpartitioned folders, or single files, under one schema."""
     if not folders:
         return small_table(spark, [], schema)
     with _one_listing_task_per_core(spark):

@@ -120,6 +120,18 @@ def test_a_small_lookup_reads_only_the_buckets_that_it_touches(spark, folder):
     assert table.rows_for(pairs(spark, *((key, "") for key in range(1000, 3000)))).count() == 1000
 
 
+def test_a_large_lookup_reads_whole_only_the_files_that_hold_its_keys(spark, folder):
+    table = KeyedTable(spark, f"{folder}/100% ñ+a%20b", ["key"], file_rows=100)
+    table.upsert(pairs(spark, *((key, "a") for key in range(2000))))
+    table.upsert(pairs(spark, (7, "b"), (8, "b")))
+    new_keys = [(key, "") for key in range(5000, 7000)]
+    found = table.rows_for(pairs(spark, (7, ""), *new_keys))
+    assert_rows(found, [(7, "b")])
+    assert len(found.inputFiles()) == 2 and len(table.read().inputFiles()) > 20
+    nothing = table.rows_for(pairs(spark, *new_keys))
+    assert (nothing.inputFiles(), nothing.count(), nothing.dtypes) == ([], 0, found.dtypes)
+
+
 def test_small_upserts_are_folded_together_without_rewriting_the_bulk(spark, folder):
     table = KeyedTable(spark, folder, ["key"], compact_after=4)
     table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
