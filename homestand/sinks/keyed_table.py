@@ -77,7 +77,7 @@ class KeyedTable:
         stored = self._scan(layout, list(layout.live), buckets)
         if listed:
             stored = stored.where(F.col(on[0]).isin([row[1] for row in few]))
-        else:
+        elif stored.inputFiles():
             stored = self._files_holding(stored, wanted.select(on[0]).distinct())
         return self._newest(stored.join(wanted.select(*on).distinct(), on, "semi").select(*stored.columns))
 

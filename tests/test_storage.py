@@ -132,6 +132,12 @@ def test_a_large_lookup_reads_whole_only_the_files_that_hold_its_keys(spark, fol
     assert (nothing.inputFiles(), nothing.count(), nothing.dtypes) == ([], 0, found.dtypes)
 
 
+def test_a_large_lookup_in_a_table_without_rows_finds_nothing(spark, folder):
+    table = KeyedTable(spark, folder, ["key"])
+    table.upsert(pairs(spark))
+    assert table.rows_for(pairs(spark, *((key, "") for key in range(2000)))).count() == 0
+
+
 def test_small_upserts_are_folded_together_without_rewriting_the_bulk(spark, folder):
     table = KeyedTable(spark, folder, ["key"], compact_after=4)
     table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
