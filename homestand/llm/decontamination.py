@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homestand.frames import with_column_once
+from homestand.llm.sieve import with_admission
 from homestand.llm.spans import between, let, merged, span
 from homestand.llm.staging import stored
 from homestand.llm.tables import one_row_per_id
@@ -23,6 +24,8 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # What Spark's row format spends on an array element besides its content.
 _ELEMENT_BYTES = 16
+# The first words of the windows are broadcast as hash slots, so at most this many rows for each length.
+_OPENING_SLOTS = 1 << 17
 
 
 def find_contamination(
@@ -35,34 +38,25 @@ def find_contamination(
 
     A window is ``window_words`` consecutive words of an item, or all words of a shorter one. The windows are
     broadcast under their hashes, every position of every document probes them, and a hit is confirmed on the words.
-    Only hits and one row per document are shuffled. Windows beyond ``max_broadcast_bytes`` are joined by a shuffle
-    instead, with the same result. Without items, nothing is hit.
+    Only hits and one row per document are shuffled. Of windows beyond ``max_broadcast_bytes``, a Bloom filter of
+    that size is broadcast instead, and only the probes that it admits are shuffled to meet them, with the same
+    result. Without items, nothing is hit.
     """
     windows = stored(_item_windows(benchmark, window_words))
-    openings = windows.select(F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
-    openings = stored(openings.distinct())
+    probes = _probes(one_row_per_id(docs.select("doc_id", "text")), windows, window_words)
     if _bytes_in_memory(windows) <= max_broadcast_bytes:
-        windows, openings = F.broadcast(windows), F.broadcast(openings)
+        windows = F.broadcast(windows)
+    else:
+        probes = _sifted(probes, windows, max_broadcast_bytes)
 
-    worded = with_column_once(one_row_per_id(docs.select("doc_id", "text")), "words", _words(F.col("text")))
-    start, length = F.col("start"), F.col("length")
-    positions = worded.select("doc_id", "words", F.posexplode_outer("words").alias("start", "word")).select(
-        "doc_id",
-        "start",
-        F.size("words").cast("long").alias("n_words"),
-        F.xxhash64("word").alias("opening"),
-        F.slice("words", start + 1, window_words).alias("ahead"),
-    )
-    # A position is hashed only at the lengths of the windows that open with its word.
-    probes = positions.join(openings, "opening", "left").withColumn("probe", F.slice("ahead", 1, length))
-    probed = probes.join(windows, F.xxhash64("probe") == F.col("window_hash"), "left")
-    judged = probed.withColumn("hit", F.col("window") == F.col("probe"))
-    hit = F.col("hit")
+    start, hit = F.col("start"), F.col("hit")
     return (
-        judged.where(hit | (F.coalesce(start, F.lit(0)) == 0))
+        probes.join(windows, "window_hash", "left")
+        .withColumn("hit", F.col("window") == F.col("probe"))
+        .where(hit | F.col("opens_document"))
         .groupBy("doc_id", "n_words")
         .agg(
-            F.collect_list(F.when(hit, span(start, start + length))).alias("spans"),
+            F.collect_list(F.when(hit, span(start, start + F.size("probe")))).alias("spans"),
             F.collect_set(F.when(hit, F.col("item_ids"))).alias("item_ids"),
         )
         .withColumn("spans", merged(F.col("spans")))
@@ -108,6 +102,41 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
+def _probes(docs: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """List the word runs that could be windows: a position is tried at the lengths of those that open like it.
+
+    Where there are none, and for a document without words, ``probe`` is null.
+    """
+
+    def slot(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(_OPENING_SLOTS)).alias("opening")
+
+    openings = stored(windows.select(slot(F.col("window")[0]), F.size("window").alias("length")).distinct())
+    worded = with_column_once(docs, "words", _words(F.col("text")))
+    positions = worded.select("doc_id", "words", F.posexplode_outer("words").alias("start", "word")).select(
+        "doc_id",
+        "start",
+        F.size("words").cast("long").alias("n_words"),
+        slot(F.col("word")),
+        F.slice("words", F.col("start") + 1, window_words).alias("ahead"),
+    )
+    probes = positions.join(F.broadcast(openings), "opening", "left").select(
+        "doc_id",
+        "start",
+        "n_words",
+        (F.coalesce("start", F.lit(0)) == 0).alias("opens_document"),
+        F.slice("ahead", 1, F.col("length")).alias("probe"),
+    )
+    return probes.withColumn("window_hash", F.xxhash64("probe"))
+
+
+def _sifted(probes: DataFrame, windows: DataFrame, max_bytes: int) -> DataFrame:
+    """Drop the probes that can't hit. A document's first one stays, under a key that spreads such rows evenly."""
+    admitted = F.col("admitted") & F.col("probe").isNotNull()
+    kept = with_admission(probes, windows, "window_hash", max_bytes).where(admitted | F.col("opens_document"))
+    return kept.withColumn("window_hash", F.when(admitted, F.col("window_hash")).otherwise(F.xxhash64("doc_id")))
+
+
 def _bytes_in_memory(windows: DataFrame) -> int:
     elements = F.concat("window", F.col("item_ids").cast("array<string>"))
     size = F.octet_length(F.array_join(elements, "")) + _ELEMENT_BYTES * (F.size(elements) + 4)
