@@ -10,6 +10,7 @@ from homestand.llm.spans import let
 TRACKING_PARAMETERS = r"^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#@]*@)?([^/?#]+)([^?#]*)\??([^#]*).*"
 
 
@@ -62,15 +63,41 @@ def canonical_url(url: Column) -> Column:
     """Spell equivalent URLs alike; give null for what is no absolute URL.
 
     The scheme and host are lower-cased. Credentials, a default port, the fragment and tracking parameters go, an
-    empty path becomes ``/``, and the other parameters are sorted.
+    empty path becomes ``/``, and the other parameters are sorted. Escapes and the path segments ``.`` and ``..`` are
+    normalised as RFC 3986 says.
     """
 
     def rebuild(parts: Column) -> Column:
         site = F.regexp_replace(F.lower(parts[0]), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
-        kept = F.filter(F.split(parts[2], "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETERS))
+        path, pairs = let(_plain_escapes(parts[1]), _direct_path), F.split(_plain_escapes(parts[2]), "&")
+        kept = F.filter(pairs, lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETERS))
         query = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
-        whole = F.concat_ws("?", F.concat(site, F.when(parts[1] == "", "/").otherwise(parts[1])), query)
-        return F.when(F.size(parts) == 3, whole)
+        return F.when(F.size(parts) == 3, F.concat_ws("?", F.concat(site, path), query))
 
     bare = F.substring_index(F.btrim(url, F.lit("<> \t")), "#", 1)
     return let(F.split(F.regexp_replace(bare, _URL, "$1$2#$3#$4"), "#"), rebuild)
+
+
+def _plain_escapes(text: Column) -> Column:
+    """Decode the escapes of characters that never need one, and write all other escapes in upper case."""
+
+    def respell(piece: Column) -> Column:
+        escape, rest = F.substring(piece, 1, 3), F.substr(piece, F.lit(4))
+        character = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))
+        plain = F.when(character.rlike("[A-Za-z0-9._~-]"), character).otherwise(F.upper(escape))
+        return F.when(piece.rlike(f"^{_ESCAPE}"), F.concat(plain, rest)).otherwise(piece)
+
+    respelt = F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), respell), "")
+    return F.when(text.contains("%"), respelt).otherwise(text)
+
+
+def _direct_path(path: Column) -> Column:
+    """Resolve ``.`` and ``..`` in a path that is empty or starts with a slash. Nothing lies above the root."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
+    direct = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path == "", "/").when(path.contains("/."), direct).otherwise(path)

@@ -102,3 +102,20 @@ def test_broken_truncated_and_repeated_records_and_empty_archives(spark):
     expected = [("twice", "resolved", b"a")] * 2 + [("when", "unaddressed", None), ("where", "unaddressed", None)]
     assert_rows(resolved(spark, records).select("record_id", "outcome", "payload"), expected)
     assert resolved(spark, []).count() == 0
+
+
+def test_escapes_and_dot_segments_are_normalised_once(spark):
+    spellings = {
+        "/%7euser/%41%2d1": "/~user/A-1",
+        "/a%2fb/%c3%a9%20?q=%3d%62&%75tm_source=x": "/a%2Fb/%C3%A9%20?q=%3Db",
+        "/100%/%zz/%2541/%4": "/100%/%zz/%2541/%4",
+        "/a/b/c/./../../g": "/a/g",
+        "/a/b/..": "/a/",
+        "/a/.": "/a/",
+        "/../../a/%2E%2e": "/",
+        "/a//../b/.hidden/..x?next=/../y": "/a/b/.hidden/..x?next=/../y",
+    }
+    paths = spark.createDataFrame([(path,) for path in spellings], "path string")
+    canonical = canonical_url(F.concat(F.lit("http://example.org"), "path"))
+    expected = [(path, *[f"http://example.org{plain}"] * 2) for path, plain in spellings.items()]
+    assert_rows(paths.select("path", canonical, canonical_url(canonical)), expected)
