@@ -14,8 +14,6 @@ from homestand.llm.texts import Texts
 
 HITS_TYPE = "array<struct<term: string, start: int, end: int, edits: int, context: string, weight: double>>"
 CONTEXT_WORDS = 8
-# Misspellings that would weigh less than this aren't looked for.
-MIN_SPELLING_WEIGHT = 0.3
 
 # How much a term counts inside quotation marks, aimed at the reader, in reported speech, and elsewhere.
 CONTEXT_WEIGHTS = {"quoted": 0.1, "addressed": 2.0, "reported": 0.4, "plain": 1.0}
@@ -45,10 +43,9 @@ def _letter_table() -> np.ndarray:
 _LETTERS = _letter_table()
 
 
-def edit_budget(term: str, weights: Sequence[float]) -> int:
+def edit_budget(term: str) -> int:
     """Allow one edit from five letters on and two from nine. Shorter terms have too many innocent neighbours."""
-    allowed = (len(term) >= 5) + (len(term) >= 9)
-    return sum(float(weight) >= MIN_SPELLING_WEIGHT for weight in weights[1 : allowed + 1])
+    return (len(term) >= 5) + (len(term) >= 9)
 
 
 def plain_spelling(word: str) -> str:
@@ -95,7 +92,7 @@ class TermFinder:
 
     def __init__(self, terms: Sequence[str], weights: Sequence[Sequence[float]], innocent: Sequence[str] = ()) -> None:
         self._terms, self._weights = list(terms), np.reshape(weights, (len(terms), 3))
-        self._lexicon = FuzzyLexicon(terms, list(map(edit_budget, terms, weights)), innocent)
+        self._lexicon = FuzzyLexicon(terms, list(map(edit_budget, terms)), innocent)
 
     def find(self, column: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         """Return each text's number of words and its hits, as ``HITS_TYPE``."""

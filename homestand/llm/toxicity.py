@@ -94,7 +94,7 @@ def fit_toxicity_model(
         distinct = labelled.join(F.broadcast(stage(speakers.select("doc_id").distinct())), "doc_id")
         vocabulary = stage(_document_counts(distinct))
         beliefs = _likely_terms(vocabulary, max_terms) | {plain_spelling(term): 1.0 for term in known_terms}
-        model = _with_spellings(beliefs, stage(_near_misses(vocabulary, beliefs)), max_terms)
+        model = _with_spellings(beliefs, stage(_near_misses(vocabulary, list(beliefs))), max_terms)
 
         found = model.score(distinct).groupBy("doc_id").agg(*(F.max(n).alias(n) for n in ("evidence", "n_words")))
         examples = found.join(chosen, "doc_id").select("doc_id", "toxic", *_score_inputs()).toArrow()
@@ -160,12 +160,12 @@ def _likely_terms(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
     return {word: float(sigmoid(odds)) for word, odds in surest}
 
 
-def _near_misses(vocabulary: DataFrame, beliefs: dict[str, float]) -> DataFrame:
+def _near_misses(vocabulary: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Return the words that misspell a term, with the number of that ``term`` and their ``edits``."""
-    budgets = [edit_budget(term, np.multiply(belief, _SPELLING_WEIGHTS)) for term, belief in beliefs.items()]
+    budgets = [edit_budget(term) for term in terms]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = FuzzyLexicon(list(beliefs), budgets)
+        lexicon = FuzzyLexicon(terms, budgets)
         for batch in batches:
             words = Texts.of(batch["letters"])
             found, edits = lexicon.match(words.data.view("<u2"), words.offsets[:-1] // 2, words.offsets[1:] // 2)

@@ -110,6 +110,25 @@ def test_misspellings_count_and_quotations_hardly_do(spark):
     assert [{hit.context for hit in row.hits} for row in rows[4:7]] == [{"quoted"}, {"reported"}, {"quoted"}]
 
 
+def test_misspellings_of_low_weight_add_up(spark):
+    model = ToxicityModel(["snarfle", "grubworten"], [(0.3, 0.27, 0.21), (1.0, 0.225, 0.175)])
+    # Insults and their deliberate misspellings, made up for this test.
+    (row,) = model.score(documents(spark, ["snarfel snarfl snarfles grubwortem grubwrten grbwortn"])).collect()
+    assert [hit.edits for hit in row.hits] == [1, 1, 1, 1, 1, 2]
+    assert row.evidence == pytest.approx(3 * 0.27 + 2 * 0.225 + 0.175) and row.score >= THRESHOLD
+
+
+def test_the_near_misses_of_a_doubtful_term_are_learned_too(spark):
+    # An insult, its deliberate misspelling and a harmless look-alike, all made up for this test.
+    rng, planted = random.Random(7), {0: "snarfle", 1: "snaffle", 2: "snaffle", 4: "snaffle"}
+    texts = [f"{prose(rng, 3)} {planted.get(i, '')}" for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    assert model.weights[model.terms.index("snarfle")][0] < 0.3 and "snaffle" in model.innocent
+    (row,) = model.score(documents(spark, ["snarfel snaffle"])).collect()
+    assert [tuple(hit)[:4] for hit in row.hits] == [("snarfle", 0, 7, 1)]
+
+
 def test_terms_are_learned_but_not_from_the_copies_of_one_toxic_text(spark):
     rng, terms = random.Random(5), ["grubwort", "snarfle", "plonkit"]
     texts = [f"{prose(rng, 3)} {' '.join(rng.sample(terms, 2)) * (i % 8 == 0)} {prose(rng, 3)}" for i in range(400)]
