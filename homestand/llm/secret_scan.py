@@ -73,11 +73,15 @@ REDACTION = "[SECRET]"
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What to look for. The allow-list holds regular expressions and suppresses entropy findings only."""
+    """What to look for. The allow-list holds regular expressions and suppresses entropy findings only.
+
+    With ``whole_matches``, a span takes in all that its pattern matched, such as the name in front of a secret.
+    """
 
     patterns: Sequence[Pattern] = PATTERNS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
 
 def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
@@ -116,7 +120,7 @@ def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
 
     searches = [(pattern, lambda _: F.lit(True)) for pattern in rules.patterns]
     searches += [(characters.candidates, looks_random(characters)) for characters in rules.classes]
-    found = F.concat(*(_matches(text, rank, *search) for rank, search in enumerate(searches)))
+    found = F.concat(*(_matches(text, rank, *search, rules.whole_matches) for rank, search in enumerate(searches)))
 
     def informative(spans: Column) -> Column:
         def adds_something(one: Column, i: Column) -> Column:
@@ -162,7 +166,7 @@ def _add_at(counts: Column, index: Column, change: int) -> Column:
     return F.concat(F.slice(counts, 1, index), F.array(counts[index] + change), after)
 
 
-def _matches(text: Column, rank: int, pattern: Pattern, accept: Callable[[Column], Column]) -> Column:
+def _matches(text: Column, rank: int, pattern: Pattern, accept: Callable[[Column], Column], whole: bool) -> Column:
     """Locate the accepted matches. A match ends after all the matches and gaps up to it."""
     regex = F.lit(pattern.regex)
 
@@ -177,6 +181,8 @@ def _matches(text: Column, rank: int, pattern: Pattern, accept: Callable[[Column
         gaps, matches = F.slice(F.split(text, regex), 1, F.size(lengths)), F.regexp_extract_all(text, regex, 0)
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.when(F.array_max(lengths).isNotNull(), F.slice(running_totals(strides), 2, F.size(lengths)))
+        if whole:
+            lengths = F.zip_with(lengths, matches, lambda length, match: F.when(length.isNotNull(), F.length(match)))
         spans = F.zip_with(lengths, F.coalesce(ends, F.array().cast("array<int>")), located)
         return F.filter(spans, lambda one: one["start"].isNotNull())
 

@@ -23,9 +23,9 @@ KINDS = {
 RANDOM_KEY = "q8Zr3VbN7xLw0TfK2mYd9HsJ"
 
 
-def pattern_matches(text: str | None) -> list[tuple]:
+def pattern_matches(text: str | None, whole: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole else group), rank, kind, match.end(group))
         for rank, (kind, (regex, group, least)) in enumerate(KINDS.items())
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -94,9 +94,16 @@ def test_redaction_replaces_overlapping_secrets_once_and_leaves_all_else(spark):
 def test_the_query_digests_the_pattern_matches_without_python_or_a_shuffle(spark, medium_dir):
     expected = []
     for doc_id, text in stored_rows(medium_dir, "documents", "doc_id", "text"):
-        matches = pattern_matches(text)
+        matches = pattern_matches(text, whole=True)
         digest = hashlib.sha256(",".join(":".join(map(str, match)) for match in matches).encode()).hexdigest()
         expected.append((doc_id, *(sum(match[0] == kind for match in matches) for kind in KINDS), digest))
     report = queries.secret_report(spark, medium_dir)
     assert_rows(report.drop("spans"), expected)
     assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_report_spans_an_assignment_from_its_name_but_judges_the_value_alone(spark, folder):
+    # The credentials are made up for the test.
+    documents(spark, [f"😀 Token = '{'ab12' * 4}' password=elevenchars"]).write.parquet(f"{folder}/documents.parquet")
+    spans = "assign:2:27,hex:11:27"
+    assert_rows(queries.secret_report(spark, folder), [(0, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)])
