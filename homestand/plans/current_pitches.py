@@ -46,10 +46,11 @@ def pitch_changes(table: KeyedTable, deliveries: DataFrame) -> DataFrame:
     if table.exists():
         versions = versions.unionByName(table.rows_for(deliveries).withColumn("stored", F.lit(True)))
     details = [name for name in PITCH_COLUMNS if name not in PITCH_KEY] + ["source", *_PRECEDENCE]
-    pitches = versions.groupBy(*PITCH_KEY).agg(
+    pitches = table.grouped(versions).agg(
         F.max_by(F.struct(*details, "stored"), F.struct(*_PRECEDENCE, "stored")).alias("latest"),
         F.min("first_landed_at").alias("first_landed_at"),
         F.min(F.when(F.col("stored"), F.col("first_landed_at"))).alias("first_stored"),
     )
     changed = ~F.col("latest.stored") | (F.col("first_landed_at") < F.col("first_stored"))
-    return pitches.where(changed).select(*PITCH_KEY, "latest.*", "first_landed_at").drop("stored")
+    place = pitches.drop("latest", "first_landed_at", "first_stored").columns
+    return pitches.where(changed).select(*place, "latest.*", "first_landed_at").drop("stored")
