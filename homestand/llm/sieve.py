@@ -1,30 +1,5 @@
-"""A Bloom filter as a table of bounded size, which keeps rows that can't match out of a shuffle."""
+"""The bounded Bloom filter, which the corpus operators share with the keyed tables."""
 
-from functools import reduce
+from homestand.operators.sieve import with_admission
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# What a broadcast spends on a cell: its number, its 64 bits and the bookkeeping of a row.
-_CELL_BYTES = 48
-_BITS_PER_MEMBER = 4
-
-
-def with_admission(rows: DataFrame, members: DataFrame, key: str, max_bytes: int) -> DataFrame:
-    """Add ``admitted``, which is true for every row whose 64-bit hash ``key`` is a member's, and for few others.
-
-    A hash picks one cell and some bits in it. However many members there are, the cells that are broadcast fit in
-    ``max_bytes``; a crowded filter only admits more rows.
-    """
-    hashed, cells = F.col(key), max(1, max_bytes // _CELL_BYTES)
-    cell = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_MEMBER), F.lit(cells))
-    bits = reduce(Column.bitwiseOR, (_bit(F.shiftright(hashed, 6 * i)) for i in range(_BITS_PER_MEMBER)))
-    sieve = members.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    admitted = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    sifted = rows.join(F.broadcast(sieve), cell == F.col("_cell"), "left")
-    return sifted.withColumn("admitted", admitted).drop("_cell", "_bits")
-
-
-def _bit(number: Column) -> Column:
-    """Set the one bit that the lowest six bits of a number name."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+__all__ = ["with_admission"]
