@@ -44,18 +44,21 @@ class FeatureUpkeep:
         self._add(file_deliveries(files))
 
     def _add(self, deliveries: DataFrame) -> None:
-        spark = deliveries.sparkSession
-        pitches = current_pitch_table(spark, f"{self.root}/current_pitches")
-        totals = KeyedTable(spark, f"{self.root}/contact_totals", _SHARE)
-        changes = materialize(pitch_changes(pitches, deliveries))
+        pitches = current_pitch_table(deliveries.sparkSession, f"{self.root}/current_pitches")
+        with pitches.upserting(pitch_changes(pitches, deliveries)) as changes:
+            self._update_games(pitches, changes)
+
+    def _update_games(self, pitches: KeyedTable, changes: DataFrame) -> None:
+        totals = KeyedTable(pitches.spark, f"{self.root}/contact_totals", _SHARE)
         stored = pitches.rows_for(changes, ["game_pk"]) if pitches.exists() else changes.limit(0)
         shares = materialize(_changed_shares(stored, changes))
+        had_totals = totals.exists()
         totals.upsert(shares)
 
         sums = [F.sum(name).alias(name) for name in shares.columns if name not in _SHARE]
-        matchups = with_averages_of_totals(totals.rows_for(shares, MATCHUP).groupBy(*MATCHUP).agg(*sums))
+        all_shares = totals.rows_for(shares, MATCHUP) if had_totals else shares
+        matchups = with_averages_of_totals(all_shares.groupBy(*MATCHUP).agg(*sums))
         update_matchups(self.game_info, matchups, self.park_factors, self.table_dir, all_games=not pitches.exists())
-        pitches.upsert(changes)
 
 
 def _changed_shares(stored: DataFrame, changes: DataFrame) -> DataFrame:
