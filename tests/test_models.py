@@ -14,7 +14,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from homestand.models.classifier import TrainingSet, TreeSettings, fit_model
+from homestand.models.classifier import TrainingSet, TreeSettings, _task_count, fit_model
 from homestand.models.importance import with_shuffled_inputs
 from homestand.models.inputs import CONDITION_INPUTS, ModelInputs
 from homestand.models.search import GridSearch, RangeSearch, SearchSpace
@@ -101,6 +101,11 @@ def test_a_fit_does_not_depend_on_the_number_of_cores(games, monkeypatch):
     assert_rows(*(probabilities(model, games) for model in fitted))
 
 
+def test_a_fit_takes_few_tasks_until_they_are_full():
+    sizes = [0, 4_000, 40_000, 400_000, 3_000_000, 12_000_000, 12_000_001, 1_200_000_000]
+    assert [_task_count(rows) for rows in sizes] == [1, 1, 2, 4, 12, 12, 24, 1200]
+
+
 def test_a_training_set_writes_no_copy_and_releases_its_vectors(games, monkeypatch):
     monkeypatch.setattr(type(games), "checkpoint", lambda _: pytest.fail("the games were copied"))
     with TrainingSet.of(games, TEMPERATURE) as encoded:
