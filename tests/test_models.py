@@ -5,6 +5,7 @@ Most tests fit few trees, which is enough to learn from these tables. One fits t
 
 import json
 import math
+import threading
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -14,6 +15,8 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from homestand.frames import concurrently
+from homestand.models.boosted_trees import BoostedTrees
 from homestand.models.classifier import TrainingSet, TreeSettings, _task_count, fit_model
 from homestand.models.importance import with_shuffled_inputs
 from homestand.models.inputs import CONDITION_INPUTS, ModelInputs
@@ -106,6 +109,18 @@ def test_a_fit_takes_few_tasks_until_they_are_full():
     assert [_task_count(rows) for rows in sizes] == [1, 1, 2, 4, 12, 12, 24, 1200]
 
 
+def test_four_fits_run_at_once_while_their_rows_fit_the_cores(spark, training, monkeypatch):
+    trees, all_running = training.fit(FEW_TREES).trees, threading.Barrier(4, timeout=30)
+
+    def fit_in_company(*_):
+        all_running.wait()
+        return trees
+
+    monkeypatch.setattr(BoostedTrees, "fit", fit_in_company)
+    fitted = concurrently(spark, replace(training, rows=1_000_000).fit, [FEW_TREES] * 4)
+    assert [model.trees for model in fitted] == [trees] * 4
+
+
 def test_a_training_set_writes_no_copy_and_releases_its_vectors(games, monkeypatch):
     monkeypatch.setattr(type(games), "checkpoint", lambda _: pytest.fail("the games were copied"))
     with TrainingSet.of(games, TEMPERATURE) as encoded:
