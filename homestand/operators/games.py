@@ -11,6 +11,7 @@ from homestand.functions.text import empty_to_null, team_code
 from homestand.operators.joins import look_up
 from homestand.operators.ordering import with_group_positions
 from homestand.operators.pitches import without_nan
+from homestand.operators.sieve import sifted
 
 SIDES = ("home", "away")
 LEAGUE_SEASON = ("league", "season")
@@ -84,7 +85,8 @@ def join_home_pitches(games: DataFrame, pitches: DataFrame, within: Sequence[str
 
     A game without pitches keeps one row, null teams match each other, and pitch columns whose names the
     games use too get the suffix ``_pitch``. The matches come from an inner join, because Spark can split a
-    hot key on the right side of an inner join but not of a left join.
+    hot key on the right side of an inner join but not of a left join. The visitors' pitches, about half of all,
+    are sifted out before the shuffle.
     """
 
     def batting(day: str, team: str) -> Column:
@@ -97,6 +99,7 @@ def join_home_pitches(games: DataFrame, pitches: DataFrame, within: Sequence[str
         .withColumnsRenamed({name: f"{name}_pitch" for name in pitches.columns if name in games.columns})
     )
     keyed = games.withColumn("_batting", batting("date", "home_team"))
+    faced, _ = sifted(faced, keyed.select("_batting"))
     unmatched = look_up(keyed, faced.select("_batting").distinct(), ["_batting"], "anti")
     return keyed.join(faced, "_batting").unionByName(unmatched, allowMissingColumns=True).drop("_batting")
 
