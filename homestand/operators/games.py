@@ -80,13 +80,15 @@ def number_by_date(game_info: DataFrame) -> DataFrame:
     )
 
 
-def join_home_pitches(games: DataFrame, pitches: DataFrame, within: Sequence[str] = ("league",)) -> DataFrame:
+def join_home_pitches(
+    games: DataFrame, pitches: DataFrame, within: Sequence[str] = ("league",), sift: bool = True
+) -> DataFrame:
     """Pair each game with every pitch that its home side faced that day and that has the same ``within`` values.
 
     A game without pitches keeps one row, null teams match each other, and pitch columns whose names the
     games use too get the suffix ``_pitch``. The matches come from an inner join, because Spark can split a
     hot key on the right side of an inner join but not of a left join. The visitors' pitches, about half of all,
-    are sifted out before the shuffle.
+    are sifted out before the shuffle unless ``sift`` is off; the rows are the same either way.
     """
 
     def batting(day: str, team: str) -> Column:
@@ -99,7 +101,8 @@ def join_home_pitches(games: DataFrame, pitches: DataFrame, within: Sequence[str
         .withColumnsRenamed({name: f"{name}_pitch" for name in pitches.columns if name in games.columns})
     )
     keyed = games.withColumn("_batting", batting("date", "home_team"))
-    faced, _ = sifted(faced, keyed.select("_batting"))
+    if sift:
+        faced, _ = sifted(faced, keyed.select("_batting"))
     unmatched = look_up(keyed, faced.select("_batting").distinct(), ["_batting"], "anti")
     return keyed.join(faced, "_batting").unionByName(unmatched, allowMissingColumns=True).drop("_batting")
 

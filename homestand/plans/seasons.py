@@ -58,7 +58,7 @@ def merge_season_folders(spark: SparkSession, log_dir: str, pitch_dir: str, fold
     pitches = read_backfilled_pitches(spark, pitch_dir).withColumn("season", F.col("year"))
     paired = F.coalesce(F.col("season").isin(list(yearly_pitch_files(spark, pitch_dir))), F.lit(False))
     write_report(games.where(~paired).select("season").distinct(), report_dir, "seasons_without_pitches")
-    merged = store_by_season(join_home_pitches(games, pitches, within=["league", "season"]), folder)
+    merged = store_by_season(join_home_pitches(games, pitches, within=["league", "season"], sift=False), folder)
     _report_rows(merged, games, report_dir)
     return merged
 
