@@ -66,10 +66,9 @@ class Encoder:
     def with_features(self, games: DataFrame) -> DataFrame:
         """Add the feature vector. No game is dropped for a missing or unseen value."""
         require_columns(games, self.inputs.names, "The table of games")
-        numbers = {
-            f"{name}_number": F.coalesce(finite(value), F.lit(MISSING))
-            for name, value in as_numbers(games, self.inputs.numeric).items()
-        }
+        numbers = {f"{name}_number": value for name, value in as_numbers(games, self.inputs.numeric).items()}
         parts = [*(f"{name}_code" for name in self.inputs.categorical), *numbers]
         coded = with_category_codes(games, self.codes, self.inputs.categorical).withColumns(numbers)
-        return VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(coded).drop(*parts)
+        # In the same step, a text would be read once to test its number and again to use it.
+        filled = coded.withColumns({name: F.coalesce(finite(F.col(name)), F.lit(MISSING)) for name in numbers})
+        return VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(filled).drop(*parts)
