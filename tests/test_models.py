@@ -269,6 +269,15 @@ def test_a_weekly_refit_sees_nothing_from_its_monday_on(spark):
     )
 
 
+def test_backtests_copy_no_column_that_the_model_ignores(spark, folder):
+    records = warm_games_are_won("2018-12-24", 0) + warm_games_are_won("2019-01-07", 100)
+    never_read = F.when(F.col("game_id") >= 0, F.raise_error("the notes were read")).otherwise("")
+    games = materialize(labelled_games(table(spark, "game_info", records))).withColumn("notes", never_read)
+    by_season = walk_forward(games, TEMPERATURE, folder, 2019, 2019, settings=FEW_TREES).forecasts
+    for forecasts in (by_season, replay_weekly_refits(games, TEMPERATURE, 2019, FEW_TREES)):
+        assert forecasts.where("label = prediction").count() == 60
+
+
 def test_a_replayed_season_forecasts_each_of_its_games_once(spark, odd_dir):
     dates = dict(labelled_games(models.games_with_conditions(spark, odd_dir)).select("game_id", "game_date").collect())
     mondays = {game_id: day - timedelta(day.weekday()) for game_id, day in dates.items() if day.year == 2019}
