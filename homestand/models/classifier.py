@@ -94,10 +94,11 @@ class TrainingSet:
         """
         require_columns(games, ["game_id", "label", *inputs.names], "The table of training games")
         needed = games.select("game_id", F.col("label").cast("int"), *inputs.names)
-        rows, encoder = needed.count(), Encoder.learn(needed, inputs)
+        encoder = Encoder.learn(needed, inputs)
         with ExitStack() as in_use:
             # A fit ships its input's plan with every task. Passing through a cache leaves the joins out of that plan.
             with cached(encoder.with_features(needed).select("game_id", "label", FEATURES)) as encoded:
+                rows = encoded.count()
                 laid_out = encoded.repartition(_task_count(rows), "game_id").sortWithinPartitions("game_id")
                 vectors = in_use.enter_context(cached(laid_out.drop("game_id")))
                 vectors.count()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homestand.frames import small_table
+from homestand.models.classifier import TrainingSet
 from homestand.models.inputs import FEATURES, MISSING, Encoder, ModelInputs
 from homestand.operators.encoding import learn_category_codes, with_category_codes
 from homestand.operators.games import labelled_games
@@ -79,6 +80,19 @@ def test_every_kind_of_missing_value_still_gives_a_vector(spark):
     assert vectors == [[-1, MISSING, MISSING, MISSING], [0, 7, 1.5, 2]]
 
 
+def test_training_games_are_counted_and_encoded_in_one_pass(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def noted(_):
+        reads.add(1)
+        return True
+
+    games = spark.range(0, 20, 1, 2).where(noted("id")).selectExpr("id AS game_id", "id % 2 AS label", "id AS temp")
+    with TrainingSet.of(games, ModelInputs(numeric=("temp",))) as training:
+        assert training.rows == reads.value == 20
+
+
 def test_a_callers_sql_gets_its_parameters(spark, odd_dir):
     text = "SELECT game_id, home_team, away_team, game_date, 1 AS label FROM game_info WHERE sky = :sky"
     assert [row.game_id for row in sql_feature_source(spark, odd_dir, text, {"sky": "hazy"}).collect()] == [3]
