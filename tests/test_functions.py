@@ -47,6 +47,11 @@ def test_only_plain_decimals_are_numbers(spark):
     assert_maps(spark, plain_number, numbers | dict.fromkeys(others))
 
 
+def test_a_tidy_number_is_read_without_being_stripped(spark, monkeypatch):
+    monkeypatch.setattr("homestand.functions.numbers.strip", lambda _: F.lit("0"))
+    assert_maps(spark, plain_number, {"72": 72.0, "-1.5e1": -15.0, " 72": 0.0})
+
+
 def test_measurements_must_be_finite(spark):
     assert_maps(spark, finite, {-1.5: -1.5, nan: None, inf: None, -inf: None, None: None}, "double")
 

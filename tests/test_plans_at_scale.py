@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homestand.functions.numbers import plain_number
+from homestand.models.inputs import Encoder, ModelInputs
 from homestand.operators.contact import with_contact_averages
 from homestand.operators.games import join_home_pitches
 from homestand.operators.joins import on_days_of
@@ -100,6 +102,13 @@ def test_each_response_is_parsed_once(spark, small_dir):
     assert executed_plan(schedule.schedule_rejections(spark, small_dir)).count("from_json(") == 1
 
 
+def test_each_numeric_text_is_read_once_for_a_feature_vector(spark):
+    games = spark.range(3).select(F.col("id").cast("string").alias("temp"))
+    encoded = Encoder.learn(games, ModelInputs.of(games)).with_features(games)
+    read_once = games.withColumn("temp", plain_number("temp"))
+    assert executed_plan(encoded).count("RLIKE") == executed_plan(read_once).count("RLIKE") > 0
+
+
 def test_landed_files_are_scanned_once(spark, small_dir):
     assert executed_plan(pitches.pitch_quarantine(spark, small_dir)).count("FileScan") == 1
 
