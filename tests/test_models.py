@@ -286,3 +286,17 @@ def test_a_replayed_season_forecasts_each_of_its_games_once(spark, odd_dir):
         forecasts.select("game_id", "week_start", "train_rows"),
         [(game_id, monday, sum(day < monday for day in dates.values())) for game_id, monday in mondays.items()],
     )
+
+
+def test_weekly_fits_get_their_numbers_already_read(spark, monkeypatch):
+    kinds, encode = [], TrainingSet.of
+
+    def noting_the_type(earlier, inputs):
+        kinds.append(dict(earlier.dtypes)["temp"])
+        return encode(earlier, inputs)
+
+    monkeypatch.setattr(TrainingSet, "of", noting_the_type)
+    records = warm_games_are_won("2018-12-24", 0) + warm_games_are_won("2019-01-07", 100)
+    forecasts = replay_weekly_refits(labelled_games(table(spark, "game_info", records)), TEMPERATURE, 2019, FEW_TREES)
+    assert kinds == ["double"]
+    assert forecasts.where("label = prediction").count() == 60
