@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homestand.frames import as_column
 from homestand.functions.outcomes import home_win_by_score, home_win_by_winner, run_difference
 from homestand.functions.text import empty_to_null, team_code
-from homestand.operators.joins import look_up
+from homestand.operators.joins import look_up, same_key
 from homestand.operators.ordering import with_group_positions
 from homestand.operators.pitches import without_nan
 from homestand.operators.sieve import sifted
@@ -91,20 +91,25 @@ def join_home_pitches(
     are sifted out before the shuffle unless ``sift`` is off; the rows are the same either way.
     """
 
-    def batting(day: str, team: str) -> Column:
-        return F.struct(*within, F.col(day).cast("string").alias("day"), F.col(team).alias("team"))
+    def batting(*names: str) -> Column:
+        *shared, day, team = map(F.col, names)
+        parts = [*shared, day.cast("string"), team]
+        return F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
 
-    faced = (
-        without_nan(pitches)
-        .where(F.col("game_date").isNotNull())
-        .withColumn("_batting", batting("game_date", "batting_team"))
-        .withColumnsRenamed({name: f"{name}_pitch" for name in pitches.columns if name in games.columns})
-    )
-    keyed = games.withColumn("_batting", batting("date", "home_team"))
+    renamed = {name: f"{name}_pitch" for name in pitches.columns if name in games.columns}
+    faced = without_nan(pitches).where(F.col("game_date").isNotNull()).withColumnsRenamed(renamed)
+    of_game = batting(*within, "date", "home_team")
+    of_pitch = batting(*(renamed.get(name, name) for name in (*within, "game_date", "batting_team")))
+    # Equal values hash alike only if their types are equal too.
+    key_type = games.select(of_game).union(faced.select(of_pitch)).schema[0].dataType
+    of_game, of_pitch = of_game.cast(key_type), of_pitch.cast(key_type)
+
+    keyed, faced = games.withColumn("_batting", of_game), faced.withColumn("_batting", of_pitch)
     if sift:
         faced, _ = sifted(faced, keyed.select("_batting"))
-    unmatched = look_up(keyed, faced.select("_batting").distinct(), ["_batting"], "anti")
-    return keyed.join(faced, "_batting").unionByName(unmatched, allowMissingColumns=True).drop("_batting")
+    unmatched = look_up(games, faced.select("_batting").distinct(), {"_batting": of_game}, "anti")
+    matched = games.join(faced.drop("_batting"), same_key(of_game, of_pitch))
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def unify_games(game_logs: DataFrame, game_info: DataFrame) -> DataFrame:

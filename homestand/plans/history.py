@@ -18,10 +18,11 @@ from homestand.operators.contact import daily_contact, with_prior_speeds
 from homestand.operators.elo import EloRule, rate_games
 from homestand.operators.form import with_home_form
 from homestand.operators.games import LOG_COLUMNS, join_home_pitches, rateable_games
-from homestand.operators.pitches import pitch_day, pitches_between
+from homestand.operators.pitches import pitches_between
 from homestand.sinks.versions import latest_version, new_version
 from homestand.sources.datasets import read_parquet
 from homestand.sources.tables import read_table
+from homestand.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +79,7 @@ class HistoryBuild:
 
     def _ingest(self) -> DataFrame:
         pitches = pitches_between(read_table(self.spark, self.data_dir, "pitches"), self.start, self.run_date)
-        return pitches.withColumn("year", F.year(pitch_day()))
+        return pitches.withColumn("year", F.substring("game_date", 1, 4).try_cast("int"))
 
     def _merge(self) -> DataFrame:
         games = rateable_games(read_table(self.spark, self.data_dir, "game_logs"))
@@ -87,7 +88,7 @@ class HistoryBuild:
     def _rate(self) -> DataFrame:
         """Merged rows are folded back to one per game first, or a game would be rated once for every pitch."""
         per_game = self.output("merge").groupBy(*LOG_COLUMNS, "label", "run_diff")
-        return rate_games(per_game.agg(F.count("game_pk").alias("home_pitch_rows")), self.rule)
+        return rate_games(materialize(per_game.agg(F.count("game_pk").alias("home_pitch_rows"))), self.rule)
 
     def _features(self) -> DataFrame:
         return with_prior_speeds(with_home_form(self.output("rate")), daily_contact(self.output("ingest")))
