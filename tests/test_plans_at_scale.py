@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestand.functions.numbers import plain_number
+from homestand.functions.text import team_code
 from homestand.models.inputs import Encoder, ModelInputs
 from homestand.operators.contact import with_contact_averages
 from homestand.operators.games import join_home_pitches
-from homestand.operators.joins import on_days_of
+from homestand.operators.joins import look_up, on_days_of
 from homestand.operators.pitches import current_pitches, pitches_between
 from homestand.queries import backfills, features, listings, models, parks, pitches, quality, ratings, schedule
 from homestand.sources.tables import read_table
+from tests.comparison import assert_rows
 from tests.rows import day
 
 
@@ -117,3 +119,19 @@ def test_listed_games_are_picked_before_their_inputs_are_looked_up(spark, small_
     inputs = models.condition_source(spark, small_dir).of(spark.range(3).toDF("game_id"))
     plan = inputs._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftOuter") < plan.index("Join LeftSemi")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_sorts_both_sides_by_one_hash(spark):
+    games = spark.sql("VALUES (2019, 'PA'), (2018, 'PA'), (2019, NULL) AS games(year, site)")
+    factors = spark.sql("VALUES (2019L, 'PA', 101), (2019L, NULL, 99) AS factors(year, site, factor)")
+    found = look_up(games, factors, ["year", "site"])
+    orders = re.findall(r"Sort \[(.*)\]", executed_plan(found))
+    assert [(order.partition("(")[0], order.count(" ASC")) for order in orders] == [("xxhash64", 1)] * 2
+    assert_rows(found, [(2019, "PA", 101), (2018, "PA", None), (2019, None, None)])
+
+
+def test_a_plain_team_code_is_not_stripped(spark, monkeypatch):
+    monkeypatch.setattr("homestand.functions.text.strip", lambda _: F.raise_error("stripped").cast("string"))
+    codes = spark.range(2).select(F.format_string("KAV%d", "id").alias("team"))
+    assert_rows(codes.select(team_code("team")), [("KAV0",), ("KAV1",)])
