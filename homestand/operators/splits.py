@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.frames import small_table
+from homestand.frames import cached, small_table
 from homestand.functions.dates import in_years
 from homestand.operators.ordering import with_group_positions
 
@@ -21,12 +21,13 @@ def with_holdout_split(games: DataFrame, test_size: float = 0.2, seed: int = 42)
     """Add ``split``: 'test' for exactly ``ceil(n * test_size)`` of n distinct games, 'train' for the others.
 
     The test games are those whose seeded hash of ``game_id`` is lowest. The cut is found from histograms
-    of the hashes, so the games themselves are neither sorted nor shuffled.
+    of the hashes, so the games themselves are read once for it, and neither sorted nor shuffled.
     """
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}.")
     draw = F.xxhash64(F.lit(seed), "game_id")
-    cut = _exact_quantile(games.select(draw.alias("draw")), Fraction(str(test_size)))
+    with cached(games.select(draw.alias("draw"))) as draws:
+        cut = _exact_quantile(draws, Fraction(str(test_size)))
     return games.withColumn("split", F.when(draw <= cut, "test").otherwise("train"))
 
 

@@ -101,3 +101,16 @@ def test_a_callers_sql_gets_its_parameters(spark, odd_dir):
 def test_a_callers_sql_must_name_and_label_its_games(spark, odd_dir):
     with pytest.raises(ValueError, match="lacks the column.*game_date, label"):
         sql_feature_source(spark, odd_dir, "SELECT game_id, home_team, away_team FROM game_info", {})
+
+
+def test_the_holdout_cut_reads_each_game_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    split = with_holdout_split(spark.range(100_000).toDF("game_id").mapInArrow(counted, "game_id bigint"))
+    assert reads.value == 100_000
+    assert split.where("split = 'test'").count() == 20_000
