@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,4 +71,4 @@ class Encoder:
         coded = with_category_codes(games, self.codes, self.inputs.categorical).withColumns(numbers)
         # In the same step, a text would be read once to test its number and again to use it.
         filled = coded.withColumns({name: F.coalesce(finite(F.col(name)), F.lit(MISSING)) for name in numbers})
-        return VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(filled).drop(*parts)
+        return filled.withColumn(FEATURES, array_to_vector(F.array(*parts).cast("array<double>"))).drop(*parts)
